@@ -92,15 +92,42 @@ def item_reasons(item: Column) -> Column:
 
 @dataclass(frozen=True)
 class Judged:
-    """Snapshot entries split by the quarantine rules."""
+    """Files and entries judged by the quarantine rules.
 
-    accepted: DataFrame
-    rejected_items: DataFrame
-    rejected_files: DataFrame
+    ``rows`` holds one row per entry of a usable document and one row
+    (``item_pos`` null) per unusable snapshot document, each with its
+    ``reasons``; ``other_files`` lists paths that are not inbox snapshots.
+    """
+
+    rows: DataFrame
+    other_files: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.rows.where(F.col("item_pos").isNotNull() & (F.size("reasons") == 0)).drop(
+            "reasons"
+        )
+
+    @property
+    def rejected_items(self) -> DataFrame:
+        return self.rows.where(F.col("item_pos").isNotNull() & (F.size("reasons") > 0)).select(
+            "path", "item_pos", "reasons"
+        )
+
+    @property
+    def rejected_files(self) -> DataFrame:
+        bad_docs = self.rows.where(F.col("item_pos").isNull()).select("path", "item_pos", "reasons")
+        return self.other_files.unionByName(bad_docs)
 
     def quarantine(self) -> DataFrame:
         """Rejected files (``item_pos`` null) and entries with their reasons."""
-        return self.rejected_files.unionByName(self.rejected_items)
+        return self.rows.where(F.size("reasons") > 0).select(
+            "path", "item_pos", "reasons"
+        ).unionByName(self.other_files)
+
+    def persisted(self, rows: DataFrame) -> "Judged":
+        """The same judgement over rows already written elsewhere."""
+        return Judged(rows=rows, other_files=self.other_files)
 
 
 def judge(notifications: DataFrame) -> Judged:
@@ -109,7 +136,8 @@ def judge(notifications: DataFrame) -> Judged:
     A file that is not an inbox snapshot, does not parse as one complete
     JSON object or has no ``items`` array is rejected whole; inside usable
     documents each entry is judged on its own, so one bad entry or document
-    never stops the run.
+    never stops the run. Documents are parsed once: a document without items
+    yields a single row with a null position, an empty one yields none.
     """
     other_files = (
         notifications.where(~F.coalesce(paths.is_snapshot_path("path"), F.lit(False)))
@@ -122,19 +150,26 @@ def judge(notifications: DataFrame) -> Judged:
         )
     )
     docs = snapshot_documents(notifications)
-    bad_docs = docs.where(F.col("items").isNull()).select(
+    exploded = docs.select(
         "path",
-        F.lit(None).cast("int").alias("item_pos"),
-        F.array(F.when(F.col("parsed"), F.lit("no_items")).otherwise(F.lit("malformed_json"))).alias(
-            "reasons"
-        ),
+        "playlist_id",
+        "captured_at",
+        "parsed",
+        F.col("items").isNotNull().alias("_usable"),
+        F.posexplode_outer("items").alias("item_pos", "item"),
+    ).where(F.col("item_pos").isNotNull() | ~F.col("_usable"))
+    file_reason = F.array(
+        F.when(F.col("parsed"), F.lit("no_items")).otherwise(F.lit("malformed_json"))
     )
-    items = snapshot_items(docs).withColumn("reasons", item_reasons(F.col("item")))
-    return Judged(
-        accepted=items.where(F.size("reasons") == 0).drop("reasons"),
-        rejected_items=items.where(F.size("reasons") > 0).select("path", "item_pos", "reasons"),
-        rejected_files=other_files.unionByName(bad_docs),
+    rows = exploded.select(
+        "path",
+        "playlist_id",
+        "captured_at",
+        F.col("item_pos").cast("int").alias("item_pos"),
+        "item",
+        F.when(F.col("_usable"), item_reasons(F.col("item"))).otherwise(file_reason).alias("reasons"),
     )
+    return Judged(rows=rows, other_files=other_files)
 
 
 def explode_items(notifications: DataFrame) -> DataFrame:
@@ -232,6 +267,10 @@ class Feeds:
     artists: DataFrame
 
 
+SONG_FEED_SCHEMA = (
+    "path STRING, item_pos INT, song_id STRING, song_name STRING, duration_ms BIGINT, url STRING, "
+    "popularity BIGINT, song_added TIMESTAMP_NTZ, album_id STRING, artist_id STRING"
+)
 SONG_FEED = [
     "song_id",
     "song_name",

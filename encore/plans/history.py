@@ -432,3 +432,44 @@ def hourly_top_entries(snaps: DataFrame, top: int = 10) -> DataFrame:
         "captured_at",
         F.col("item.track.id").alias("track_id"),
     )
+
+
+def affected_stamps(index: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Capture stamps whose change rows a batch of new snapshots alters:
+    each new snapshot and the snapshot that now follows it."""
+    seqs = numbered(index.select("path", "playlist_id", "captured_at").distinct())
+    new = seqs.join(fresh.select("playlist_id", "captured_at"), ["playlist_id", "captured_at"], "left_semi")
+    following = new.select("playlist_id", (F.col("seq") + 1).alias("seq")).join(
+        seqs.select("playlist_id", "seq", "captured_at"), ["playlist_id", "seq"]
+    )
+    return (
+        new.select("playlist_id", "captured_at")
+        .unionByName(following.select("playlist_id", "captured_at"))
+        .distinct()
+    )
+
+
+def changes_at(index: DataFrame, listings: DataFrame, stamps: DataFrame) -> DataFrame:
+    """Entries and exits stamped with the given snapshots, each compared
+    with the snapshot before it in its playlist."""
+    seqs = numbered(index.select("path", "playlist_id", "captured_at").distinct())
+    wanted = seqs.join(stamps, ["playlist_id", "captured_at"], "left_semi").where(F.col("seq") > 1)
+    by_seq = listings.join(seqs.select("playlist_id", "captured_at", "seq"), ["playlist_id", "captured_at"])
+    here = by_seq.join(wanted.select("playlist_id", "seq"), ["playlist_id", "seq"], "left_semi")
+    before = by_seq.join(
+        wanted.select("playlist_id", (F.col("seq") - 1).alias("seq")), ["playlist_id", "seq"], "left_semi"
+    )
+    stamp_of = wanted.select("playlist_id", "seq", F.col("captured_at").alias("stamp"))
+    entered = here.join(_shift(before, 1), KEY, "left_anti").join(stamp_of, ["playlist_id", "seq"])
+    exited = (
+        before.join(_shift(here, -1), KEY, "left_anti")
+        .withColumn("seq", F.col("seq") + 1)
+        .join(stamp_of, ["playlist_id", "seq"])
+    )
+    return entered.select(
+        "playlist_id", F.col("stamp").alias("captured_at"), "track_id", F.lit("entered").alias("change")
+    ).unionByName(
+        exited.select(
+            "playlist_id", F.col("stamp").alias("captured_at"), "track_id", F.lit("exited").alias("change")
+        )
+    )

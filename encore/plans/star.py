@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators import normalize as norm
 from encore.operators.merge import (
     ORDER,
     capture_order,
@@ -103,3 +104,29 @@ def fact_rejects(staged_songs: DataFrame) -> DataFrame:
     return staged_songs.where(
         F.col("song_id").isNull() | F.col("album_id").isNull() | F.col("artist_id").isNull()
     ).withColumn("reasons", F.array(F.lit("null_key")))
+
+
+def star_from_entries(accepted: DataFrame) -> Star:
+    """The star built straight from accepted snapshot entries.
+
+    Arrival order is (capture time, path, item position); dimensions keep the
+    last row in that order per id, the fact the first row per (song, album,
+    artist). ``_order`` carries the arrival order as lineage.
+    """
+    order = F.struct("captured_at", "path", "item_pos")
+    songs = norm.song_rows(accepted)
+    albums = norm.album_rows(accepted)
+    artists = norm.artist_rows(accepted).where(F.col("artist_id").isNotNull())
+    dims = {}
+    for name, rows, ordering in (
+        ("dim_albums", albums, order),
+        ("dim_artists", artists, F.struct("captured_at", "path", "item_pos", "artist_pos")),
+        ("dim_songs", songs, order),
+    ):
+        keys, values = DIMENSIONS[name]
+        dims[name] = latest_per_key(rows, keys, values, ordering)
+    keyed = songs.where(
+        F.col("song_id").isNotNull() & F.col("album_id").isNotNull() & F.col("artist_id").isNotNull()
+    )
+    fact = first_per_key(keyed, FACT_KEYS, FACT_VALUES, order).drop(ORDER)
+    return Star(fact_songs=fact, **dims)

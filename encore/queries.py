@@ -9,12 +9,14 @@ in :mod:`encore.operators`, :mod:`encore.plans` and :mod:`encore.sources`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import normalize
-from encore.plans import activity, history, reports, staging
+from encore.plans import activity, history, ingest, reports, staging
+from encore.plans.warehouse import Warehouse
 from encore.sources import feeds, snapshots
 from encore.plans.star import Star, build_star
-from encore.session import read_table
+from encore.session import new_run_dir, read_table
 
 
 def _star(spark: SparkSession, base: str) -> Star:
@@ -330,3 +332,45 @@ def load_staging_artists(spark: SparkSession, base: str) -> DataFrame:
 
 def reject_feed_rows(spark: SparkSession, base: str) -> DataFrame:
     return feeds.reject_feed_rows(_feed_records(spark, base))
+
+
+# Jobs that write: each run gets a fresh folder below the checkpoint folder
+# and returns what it published, read back.
+
+
+def refresh_star(spark: SparkSession, base: str) -> DataFrame:
+    t = _staged(spark, base)
+    root = new_run_dir(spark, "refresh_star")
+    star = Warehouse(spark, root).refresh(t["staged_songs"], t["staged_albums"], t["staged_artists"])
+    return star.fact_songs
+
+
+def refresh_star_from_raw(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "refresh_star_from_raw")
+    return ingest.refresh_star_from_raw(spark, _snapshot_files(spark, base), root).fact_songs
+
+
+def normalize_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "normalize_snapshots")
+    return ingest.normalize_snapshots(spark, _snapshot_files(spark, base), root).feeds.songs
+
+
+def land_raw_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "land_raw_snapshots")
+    return ingest.land_raw_snapshots(spark, _snapshot_files(spark, base), root)
+
+
+def archive_consumed_snapshots(spark: SparkSession, base: str, cutoff=None) -> DataFrame:
+    """Archive run with cut-off ``cutoff``; by default the median landing
+    time, so the inbox holds both consumed files and files that came later."""
+    files = _snapshot_files(spark, base)
+    if cutoff is None:
+        cutoff = files.agg(F.percentile_approx("landed_at", 0.5, 100000).alias("t")).first()["t"]
+    root = new_run_dir(spark, "archive_consumed_snapshots")
+    return ingest.archive_consumed(spark, files, root, cutoff)
+
+
+def csv_feed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "csv_feed_roundtrip")
+    songs = read_table(spark, base, "staged_songs")
+    return feeds.csv_roundtrip(songs, root, ingest.run_stamp())

@@ -248,17 +248,18 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_song_feed(songs: DataFrame, folder: str, stamp: str) -> str:
-    """Write song rows as one stamped song feed (a directory of part files
-    named like the feed file) and return its path."""
-    target = f"{folder.rstrip('/')}/{paths.FEED_FOLDERS['song']}{stamp}.csv"
-    songs.select(*SONG_COLUMNS).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
+def write_feed(rows: DataFrame, folder: str, entity: str, stamp: str) -> str:
+    """Write rows as one stamped feed of ``entity`` below ``folder``: a
+    directory named like the feed file, holding CSV part files with a
+    header each. Returns the feed's path."""
+    target = f"{folder.rstrip('/')}/{paths.FEED_FOLDERS[entity]}{stamp}.csv"
+    rows.select(*FEED_COLUMNS[entity]).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
     return target
 
 
 def read_song_feeds(spark, folder: str) -> DataFrame:
     """Read every correctly named song feed below ``folder`` with the typed
-    song schema, keeping the source file as lineage."""
+    song schema (never inferred), keeping the feed path as lineage."""
     from encore.schemas import SONG_TYPES
 
     df = (
@@ -268,4 +269,11 @@ def read_song_feeds(spark, folder: str) -> DataFrame:
         .csv(f"{folder.rstrip('/')}/transformed_data/songs_data")
     )
     source = F.col("_metadata.file_path")
-    return df.where(source.rlike(r"/song_transformed_\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2}\.csv/"))
+    stamped = r"/song_transformed_\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2}\.csv/"
+    return df.where(source.rlike(stamped)).withColumn("source_file", source)
+
+
+def csv_roundtrip(staged_songs: DataFrame, folder: str, stamp: str) -> DataFrame:
+    """Write staged song rows as a song feed and read them back typed."""
+    write_feed(staged_songs, folder, "song", stamp)
+    return read_song_feeds(staged_songs.sparkSession, folder).select(*SONG_COLUMNS)
