@@ -14,7 +14,7 @@ the staging loads are plain column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import paths
@@ -277,3 +277,35 @@ def csv_roundtrip(staged_songs: DataFrame, folder: str, stamp: str) -> DataFrame
     """Write staged song rows as a song feed and read them back typed."""
     write_feed(staged_songs, folder, "song", stamp)
     return read_song_feeds(staged_songs.sparkSession, folder).select(*SONG_COLUMNS)
+
+
+def feed_file_rows(spark, folder: str) -> DataFrame:
+    """Feed files written below ``folder`` as ``path, written_at, body`` rows,
+    the shape a staging load reads.
+
+    A feed written by Spark is a directory named like the feed file holding
+    part files that each start with the header; every part becomes one row,
+    named after its feed directory when the feed has a single part and
+    after the part file otherwise (so record positions stay unique per file).
+    """
+    text = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "part-*")
+        .text(f"{folder.rstrip('/')}/transformed_data", wholetext=True)
+    )
+    full = F.col("_metadata.file_path")
+    feed = F.regexp_extract(full, r"(transformed_data/[^/]+/[^/]+_transformed_[^/]+\.csv)/[^/]+$", 1)
+    rows = text.select(
+        feed.alias("feed"),
+        full.alias("file"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("body"),
+    ).where(F.col("feed") != "")
+    parts = F.count(F.lit(1)).over(Window.partitionBy("feed"))
+    return rows.select(
+        F.when(parts == 1, F.col("feed"))
+        .otherwise(F.concat("feed", F.lit("/"), F.regexp_extract("file", r"([^/]+)$", 1)))
+        .alias("path"),
+        "written_at",
+        "body",
+    )
