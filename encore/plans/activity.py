@@ -21,14 +21,18 @@ def artist_monthly_slot_share(notifications: DataFrame) -> DataFrame:
     """Share of all playlist slots per UTC month held by each album artist.
 
     Slots are counted per (month, artist) in a two-phase aggregation; the
-    month totals come from a window over those counts, one row per artist.
+    month totals are summed from those counts and joined back. The totals
+    hold one row per month, so the join never gathers a month's artists in
+    one task the way a window over the month would.
     """
     songs = song_rows(judge(notifications).accepted)
     slots = songs.groupBy(utc_month("captured_at").alias("month"), "artist_id").agg(
         F.count(F.lit(1)).alias("slots")
     )
-    total = F.sum("slots").over(Window.partitionBy("month"))
-    return slots.withColumn("share", (F.col("slots") / total).cast("double"))
+    totals = slots.groupBy("month").agg(F.sum("slots").alias("_total"))
+    return slots.join(totals, "month").select(
+        "month", "artist_id", "slots", (F.col("slots") / F.col("_total")).cast("double").alias("share")
+    )
 
 
 def release_to_playlist_delay(notifications: DataFrame) -> DataFrame:

@@ -78,25 +78,28 @@ def membership_intervals(notifications: DataFrame) -> DataFrame:
     """Runs of consecutive snapshots listing a track, per playlist.
 
     Run starts and ends alternate along a playlist's sequence, so the k-th
-    start of a (playlist, track) pairs with its k-th end; the numbering
-    window sees only run boundaries.
+    start of a (playlist, track) pairs with its k-th end; only run
+    boundaries are numbered.
     """
     _, listed = _listings(snapshots(notifications))
     starts, ends = _run_bounds(listed)
-    by_track = Window.partitionBy("playlist_id", "track_id").orderBy("seq")
-    s = starts.select(
+    # Numbering the boundaries of one (playlist, track) is itself done in
+    # two levels, so a track that enters and leaves a hot playlist in every
+    # snapshot is not numbered in a single task.
+    group, day = ["playlist_id", "track_id"], utc_date("captured_at")
+    s = sequence_within(starts, group, "seq", day, "k").select(
         "playlist_id",
         "track_id",
         F.col("seq").alias("start_seq"),
         F.col("captured_at").alias("first_seen"),
-        F.row_number().over(by_track).alias("k"),
+        "k",
     )
-    e = ends.select(
+    e = sequence_within(ends, group, "seq", day, "k").select(
         "playlist_id",
         "track_id",
         F.col("seq").alias("end_seq"),
         F.col("captured_at").alias("last_seen"),
-        F.row_number().over(by_track).alias("k"),
+        "k",
     )
     return s.join(e, ["playlist_id", "track_id", "k"]).select(
         "playlist_id",

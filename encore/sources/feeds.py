@@ -28,6 +28,7 @@ from encore.functions.text import (
     too_long,
 )
 from encore.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, FEED_COLUMNS, SONG_COLUMNS
+from encore.session import spread
 
 # One record: a run of quoted sections (doubled quotes inside) and unquoted
 # characters other than LF, ended by LF. A stray quote that never closes is
@@ -76,7 +77,7 @@ def csv_feed_scan(feed_files: DataFrame) -> DataFrame:
     Columns: ``source_file, entity, file_row, n_fields, fields``; the header
     record is dropped and ``file_row`` counts data records from 0.
     """
-    matching = feed_files.select(
+    matching = spread(feed_files).select(
         F.col("path").alias("source_file"),
         paths.feed_entity("path").alias("entity"),
         "body",

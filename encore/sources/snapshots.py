@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import paths, text
 from encore.schemas import CORRUPT_FIELD, RAW
+from encore.session import spread
 
 
 def _complete_object(body: Column, doc: Column) -> Column:
@@ -42,7 +43,7 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     doc = F.from_json(
         F.col("body"), RAW, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
     )
-    parsed = notifications.select(
+    parsed = spread(notifications).select(
         "path",
         "landed_at",
         F.col("body"),

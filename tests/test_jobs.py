@@ -120,7 +120,7 @@ def test_archive_keeps_later_files_in_the_inbox(spark, scratch_dir):
         landed_first[r["path"]] = min(landed_first.get(r["path"], r["landed_at"]), r["landed_at"])
     assert set(status) == set(landed_first)
     for path, first in landed_first.items():
-        assert status[path]["consumed"] == (first <= cutoff)
+        assert status[path]["consumed"] == (first <= cutoff.replace(tzinfo=None))
         if status[path]["consumed"] and path.startswith("raw_data/to_processed/"):
             assert status[path]["archived_path"] == "raw_data/processed/" + path[len("raw_data/to_processed/") :]
 
