@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from encore.functions import paths
 from encore.operators import normalize as norm
+from encore.plans.staging import conform_songs
 from encore.plans.star import Star, star_from_entries
 from encore.plans.warehouse import TableStore, Warehouse
 from encore.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, SONG_COLUMNS
@@ -81,9 +82,14 @@ def open_batch(
         pending = sorted(n for n in logged if n not in finished)
         key = pending[0] if pending else max([*logged, *finished, -1]) + 1
     if key not in logged:
-        fresh = _fresh_keys(spark, candidates, store, done, "path")
-        store.append(log, fresh.withColumn("stamp", F.lit(stamp)), key)
-        logged = store._committed_numbers(log)
+        # Writing the log is what fixes the batch: later steps read the
+        # logged paths, not the changing inbox.
+        fresh = candidates.select("path").distinct()
+        finished_paths = store.parts(done)
+        if finished_paths is not None:
+            fresh = fresh.join(finished_paths.select("path"), "path", "left_anti")
+        written = store.append(log, fresh.withColumn("stamp", F.lit(stamp)), key)
+        return Batch(key=key, stamp=stamp, paths=spark.read.parquet(written).select("path"))
     entry = spark.read.parquet(logged[key])
     first = entry.select("stamp").first()
     return Batch(key=key, stamp=first["stamp"] if first else stamp, paths=entry.select("path"))
@@ -106,12 +112,17 @@ def _write_feed_once(store: TableStore, rows: DataFrame, entity: str, stamp: str
         feeds.write_feed(rows, store.root, entity, stamp)
 
 
+class RejectedInput(ValueError):
+    """Raised in strict mode when a batch holds rows the rules refuse."""
+
+
 def normalize_snapshots(
     spark: SparkSession,
     notifications: DataFrame,
     root: str,
     stamp: str | None = None,
     key: int | None = None,
+    strict: bool = False,
 ) -> NormalizeRun:
     """Normalise every raw file not consumed before into three CSV feeds.
 
@@ -120,7 +131,10 @@ def normalize_snapshots(
     (stamped file names under ``transformed_data/``), then the consumed
     ledger with each file's archive location. Rerunning over the same files
     writes nothing new; with ``key`` (a micro-batch number) a replay of the
-    same batch completes what an interrupted attempt left undone.
+    same batch completes what an interrupted attempt left undone. With
+    ``strict`` the run stops with :class:`RejectedInput` at the first
+    rejected file or entry instead of quarantining it, before any feed is
+    written.
     """
     store = TableStore(spark, root)
     opened = open_batch(spark, store, notifications, "consumed", stamp or run_stamp(), key)
@@ -131,6 +145,10 @@ def normalize_snapshots(
     judged = norm.judge(batch)
     written = store.append("judged", judged.rows.withColumn("run", F.lit(stamp)), key)
     judged = judged.persisted(spark.read.parquet(written).drop("run"))
+    if strict:
+        first = judged.quarantine().limit(1).collect()
+        if first:
+            raise RejectedInput(f"rejected: {first[0]['path']} {list(first[0]['reasons'])}")
     out = norm.normalize(judged.accepted)
     store.append("quarantine", judged.quarantine().withColumn("run", F.lit(stamp)), key)
     _write_feed_once(store, out.songs.select(*SONG_COLUMNS), "song", stamp)
@@ -280,3 +298,26 @@ def staging_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three staging tables as loaded below ``root``."""
     store = TableStore(spark, root)
     return {t: store.parts(t) for t in ("staged_songs", "staged_albums", "staged_artists")}
+
+
+def conform_staged_songs(
+    spark: SparkSession, staged_songs: DataFrame, root: str, strict: bool = False
+) -> DataFrame:
+    """Split staged song rows into valid rows and rejects with reasons.
+
+    Writes the valid rows and the rejects as parts of ``conformed_songs``
+    and ``song_rejects`` below ``root`` and returns every input row with
+    ``valid`` and ``reasons``. With ``strict`` it raises
+    :class:`RejectedInput` on the first rejected row and writes nothing.
+    """
+    judged = conform_songs(staged_songs)
+    if strict:
+        first = judged.where(~F.col("valid")).limit(1).collect()
+        if first:
+            raise RejectedInput(f"rejected staged song {first[0]['song_id']}: {list(first[0]['reasons'])}")
+    store = TableStore(spark, root)
+    ensure_checkpoint_dir(spark)
+    judged = judged.checkpoint()
+    store.append("conformed_songs", judged.where(F.col("valid")).drop("valid", "reasons"))
+    store.append("song_rejects", judged.where(~F.col("valid")).drop("valid"))
+    return judged

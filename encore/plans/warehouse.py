@@ -147,8 +147,11 @@ class Warehouse:
         self.store.append("fact_songs", fresh.select(*FACT_COLUMNS))
 
     def merge(self, staged_songs: DataFrame, staged_albums: DataFrame, staged_artists: DataFrame) -> None:
-        """Merge staged rows into the published star."""
+        """Merge staged rows into the published star; staged songs the fact
+        refuses (a null song, album or artist id) go to ``fact_rejects``
+        with their reason."""
         self.merge_rows(star_plan.build_star(staged_songs, staged_albums, staged_artists))
+        self.store.append("fact_rejects", star_plan.fact_rejects(staged_songs))
 
     def refresh(
         self, staged_songs: DataFrame, staged_albums: DataFrame, staged_artists: DataFrame

@@ -138,9 +138,9 @@ def merge_fact_songs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conform_staged_songs(spark: SparkSession, base: str) -> DataFrame:
-    return staging.conform_songs(read_table(spark, base, "staged_songs")).select(
-        "batch_id", "file_row", "song_id", "valid", "reasons"
-    )
+    root = new_run_dir(spark, "conform_staged_songs")
+    judged = ingest.conform_staged_songs(spark, read_table(spark, base, "staged_songs"), root)
+    return judged.select("batch_id", "file_row", "song_id", "valid", "reasons")
 
 
 def staging_replayed_files(spark: SparkSession, base: str) -> DataFrame:

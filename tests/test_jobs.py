@@ -153,3 +153,25 @@ def test_csv_roundtrip_keeps_every_value(spark, scratch_dir):
 
     got, want = blank_as_null(rows_of_spark(back)), blank_as_null(rows_of_spark(src))
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_strict_runs_stop_at_the_first_reject(spark, scratch_dir):
+    import pytest
+
+    files = read_table(spark, data_dir("odd"), "snapshot_files")
+    with pytest.raises(ingest.RejectedInput):
+        ingest.normalize_snapshots(spark, files, f"{scratch_dir}/n", "2024-06-01_00-00-00", strict=True)
+    songs = read_table(spark, data_dir("odd"), "staged_songs")
+    with pytest.raises(ingest.RejectedInput):
+        ingest.conform_staged_songs(spark, songs, f"{scratch_dir}/c", strict=True)
+
+
+def test_conform_writes_valid_rows_and_rejects(spark, scratch_dir):
+    from encore.plans.warehouse import TableStore
+
+    songs = read_table(spark, data_dir("odd"), "staged_songs")
+    judged = ingest.conform_staged_songs(spark, songs, scratch_dir)
+    store = TableStore(spark, scratch_dir)
+    valid, rejects = store.parts("conformed_songs").count(), store.parts("song_rejects").count()
+    assert valid + rejects == songs.count() == judged.count()
+    assert rejects == judged.where(~F.col("valid")).count() > 0
