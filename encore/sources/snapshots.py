@@ -109,11 +109,16 @@ def snapshot_stamp_from_path(notifications: DataFrame) -> DataFrame:
     colons are handled as text, so no file system ever resolves them.
     """
     distinct_paths = notifications.select("path").distinct()
+    playlist = paths.snapshot_playlist_id("path")
+    captured = paths.snapshot_captured_at("path")
+    named = paths.snapshot_file_name("path").rlike(
+        r"^snapshot_data_\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2}\.json$"
+    )
     return distinct_paths.select(
         "path",
-        paths.snapshot_playlist_id("path").alias("playlist_id"),
-        paths.snapshot_captured_at("path").alias("captured_at"),
-        paths.is_snapshot_path("path").alias("is_snapshot"),
+        playlist.alias("playlist_id"),
+        captured.alias("captured_at"),
+        (named & playlist.isNotNull() & captured.isNotNull()).alias("is_snapshot"),
     )
 
 
@@ -121,32 +126,31 @@ def duplicate_notifications(notifications: DataFrame) -> DataFrame:
     """Paths notified more than once, with first and last landing and
     whether all notified bodies are identical.
 
-    Bodies are compared by a 64-bit hash and length pair, so the aggregation
-    buffers stay fixed-width and no body is collected into a group.
+    Notifications are counted per path on light columns first; only the
+    bodies of repeated paths are then compared, exactly, as the least and
+    greatest body text of each path.
     """
-    fingerprint = F.xxhash64("body")
-    return (
-        notifications.groupBy("path")
+    counts = notifications.groupBy("path").agg(
+        F.count(F.lit(1)).alias("notifications"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    ).where(F.col("notifications") >= 2)
+    bodies = (
+        notifications.join(counts.select("path"), "path", "left_semi")
+        .groupBy("path")
         .agg(
-            F.count(F.lit(1)).alias("notifications"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
-            F.min(fingerprint).alias("_h_min"),
-            F.max(fingerprint).alias("_h_max"),
-            F.min(F.length("body")).alias("_l_min"),
-            F.max(F.length("body")).alias("_l_max"),
-        )
-        .where(F.col("notifications") >= 2)
-        .select(
-            "path",
-            "notifications",
-            "first_landed",
-            "last_landed",
-            ((F.col("_h_min") == F.col("_h_max")) & (F.col("_l_min") == F.col("_l_max"))).alias(
-                "same_body"
-            ),
+            F.min("body").alias("_low"),
+            F.max("body").alias("_high"),
+            F.count("body").alias("_bodies"),
+            F.count(F.lit(1)).alias("_rows"),
         )
     )
+    same = F.coalesce(F.col("_low") == F.col("_high"), F.lit(True)) & (
+        (F.col("_bodies") == F.col("_rows")) | (F.col("_bodies") == 0)
+    )
+    return counts.join(bodies, "path").select(
+        "path", "notifications", "first_landed", "last_landed", same.alias("same_body")
+    )
 
 
 def release_date_texts(notifications: DataFrame) -> DataFrame:

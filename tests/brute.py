@@ -671,3 +671,84 @@ def load_staging(base: str, entity: str) -> list[tuple]:
 
 def reject_feed_rows(base: str) -> list[tuple]:
     return [(p, k, e, r) for p, k, e, r, v in judged_feed(base) if r]
+
+
+def snapshot_stamp_from_path(base: str) -> list[tuple]:
+    rows = []
+    for p in {r["path"] for r in table(base, "snapshot_files")}:
+        m = re.match(r"raw_data/to_processed/([^/]*)/", p)
+        pid = m.group(1) if m and re.fullmatch(r"[0-9A-Za-z]{22}", m.group(1)) else None
+        name = p.rsplit("/", 1)[-1]
+        sm = re.match(r"snapshot_data_(\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2})", name)
+        when = None
+        if sm:
+            try:
+                when = dt.datetime.strptime(sm.group(1), "%Y-%m-%d_%H:%M:%S")
+            except ValueError:
+                when = None
+        named = re.fullmatch(r"snapshot_data_\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2}\.json", name) is not None
+        rows.append((p, pid, when, named and pid is not None and when is not None))
+    return rows
+
+
+def duplicate_notifications(base: str) -> list[tuple]:
+    groups = defaultdict(list)
+    for r in table(base, "snapshot_files"):
+        groups[r["path"]].append(r)
+    rows = []
+    for p, rs in groups.items():
+        if len(rs) >= 2:
+            landed = [naive(r["landed_at"]) for r in rs]
+            rows.append((p, len(rs), min(landed), max(landed), len({r["body"] for r in rs}) == 1))
+    return rows
+
+
+def monthly_track_rank(base: str, top: int = 20) -> list[tuple]:
+    groups = defaultdict(list)
+    for d, _, t in _entries(base):
+        if t.get("popularity") is not None:
+            groups[(utc_date(d["captured_at"]).replace(day=1), t["id"])].append(t["popularity"])
+    by_month = defaultdict(list)
+    for (m, tid), pops in groups.items():
+        by_month[m].append((tid, sum(pops) / len(pops), len(pops)))
+    rows = []
+    for m, tracks in by_month.items():
+        levels = sorted({round(a, 9) for _, a, _ in tracks}, reverse=True)
+        rank = {a: i + 1 for i, a in enumerate(levels)}
+        for tid, a, n in tracks:
+            if rank[round(a, 9)] <= top:
+                rows.append((m, tid, a, n, rank[round(a, 9)]))
+    return rows
+
+
+def popularity_week_over_week(base: str) -> list[tuple]:
+    groups = defaultdict(list)
+    for d, _, t in _entries(base):
+        if t.get("popularity") is not None:
+            day = utc_date(d["captured_at"])
+            groups[(t["id"], day - dt.timedelta(days=day.weekday()))].append(t["popularity"])
+    by_track = defaultdict(list)
+    for (tid, week), pops in groups.items():
+        by_track[tid].append((week, sum(pops) / len(pops)))
+    rows = []
+    for tid, weeks in by_track.items():
+        weeks.sort()
+        prev = None
+        for week, avg in weeks:
+            rows.append((tid, week, avg, prev[0] if prev else None, avg - prev[1] if prev else None))
+            prev = (week, avg)
+    return rows
+
+
+def hourly_chart_top10(base: str, top: int = 10) -> list[tuple]:
+    latest = {}
+    for d in valid(base):
+        hour = d["captured_at"].replace(minute=0, second=0, microsecond=0)
+        key = (d["playlist_id"], hour)
+        if key not in latest or d["captured_at"] > latest[key]["captured_at"]:
+            latest[key] = d
+    rows = []
+    for (pid, hour), d in latest.items():
+        for pos, item in enumerate(d["items"][:top]):
+            rows.append((pid, hour, pos, d["captured_at"], _get(item, "track", "id")))
+    return rows

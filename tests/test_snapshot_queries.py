@@ -42,6 +42,10 @@ CASES = {
     "load_staging_albums": lambda base: brute.load_staging(base, "album"),
     "load_staging_artists": lambda base: brute.load_staging(base, "artist"),
     "reject_feed_rows": brute.reject_feed_rows,
+    "snapshot_stamp_from_path": brute.snapshot_stamp_from_path,
+    "duplicate_notifications": brute.duplicate_notifications,
+    "monthly_track_rank": brute.monthly_track_rank,
+    "popularity_week_over_week": brute.popularity_week_over_week,
 }
 
 
@@ -58,3 +62,55 @@ def test_matches_plain_python(spark, folder, name):
     got = rows_of_spark(getattr(Q, name)(spark, base))
     want = _norm(CASES[name](base))
     assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_top_entries(spark, folder):
+    from encore.plans import history
+    from encore.session import read_table
+
+    base = data_dir(folder)
+    got = rows_of_spark(history.hourly_top_entries(history.snapshots(read_table(spark, base, "snapshot_files"))))
+    want = _norm(brute.hourly_chart_top10(base))
+    assert same_multiset(got, want), diff(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_track_reach_within_bounds(spark, folder):
+    base = data_dir(folder)
+    exact = {}
+    for d, _, t in brute._entries(base):
+        exact.setdefault((d["captured_at"].date().replace(day=1), t["id"]), set()).add(d["playlist_id"])
+    got = {(r[0], r[1]): r[2] for r in Q.approx_track_reach_per_month(spark, base).collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - len(v)) / len(v) for k, v in exact.items()]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_one_percent_of_rank(spark, folder):
+    import math
+
+    from encore.session import read_table
+    from encore.plans.star import build_star
+
+    base = data_dir(folder)
+    star = build_star(*[read_table(spark, base, n) for n in ("staged_songs", "staged_albums", "staged_artists")])
+    years = {r["album_id"]: (r["release_date"].year if r["release_date"] else None) for r in star.dim_albums.collect()}
+    groups = {}
+    for r in star.fact_songs.collect():
+        if r["popularity"] is not None and r["album_id"] in years:
+            groups.setdefault(years[r["album_id"]], []).append(r["popularity"])
+    got = {r["release_year"]: r for r in Q.approx_popularity_quantiles_by_year(spark, base).collect()}
+    assert set(got) == set(groups)
+    for year, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[year]["rows"] == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, column in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(q * n)
+            value = got[year][column]
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack, (year, column)
