@@ -60,3 +60,34 @@ SELECT * FROM (
     FROM staged_artists GROUP BY source_file
 ) WHERE loads >= 2
 """
+
+STAGING_BATCH_AUDIT_SQL = r"""
+WITH rows AS (
+    SELECT 'song' AS entity, batch_id, source_file, loaded_at FROM staged_songs
+    UNION ALL SELECT 'album', batch_id, source_file, loaded_at FROM staged_albums
+    UNION ALL SELECT 'artist', batch_id, source_file, loaded_at FROM staged_artists
+),
+stamped AS (
+    SELECT *, nullif(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})', 1), '') AS stamp
+    FROM rows
+),
+per_batch AS (
+    SELECT batch_id,
+           count(*) FILTER (WHERE entity = 'song') AS song_rows,
+           count(*) FILTER (WHERE entity = 'album') AS album_rows,
+           count(*) FILTER (WHERE entity = 'artist') AS artist_rows,
+           coalesce(min(stamp) FILTER (WHERE entity = 'song'),
+                    min(stamp) FILTER (WHERE entity = 'album'),
+                    min(stamp) FILTER (WHERE entity = 'artist')) AS stamp,
+           min(loaded_at) AS loaded_at,
+           count(DISTINCT stamp) = 1 AND count(*) FILTER (WHERE stamp IS NULL) = 0 AS stamps_agree
+    FROM stamped GROUP BY batch_id
+)
+SELECT batch_id, song_rows::BIGINT AS song_rows, album_rows::BIGINT AS album_rows,
+       artist_rows::BIGINT AS artist_rows,
+       timezone('UTC', strptime(stamp, '%Y-%m-%d_%H-%M-%S')) AS capture_stamp,
+       loaded_at,
+       (epoch(loaded_at) - epoch(timezone('UTC', strptime(stamp, '%Y-%m-%d_%H-%M-%S'))))::BIGINT AS lag_seconds,
+       stamps_agree
+FROM per_batch
+"""

@@ -38,6 +38,7 @@ CASES = {
     "first_staged_fact": staging_sql.FIRST_STAGED_FACT_SQL,
     "conform_staged_songs": staging_sql.CONFORM_STAGED_SONGS_SQL,
     "staging_replayed_files": staging_sql.STAGING_REPLAYED_FILES_SQL,
+    "staging_batch_audit": staging_sql.STAGING_BATCH_AUDIT_SQL,
 }
 
 
@@ -48,3 +49,18 @@ def test_matches_reference_sql(spark, folder, name):
     got = rows_of_spark(getattr(Q, name)(spark, base))
     want = rows_of_duck(duck(base), CASES[name])
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_changes_since_compose(spark):
+    """Changes since B1 equal changes since B2 plus the batches between."""
+    from encore.plans.staging import changes_since
+    from encore.session import read_table
+
+    songs = read_table(spark, data_dir("odd"), "staged_songs")
+    ids = sorted(r[0] for r in songs.select("batch_id").distinct().collect())
+    b1, b2 = ids[len(ids) // 4], ids[3 * len(ids) // 4]
+    between = songs.where((songs.batch_id > b1) & (songs.batch_id <= b2))
+    got = rows_of_spark(changes_since(songs, b1))
+    want = rows_of_spark(changes_since(songs, b2).unionByName(between))
+    assert same_multiset(got, want)
+    assert len(got) == songs.where(songs.batch_id > b1).count()
