@@ -79,7 +79,8 @@ def co_credited_artists(notifications: DataFrame) -> DataFrame:
     Pairs are formed inside one track's credit list, which is a handful of
     artists, never across a large group.
     """
-    return _co_credits(track_artist_sets(notifications))
+    ensure_checkpoint_dir(notifications.sparkSession)
+    return _co_credits(track_artist_sets(notifications).checkpoint())
 
 
 def artist_collaboration_clusters(notifications: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from encore.functions.time import utc_date, utc_hour, utc_month, utc_week
 from encore.operators.normalize import snapshot_items
 from encore.operators.sequence import sequence_within
+from encore.session import ensure_checkpoint_dir
 from encore.sources.snapshots import valid_snapshots
 
 KEY = ["playlist_id", "seq", "track_id"]
@@ -49,17 +50,64 @@ def entries(snaps: DataFrame) -> DataFrame:
     )
 
 
-def _listings(snaps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Numbered snapshots and the distinct (playlist, seq, track) listings."""
-    seqs = numbered(snaps)
-    listed = (
-        entries(snaps)
+# Item fields the light snapshot rows can carry, by the name they get.
+ITEM_FIELDS = {
+    "track_id": "item.track.id",
+    "track_name": "item.track.name",
+    "popularity": "item.track.popularity",
+    "duration_ms": "item.track.duration_ms",
+    "artist_ids": "item.track.artists.id",
+}
+
+
+def snapshot_rows(notifications: DataFrame, *fields: str) -> DataFrame:
+    """Light rows of the valid snapshots, parsed once and checkpointed.
+
+    One row per item (null track ids kept) and one row with a null
+    ``item_pos`` per empty snapshot: ``path, playlist_id, captured_at,
+    total, item_count, item_pos`` and the requested item ``fields``. Queries
+    that use the snapshots along several branches read these rows from the
+    shared checkpoint folder instead of parsing the documents again.
+    """
+    docs = snapshots(notifications)
+    exploded = docs.select(
+        "path",
+        "playlist_id",
+        "captured_at",
+        "total",
+        "item_count",
+        F.posexplode_outer("items").alias("item_pos", "item"),
+    )
+    rows = exploded.select(
+        "path",
+        "playlist_id",
+        "captured_at",
+        "total",
+        "item_count",
+        F.col("item_pos").cast("int").alias("item_pos"),
+        *[F.col(ITEM_FIELDS[f]).alias(f) for f in fields],
+    )
+    ensure_checkpoint_dir(notifications.sparkSession)
+    return rows.checkpoint()
+
+
+def _index(rows: DataFrame) -> DataFrame:
+    """Numbered snapshots of light rows, checkpointed: every comparison of
+    consecutive snapshots joins against it."""
+    return numbered(rows.select("path", "playlist_id", "captured_at").distinct()).checkpoint()
+
+
+def _listed(rows: DataFrame, seqs: DataFrame) -> DataFrame:
+    """Distinct (playlist, seq, track) listings, checkpointed: run bounds
+    compare them with themselves shifted by one snapshot."""
+    return (
+        rows.where(F.col("track_id").isNotNull())
         .select("path", "track_id")
         .distinct()
         .join(seqs, "path")
         .select("playlist_id", "seq", "captured_at", "track_id")
+        .checkpoint()
     )
-    return seqs, listed
 
 
 def _shift(listed: DataFrame, by: int) -> DataFrame:
@@ -81,7 +129,8 @@ def membership_intervals(notifications: DataFrame) -> DataFrame:
     start of a (playlist, track) pairs with its k-th end; only run
     boundaries are numbered.
     """
-    _, listed = _listings(snapshots(notifications))
+    rows = snapshot_rows(notifications, "track_id")
+    listed = _listed(rows, _index(rows))
     starts, ends = _run_bounds(listed)
     # Numbering the boundaries of one (playlist, track) is itself done in
     # two levels, so a track that enters and leaves a hot playlist in every
@@ -113,7 +162,9 @@ def membership_intervals(notifications: DataFrame) -> DataFrame:
 def entries_and_exits(notifications: DataFrame) -> DataFrame:
     """Tracks entering or leaving each playlist between consecutive
     snapshots, stamped with the later snapshot's capture time."""
-    seqs, listed = _listings(snapshots(notifications))
+    rows = snapshot_rows(notifications, "track_id")
+    seqs = _index(rows)
+    listed = _listed(rows, seqs)
     starts, ends = _run_bounds(listed)
     entered = starts.where(F.col("seq") > 1).select(
         "playlist_id", "captured_at", "track_id", F.lit("entered").alias("change")
@@ -133,10 +184,10 @@ def entries_and_exits(notifications: DataFrame) -> DataFrame:
 def position_moves(notifications: DataFrame) -> DataFrame:
     """Position changes of tracks listed in two consecutive snapshots; a
     track's position is its first (smallest) item position."""
-    snaps = snapshots(notifications)
-    seqs = numbered(snaps)
+    rows = snapshot_rows(notifications, "track_id")
+    seqs = _index(rows)
     positions = (
-        entries(snaps)
+        rows.where(F.col("track_id").isNotNull())
         .groupBy("path", "track_id")
         .agg(F.min("item_pos").alias("position"))
         .join(seqs, "path")
@@ -161,11 +212,14 @@ def position_moves(notifications: DataFrame) -> DataFrame:
 def unchanged_snapshots(notifications: DataFrame) -> DataFrame:
     """Per playlist: snapshots, and how many after the first list exactly
     the same track ids in the same order as the previous snapshot."""
-    snaps = snapshots(notifications)
-    lists = snaps.select(
-        "path", F.transform("items", lambda x: x["track"]["id"]).alias("track_list")
-    )
-    seqs = numbered(snaps).join(lists, "path")
+    rows = snapshot_rows(notifications, "track_id")
+    # A snapshot's list holds at most one page of items, so collecting it
+    # per path is bounded; empty snapshots give an empty list.
+    entry = F.when(F.col("item_pos").isNotNull(), F.struct("item_pos", "track_id"))
+    lists = rows.groupBy("path").agg(F.sort_array(F.collect_list(entry)).alias("_entries")).select(
+        "path", F.col("_entries.track_id").alias("track_list")
+    )
+    seqs = _index(rows).join(lists, "path")
     previous = seqs.select(
         "playlist_id", (F.col("seq") + 1).alias("seq"), F.col("track_list").alias("previous_list")
     )
@@ -184,27 +238,23 @@ def unchanged_snapshots(notifications: DataFrame) -> DataFrame:
     )
 
 
-def latest_snapshots(snaps: DataFrame) -> DataFrame:
-    """Each playlist's most recently captured snapshot, whatever its
-    arrival order. The per-playlist pick is a two-phase aggregation over
-    light columns; documents are then filtered by a semi-join on path."""
-    latest = snaps.groupBy("playlist_id").agg(F.max_by("path", "captured_at").alias("path"))
-    return snaps.join(latest.select("path"), "path", "left_semi")
-
-
 def latest_playlist_contents(notifications: DataFrame) -> DataFrame:
     """Entries of each playlist's latest snapshot, null tracks included."""
-    items = snapshot_items(latest_snapshots(snapshots(notifications)))
-    return items.select(
-        "playlist_id",
-        "captured_at",
-        F.col("item_pos").cast("int"),
-        F.col("item.track.id").alias("track_id"),
-        F.col("item.track.name").alias("track_name"),
-        F.col("item.track.popularity").alias("popularity"),
+    rows = snapshot_rows(notifications, "track_id", "track_name", "popularity")
+    latest = _latest_paths(rows)
+    return (
+        rows.join(latest, "path", "left_semi")
+        .where(F.col("item_pos").isNotNull())
+        .select("playlist_id", "captured_at", "item_pos", "track_id", "track_name", "popularity")
     )
 
 
+def _latest_paths(rows: DataFrame) -> DataFrame:
+    """The path of each playlist's latest snapshot (two-phase aggregation)."""
+    snaps = rows.select("path", "playlist_id", "captured_at").distinct()
+    return snaps.groupBy("playlist_id").agg(F.max_by("path", "captured_at").alias("path")).select("path")
+
+
 def playlist_overlap(notifications: DataFrame, min_shared: int = 5) -> DataFrame:
     """Pairs of playlists whose current track sets share ``min_shared`` or
     more tracks, with the union size and Jaccard similarity.
@@ -216,8 +266,10 @@ def playlist_overlap(notifications: DataFrame, min_shared: int = 5) -> DataFrame
     by most playlists does not generate every pair of them; each candidate
     is then verified by counting its exact intersection.
     """
+    rows = snapshot_rows(notifications, "track_id")
     current = (
-        entries(latest_snapshots(snapshots(notifications)))
+        rows.join(_latest_paths(rows), "path", "left_semi")
+        .where(F.col("track_id").isNotNull())
         .select("playlist_id", "track_id")
         .distinct()
     )
@@ -323,18 +375,18 @@ def monthly_track_rank(notifications: DataFrame, top: int = 20) -> DataFrame:
 def monthly_distinct_tracks(notifications: DataFrame) -> DataFrame:
     """Per UTC month: distinct snapshots, playlists, tracks and credited
     artists. Each distinct count is its own two-phase aggregation."""
-    snaps = snapshots(notifications)
+    rows = snapshot_rows(notifications, "track_id", "artist_ids")
     month = utc_month("captured_at").alias("month")
-    per_snap = snaps.select(month, "path", "playlist_id").groupBy("month").agg(
+    per_snap = rows.select(month, "path", "playlist_id").groupBy("month").agg(
         F.countDistinct("path").alias("snapshots"),
         F.countDistinct("playlist_id").alias("playlists"),
     )
-    e = entries(snaps)
+    e = rows.where(F.col("track_id").isNotNull())
     tracks = e.select(month, "track_id").distinct().groupBy("month").agg(
         F.count(F.lit(1)).alias("tracks")
     )
     artists = (
-        e.select(month, F.explode("item.track.artists.id").alias("artist_id"))
+        e.select(month, F.explode("artist_ids").alias("artist_id"))
         .where(F.col("artist_id").isNotNull())
         .distinct()
         .groupBy("month")
@@ -399,11 +451,13 @@ def missing_hourly_snapshots(playlists: DataFrame, notifications: DataFrame) ->
     """Hours without a valid snapshot between the first and last capture of
     each hourly-polled playlist."""
     hourly = playlists.where(F.col("poll_minutes") == 60).select("playlist_id")
+    ensure_checkpoint_dir(notifications.sparkSession)
     hours = (
         snapshots(notifications)
         .join(hourly, "playlist_id", "left_semi")
         .select("playlist_id", utc_hour("captured_at").alias("hour"))
         .distinct()
+        .checkpoint()
     )
     spans = hours.groupBy("playlist_id").agg(
         F.min("hour").alias("first"), F.max("hour").alias("last"), F.count(F.lit(1)).alias("n")

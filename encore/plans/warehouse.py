@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.merge import ORDER, insert_new, upsert_latest
+from encore.operators.merge import insert_new, upsert_latest
 from encore.plans import star as star_plan
 from encore.plans.star import DIMENSIONS, FACT_COLUMNS, FACT_KEYS, Star
 from encore.plans.staging import changes_since
@@ -184,6 +184,17 @@ class Warehouse:
         self.store.write_value("watermark_state", top.coalesce(1))
         return self.star()
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register the published star as temporary views (``dim_albums``,
+        ``dim_artists``, ``dim_songs``, ``fact_songs``, each with its
+        declared columns), so reports can also be written as Spark SQL."""
+        star = self.star()
+        names = []
+        for name in ("dim_albums", "dim_artists", "dim_songs", "fact_songs"):
+            star.public(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def star(self) -> Star:
         """The published star; dimensions keep their ``_order`` lineage."""
         tables = {}
@@ -196,7 +207,3 @@ class Warehouse:
         if fact is None:
             raise ValueError("fact_songs has not been published")
         return Star(fact_songs=fact.select(*FACT_COLUMNS), **tables)
-
-
-def without_lineage(df: DataFrame) -> DataFrame:
-    return df.drop(ORDER)

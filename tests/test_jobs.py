@@ -175,3 +175,21 @@ def test_conform_writes_valid_rows_and_rejects(spark, scratch_dir):
     valid, rejects = store.parts("conformed_songs").count(), store.parts("song_rejects").count()
     assert valid + rejects == songs.count() == judged.count()
     assert rejects == judged.where(~F.col("valid")).count() > 0
+
+
+def test_published_star_answers_sql(spark, scratch_dir):
+    from encore.plans import reports
+
+    songs, albums, artists = _staged(spark, "sf0.001")
+    warehouse = Warehouse(spark, scratch_dir)
+    star = warehouse.refresh(songs, albums, artists)
+    warehouse.register_views("published_")
+    by_sql = spark.sql(
+        """
+        SELECT a.artist_name, SUM(f.popularity) AS total_popularity
+        FROM published_fact_songs f
+        JOIN published_dim_artists a ON f.artist_id = a.artist_id
+        GROUP BY a.artist_name
+        """
+    )
+    assert same_multiset(rows_of_spark(by_sql), rows_of_spark(reports.most_popular_artists(star)))
