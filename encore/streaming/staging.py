@@ -96,10 +96,11 @@ def stream_refresh_star(
     store = TableStore(spark, root)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        ids = batch.select("batch_id").distinct().checkpoint()
+        ids = batch.select("batch_id").distinct()
         done = store.parts("merged_batches")
         if done is not None:
-            ids = ids.join(done, "batch_id", "left_anti").checkpoint()
+            ids = ids.join(done, "batch_id", "left_anti")
+        ids = ids.checkpoint()
         if ids.isEmpty():
             return
         warehouse.merge(

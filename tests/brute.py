@@ -752,3 +752,38 @@ def hourly_chart_top10(base: str, top: int = 10) -> list[tuple]:
         for pos, item in enumerate(d["items"][:top]):
             rows.append((pid, hour, pos, d["captured_at"], _get(item, "track", "id")))
     return rows
+
+
+def fact_from_raw(base: str) -> list[tuple]:
+    """First song row per (song, album, artist) in arrival order."""
+    first = {}
+    for d, pos, item in sorted(accepted(base), key=lambda e: (e[0]["captured_at"], e[0]["path"], e[1])):
+        t = item["track"]
+        key = (t.get("id"), _get(t, "album", "id"), first_album_artist(t))
+        if None in key or key in first:
+            continue
+        first[key] = (t.get("popularity"), t.get("duration_ms"), iso_instant(item.get("added_at")))
+    return [(*k, *v) for k, v in first.items()]
+
+
+def album_feed(base: str) -> list[tuple]:
+    """Per album id, the first extracted album row in arrival order."""
+    first = {}
+    ordered = sorted(accepted(base), key=lambda e: (e[0]["captured_at"], e[0]["path"], e[1]))
+    for d, pos, item in ordered:
+        a = item["track"]["album"]
+        if a["id"] not in first:
+            first[a["id"]] = (a["id"], a.get("name"), release(a.get("release_date"))[1],
+                              a.get("total_tracks"), _get(a, "external_urls", "web"))
+    return list(first.values())
+
+
+def artist_feed(base: str) -> list[tuple]:
+    """Per non-null artist id, the first credit in arrival order."""
+    first = {}
+    ordered = sorted(accepted(base), key=lambda e: (e[0]["captured_at"], e[0]["path"], e[1]))
+    for d, pos, item in ordered:
+        for a in item["track"].get("artists") or []:
+            if a.get("id") is not None and a["id"] not in first:
+                first[a["id"]] = (a["id"], a.get("name"), a.get("href"))
+    return list(first.values())

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
+def data_dir(name: str) -> str:
+    """A table set below the folder named by ``TEST_DATA_DIR``."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 TABLES = (
     "playlists",
     "snapshot_files",

@@ -14,11 +14,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(name: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="encore-tests-")

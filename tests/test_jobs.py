@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from compare import diff, rows_of_spark, same_multiset
-from conftest import data_dir
+from compare import data_dir
 from encore.plans import ingest
 from encore.plans.star import build_star
 from encore.plans.warehouse import Warehouse
@@ -193,3 +193,27 @@ def test_published_star_answers_sql(spark, scratch_dir):
         """
     )
     assert same_multiset(rows_of_spark(by_sql), rows_of_spark(reports.most_popular_artists(star)))
+
+
+def test_star_from_raw_keeps_first_rows_in_arrival_order(spark, scratch_dir):
+    import brute
+
+    files = read_table(spark, data_dir("odd"), "snapshot_files")
+    star = ingest.refresh_star_from_raw(spark, files, scratch_dir, "2024-06-01_00-00-00")
+    got = rows_of_spark(star.fact_songs)
+    want = [tuple(r) for r in brute.fact_from_raw(data_dir("odd"))]
+    assert same_multiset(got, want), diff(got, want)
+    again = ingest.refresh_star_from_raw(spark, files, scratch_dir, "2024-06-01_01-00-00")
+    assert same_multiset(rows_of_spark(again.fact_songs), want)
+
+
+def test_normalized_feeds_keep_first_album_and_artist(spark, scratch_dir):
+    import brute
+    from encore.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS
+
+    files = read_table(spark, data_dir("odd"), "snapshot_files")
+    run = ingest.normalize_snapshots(spark, files, scratch_dir, "2024-06-01_00-00-00")
+    albums = rows_of_spark(run.feeds.albums.select(*ALBUM_COLUMNS))
+    artists = rows_of_spark(run.feeds.artists.select(*ARTIST_COLUMNS))
+    assert same_multiset(albums, [tuple(r) for r in brute.album_feed(data_dir("odd"))])
+    assert same_multiset(artists, [tuple(r) for r in brute.artist_feed(data_dir("odd"))])

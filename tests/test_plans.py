@@ -11,7 +11,7 @@ import inspect
 
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from encore import queries as Q
 
 WRITING = {

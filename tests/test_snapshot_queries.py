@@ -6,7 +6,7 @@ import pytest
 
 import brute
 from compare import diff, rows_of_spark, same_multiset
-from conftest import data_dir
+from compare import data_dir
 from encore import queries as Q
 
 # query name -> brute-force function of the table folder

@@ -8,7 +8,7 @@ from encore import queries as Q
 from encore.plans import star_sql, staging_sql
 
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_multiset
-from conftest import data_dir
+from compare import data_dir
 
 CASES = {
     "merge_dim_albums": star_sql.DIM_ALBUMS_SQL,
