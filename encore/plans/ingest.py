@@ -49,13 +49,38 @@ def _fresh_keys(spark: SparkSession, keys: DataFrame, store: TableStore, ledger:
     return fresh.checkpoint()
 
 
+# Largest path list of a batch that is broadcast to filter the input; a
+# path is about a hundred bytes, so this bounds the broadcast near 100 MB.
+BROADCAST_PATHS = 1_000_000
+
+
 @dataclass(frozen=True)
 class Batch:
-    """One batch of input files: its number, run stamp and paths."""
+    """One batch of input files: its number, run stamp and paths.
+
+    ``size`` is the number of paths; ``whole`` is true when the batch holds
+    every candidate path, so the input needs no filtering.
+    """
 
     key: int
     stamp: str
     paths: DataFrame
+    size: int
+    whole: bool = False
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The input rows of this batch.
+
+        A batch of every candidate takes the rows as they are; a batch of a
+        counted, bounded number of paths is applied with a broadcast
+        semi-join, so the input rows are not shuffled; a larger batch uses
+        a shuffled semi-join.
+        """
+        if self.whole:
+            return rows
+        if self.size <= BROADCAST_PATHS:
+            return rows.join(F.broadcast(self.paths), "path", "left_semi")
+        return rows.join(self.paths, "path", "left_semi")
 
 
 def open_batch(
@@ -89,10 +114,12 @@ def open_batch(
         if finished_paths is not None:
             fresh = fresh.join(finished_paths.select("path"), "path", "left_anti")
         written = store.append(log, fresh.withColumn("stamp", F.lit(stamp)), key)
-        return Batch(key=key, stamp=stamp, paths=spark.read.parquet(written).select("path"))
+        paths = spark.read.parquet(written).select("path")
+        return Batch(key=key, stamp=stamp, paths=paths, size=paths.count(), whole=finished_paths is None)
     entry = spark.read.parquet(logged[key])
     first = entry.select("stamp").first()
-    return Batch(key=key, stamp=first["stamp"] if first else stamp, paths=entry.select("path"))
+    paths = entry.select("path")
+    return Batch(key=key, stamp=first["stamp"] if first else stamp, paths=paths, size=paths.count())
 
 
 @dataclass(frozen=True)
@@ -139,7 +166,7 @@ def normalize_snapshots(
     store = TableStore(spark, root)
     opened = open_batch(spark, store, notifications, "consumed", stamp or run_stamp(), key)
     stamp, key, fresh_paths = opened.stamp, opened.key, opened.paths
-    batch = notifications.join(fresh_paths, "path", "left_semi")
+    batch = opened.select(notifications)
     # Documents are parsed and judged once; the quarantine and the three
     # feeds are then read from the judged rows written for this run.
     judged = norm.judge(batch)
@@ -205,9 +232,11 @@ def land_raw_snapshots(spark: SparkSession, notifications: DataFrame, root: str)
         .join(read_landed(spark, root).select("path"), "path", "left_anti")
         .checkpoint()
     )
+    # Copies are collapsed first (a partial aggregation in every task), so
+    # a path notified many times never crowds one task of the join.
     docs = (
-        shaped.join(fresh, "path", "left_semi")
-        .dropDuplicates(["path"])
+        shaped.dropDuplicates(["path"])
+        .join(fresh, "path", "left_semi")
         .select(
             "path",
             paths.snapshot_playlist_id("path").alias("playlist_id"),
@@ -274,7 +303,7 @@ def load_staging(
     named = feed_files.where(paths.feed_entity("path").isin(*entities))
     opened = open_batch(spark, store, named, "loaded_files", run_stamp(), batch_id, log="load_log")
     batch_id = opened.key
-    records = feeds.csv_feed_scan(named.join(opened.paths, "path", "left_semi"))
+    records = feeds.csv_feed_scan(opened.select(named))
     loaded_at = F.current_timestamp()
     out = {}
     tables = {"song": "staged_songs", "album": "staged_albums", "artist": "staged_artists"}

@@ -126,29 +126,25 @@ def duplicate_notifications(notifications: DataFrame) -> DataFrame:
     """Paths notified more than once, with first and last landing and
     whether all notified bodies are identical.
 
-    Notifications are counted per path on light columns first; only the
-    bodies of repeated paths are then compared, exactly, as the least and
-    greatest body text of each path.
+    One aggregation per path, partial in every task, so even a path
+    notified a great many times is reduced before the shuffle. Bodies are
+    compared by their SHA-256 digests (equal digests mean equal text; a
+    missing body only matches another missing body).
     """
-    counts = notifications.groupBy("path").agg(
+    digest = F.sha2("body", 256)
+    per_path = notifications.groupBy("path").agg(
         F.count(F.lit(1)).alias("notifications"),
         F.min("landed_at").alias("first_landed"),
         F.max("landed_at").alias("last_landed"),
-    ).where(F.col("notifications") >= 2)
-    bodies = (
-        notifications.join(counts.select("path"), "path", "left_semi")
-        .groupBy("path")
-        .agg(
-            F.min("body").alias("_low"),
-            F.max("body").alias("_high"),
-            F.count("body").alias("_bodies"),
-            F.count(F.lit(1)).alias("_rows"),
-        )
+        F.min(digest).alias("_low"),
+        F.max(digest).alias("_high"),
+        F.count("body").alias("_bodies"),
     )
-    same = F.coalesce(F.col("_low") == F.col("_high"), F.lit(True)) & (
-        (F.col("_bodies") == F.col("_rows")) | (F.col("_bodies") == 0)
+    present = F.col("_bodies") == F.col("notifications")
+    same = F.when(F.col("_bodies") == 0, F.lit(True)).otherwise(
+        present & (F.col("_low") == F.col("_high"))
     )
-    return counts.join(bodies, "path").select(
+    return per_path.where(F.col("notifications") >= 2).select(
         "path", "notifications", "first_landed", "last_landed", same.alias("same_body")
     )
 
