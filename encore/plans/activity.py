@@ -142,3 +142,28 @@ def snapshot_landing_lag(notifications: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag_seconds"),
         F.min(F.when(F.col("cum") >= middle, F.col("lag"))).alias("median_lag_seconds"),
     )
+
+
+def track_audience_reach(playlists: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Per UTC month and track: the distinct playlists whose snapshots
+    listed it that month and their summed follower counts (current counts;
+    playlists with an unknown count add nothing).
+
+    Listings are reduced to distinct (month, track, playlist) before the
+    join with the playlist table, so the join sees each playlist once per
+    track and month however many snapshots listed it.
+    """
+    listed = (
+        entries(snapshots(notifications))
+        .select(utc_month("captured_at").alias("month"), "track_id", "playlist_id")
+        .distinct()
+    )
+    followers = playlists.select("playlist_id", "follower_count")
+    return (
+        listed.join(followers, "playlist_id", "left")
+        .groupBy("month", "track_id")
+        .agg(
+            F.count(F.lit(1)).alias("playlists"),
+            F.sum("follower_count").cast("bigint").alias("followers"),
+        )
+    )

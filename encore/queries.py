@@ -374,3 +374,7 @@ def csv_feed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_dir(spark, "csv_feed_roundtrip")
     songs = read_table(spark, base, "staged_songs")
     return feeds.csv_roundtrip(songs, root, ingest.run_stamp())
+
+
+def track_audience_reach(spark: SparkSession, base: str) -> DataFrame:
+    return activity.track_audience_reach(read_table(spark, base, "playlists"), _snapshot_files(spark, base))

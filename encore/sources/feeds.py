@@ -27,7 +27,7 @@ from encore.functions.text import (
     release_date_valid,
     too_long,
 )
-from encore.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, FEED_COLUMNS, SONG_COLUMNS
+from encore.schemas import ARTIST_COLUMNS, FEED_COLUMNS, SONG_COLUMNS
 from encore.session import spread
 
 # One record: a run of quoted sections (doubled quotes inside) and unquoted

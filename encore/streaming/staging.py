@@ -23,7 +23,6 @@ from encore.plans import ingest
 from encore.plans.star import FACT_COLUMNS, FACT_KEYS, fact_candidates
 from encore.session import ensure_checkpoint_dir
 from encore.plans.warehouse import TableStore, Warehouse
-from encore.sources import feeds
 from encore.streaming.snapshots import _run
 
 FEED_NOTIFICATION_SCHEMA = "path STRING, written_at TIMESTAMP, body STRING"
@@ -96,13 +95,12 @@ def stream_refresh_star(
     store = TableStore(spark, root)
 
     def each(batch: DataFrame, epoch: int) -> None:
+        # Merges are idempotent, so batches merged by an earlier attempt of
+        # this micro-batch only need to be skipped to save work.
         ids = batch.select("batch_id").distinct()
         done = store.parts("merged_batches")
         if done is not None:
             ids = ids.join(done, "batch_id", "left_anti")
-        ids = ids.checkpoint()
-        if ids.isEmpty():
-            return
         warehouse.merge(
             _batch_rows(staging["staged_songs"], ids),
             _batch_rows(staging["staged_albums"], ids),

@@ -787,3 +787,15 @@ def artist_feed(base: str) -> list[tuple]:
             if a.get("id") is not None and a["id"] not in first:
                 first[a["id"]] = (a["id"], a.get("name"), a.get("href"))
     return list(first.values())
+
+
+def track_audience_reach(base: str) -> list[tuple]:
+    followers = {p["playlist_id"]: p["follower_count"] for p in table(base, "playlists")}
+    groups = defaultdict(set)
+    for d, _, t in _entries(base):
+        groups[(utc_date(d["captured_at"]).replace(day=1), t["id"])].add(d["playlist_id"])
+    rows = []
+    for (m, tid), pids in groups.items():
+        counts = [followers.get(p) for p in pids if followers.get(p) is not None]
+        rows.append((m, tid, len(pids), sum(counts) if counts else None))
+    return rows

@@ -46,6 +46,7 @@ CASES = {
     "duplicate_notifications": brute.duplicate_notifications,
     "monthly_track_rank": brute.monthly_track_rank,
     "popularity_week_over_week": brute.popularity_week_over_week,
+    "track_audience_reach": brute.track_audience_reach,
 }
 
 
