@@ -99,14 +99,31 @@ def artist_collaboration_clusters(notifications: DataFrame) -> DataFrame:
     )
 
 
-def approx_track_reach_per_month(notifications: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct playlists listing each track per UTC month, from
-    HyperLogLog++ sketches merged across tasks (relative error ``rsd``)."""
+def track_reach_sketches(notifications: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Per UTC month and track, a HyperLogLog sketch of the playlists that
+    listed it (``month, track_id, sketch``).
+
+    Sketches merge across tasks and can be stored and unioned later
+    (``hll_union_agg``), so reach over any range of months is answered
+    from the stored sketches without reading the snapshots again. Small
+    groups keep a compact list of hashes, so a track listed by a handful of
+    playlists costs a few bytes, not a full register array.
+    """
     e = entries(snapshots(notifications)).select(
         utc_month("captured_at").alias("month"), "track_id", "playlist_id"
     )
     return e.groupBy("month", "track_id").agg(
-        F.approx_count_distinct("playlist_id", rsd).cast("double").alias("reach_estimate")
+        F.hll_sketch_agg("playlist_id", lg_k).alias("sketch")
+    )
+
+
+def approx_track_reach_per_month(notifications: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct playlists listing each track per UTC month, from
+    mergeable HyperLogLog sketches (relative error about ``1.04 / 2**(lg_k/2)``,
+    1.6% for the default)."""
+    sketches = track_reach_sketches(notifications, lg_k)
+    return sketches.select(
+        "month", "track_id", F.hll_sketch_estimate("sketch").cast("double").alias("reach_estimate")
     )
 
 

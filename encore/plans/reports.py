@@ -252,7 +252,7 @@ def namesake_artists(star: Star) -> DataFrame:
     )
 
 
-def approx_popularity_quantiles_by_year(star: Star, accuracy: int = 10000) -> DataFrame:
+def approx_popularity_quantiles_by_year(star: Star, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of fact popularity per album
     release year, from mergeable quantile sketches (rank error about
     ``1 / accuracy`` of the group size)."""

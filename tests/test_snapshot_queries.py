@@ -115,3 +115,23 @@ def test_approx_quantiles_within_one_percent_of_rank(spark, folder):
             value = got[year][column]
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks and min(abs(r - target) for r in ranks) <= slack, (year, column)
+
+
+def test_reach_sketches_merge_across_months(spark):
+    from pyspark.sql import functions as F
+
+    from encore.plans import activity
+    from encore.session import read_table
+
+    base = data_dir("sf0.01")
+    sketches = activity.track_reach_sketches(read_table(spark, base, "snapshot_files"))
+    merged = sketches.groupBy("track_id").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate")
+    )
+    exact = {}
+    for d, _, t in brute._entries(base):
+        exact.setdefault(t["id"], set()).add(d["playlist_id"])
+    got = {r["track_id"]: r["estimate"] for r in merged.collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - len(v)) / len(v) for k, v in exact.items()]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
