@@ -2,12 +2,13 @@
 
 Every job follows the same pattern so that it can be stopped and rerun:
 
-1. decide the batch: the input rows not yet recorded as consumed, frozen by
-   checkpointing their (light) keys so the batch does not change while the
-   job writes;
-2. write the outputs of the batch into new folders;
-3. record the batch as consumed last, so a failure before this point leaves
-   the inputs to be taken again and a rerun after it finds nothing new.
+1. decide the batch: the paths not yet recorded as done, written with the
+   run stamp to a batch log before anything else (write-ahead), so the
+   batch does not change while the job writes and a failed run is resumed
+   with the same paths and stamp;
+2. write the outputs of the batch, each as a part numbered by the batch,
+   so a resumed run skips parts that an earlier attempt committed;
+3. record the batch as done last, so a rerun after that finds nothing new.
 
 Folders are created below a root the caller passes; nothing is deleted.
 """

@@ -170,3 +170,44 @@ def added_at_texts(notifications: DataFrame) -> DataFrame:
     texts = texts.where(F.col("added_text").isNotNull()).distinct()
     parsed = text.parse_iso_instant("added_text")
     return texts.select("added_text", parsed.alias("added_utc"), parsed.isNotNull().alias("valid"))
+
+
+# Reader options for raw file names with colons: the checksum layer of
+# Hadoop's default local file system rejects such names, its raw local file
+# system reads them. Other file systems ignore these options.
+LOCAL_NAME_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def _inbox_rows(df: DataFrame, inbox: str) -> DataFrame:
+    relative = F.regexp_extract(F.col("_metadata.file_path"), f"({inbox.rstrip('/')}/.*)$", 1)
+    return df.select(
+        relative.alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_inbox(spark, store_root: str, inbox: str = paths.INBOX_PREFIX) -> DataFrame:
+    """Raw files below ``<store_root>/<inbox>`` as notification rows.
+
+    ``path`` is the file's path relative to the store root (the inbox
+    layout the jobs expect), ``landed_at`` its modification time and
+    ``body`` its whole text, one row per file, read without inferring
+    anything; every file is listed, whatever its name, so the quarantine
+    sees stray files too.
+    """
+    folder = f"{store_root.rstrip('/')}/{inbox.rstrip('/')}"
+    df = spark.read.options(recursiveFileLookup="true", **LOCAL_NAME_OPTIONS).text(folder, wholetext=True)
+    return _inbox_rows(df, inbox)
+
+
+def stream_inbox(spark, store_root: str, inbox: str = paths.INBOX_PREFIX, files_per_trigger: int | None = None) -> DataFrame:
+    """The same rows as :func:`read_inbox`, as a stream of newly landed files."""
+    folder = f"{store_root.rstrip('/')}/{inbox.rstrip('/')}"
+    reader = spark.readStream.options(recursiveFileLookup="true", wholetext="true", **LOCAL_NAME_OPTIONS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _inbox_rows(reader.text(folder), inbox)

@@ -217,3 +217,64 @@ def test_normalized_feeds_keep_first_album_and_artist(spark, scratch_dir):
     artists = rows_of_spark(run.feeds.artists.select(*ARTIST_COLUMNS))
     assert same_multiset(albums, [tuple(r) for r in brute.album_feed(data_dir("odd"))])
     assert same_multiset(artists, [tuple(r) for r in brute.artist_feed(data_dir("odd"))])
+
+
+def _store_with_raw_files(spark, folder, store):
+    """Write each distinct snapshot file of a table set as a real file."""
+    import os
+
+    seen = set()
+    for r in read_table(spark, data_dir(folder), "snapshot_files").collect():
+        if r["path"] in seen:
+            continue
+        seen.add(r["path"])
+        target = os.path.join(store, r["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as handle:
+            handle.write(r["body"])
+    return seen
+
+
+def test_inbox_of_real_files_reads_like_the_table(spark, scratch_dir):
+    from encore.operators import normalize as norm
+    from encore.sources.snapshots import read_inbox
+
+    paths = _store_with_raw_files(spark, "odd", scratch_dir)
+    files = read_inbox(spark, scratch_dir)
+    got = {r["path"]: r["body"] for r in files.collect()}
+    table = {r["path"]: r["body"] for r in read_table(spark, data_dir("odd"), "snapshot_files").collect()}
+    assert set(got) == paths and all(got[p] == table[p] for p in paths)
+    from_files = rows_of_spark(norm.song_rows(norm.judge(files).accepted).drop("captured_at"))
+    from_table = rows_of_spark(
+        norm.song_rows(norm.judge(read_table(spark, data_dir("odd"), "snapshot_files")).accepted).drop("captured_at")
+    )
+    assert same_multiset(from_files, from_table)
+
+
+def test_inbox_stream_normalizes_real_files(spark, scratch_dir):
+    from encore.operators import normalize as norm
+    from encore.plans.warehouse import TableStore
+    from encore.sources.snapshots import stream_inbox
+
+    _store_with_raw_files(spark, "sf0.001", f"{scratch_dir}/store")
+    root = f"{scratch_dir}/out"
+
+    def each(batch, epoch):
+        ingest.normalize_snapshots(spark, batch, root, f"2024-06-01_00-00-{epoch:02d}", key=epoch)
+
+    query = (
+        stream_inbox(spark, f"{scratch_dir}/store", files_per_trigger=5)
+        .writeStream.foreachBatch(each)
+        .option("checkpointLocation", f"{scratch_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    judged = TableStore(spark, root).parts("judged")
+    got = rows_of_spark(
+        norm.song_rows(judged.where(F.col("item_pos").isNotNull() & (F.size("reasons") == 0))).drop("captured_at")
+    )
+    want = rows_of_spark(
+        norm.song_rows(norm.judge(read_table(spark, data_dir("sf0.001"), "snapshot_files")).accepted).drop("captured_at")
+    )
+    assert same_multiset(got, want), diff(got, want)
