@@ -29,6 +29,7 @@ from encore.functions.text import (
 )
 from encore.schemas import ARTIST_COLUMNS, FEED_COLUMNS, SONG_COLUMNS
 from encore.session import spread
+from encore.sources.snapshots import LOCAL_NAME_OPTIONS
 
 # One record: a run of quoted sections (doubled quotes inside) and unquoted
 # characters other than LF, ended by LF. A stray quote that never closes is
@@ -281,32 +282,35 @@ def csv_roundtrip(staged_songs: DataFrame, folder: str, stamp: str) -> DataFrame
 
 
 def feed_file_rows(spark, folder: str) -> DataFrame:
-    """Feed files written below ``folder`` as ``path, written_at, body`` rows,
-    the shape a staging load reads.
-
-    A feed written by Spark is a directory named like the feed file holding
-    part files that each start with the header; every part becomes one row,
-    named after its feed directory when the feed has a single part and
-    after the part file otherwise (so record positions stay unique per file).
+    """Feed files below ``<folder>/transformed_data`` as ``path, written_at,
+    body`` rows, the shape a staging load reads.
+
+    A plain feed file becomes one row named by its path relative to
+    ``folder``. A feed written by Spark is a directory named like the feed
+    file holding part files that each start with the header; each part
+    becomes one row, named after its feed directory when the feed has a
+    single part and after the part file otherwise (so record positions stay
+    unique per file). Every file is listed, whatever its name, so the
+    pattern check decides what is loaded.
     """
     text = (
         spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "part-*")
+        .options(**LOCAL_NAME_OPTIONS)
         .text(f"{folder.rstrip('/')}/transformed_data", wholetext=True)
     )
     full = F.col("_metadata.file_path")
-    feed = F.regexp_extract(full, r"(transformed_data/[^/]+/[^/]+_transformed_[^/]+\.csv)/[^/]+$", 1)
+    relative = F.regexp_extract(full, r"(transformed_data/.*)$", 1)
+    feed_dir = F.regexp_extract(full, r"(transformed_data/[^/]+/[^/]+\.csv)/part-[^/]+$", 1)
     rows = text.select(
-        feed.alias("feed"),
-        full.alias("file"),
+        relative.alias("file"),
+        feed_dir.alias("feed"),
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
-    ).where(F.col("feed") != "")
+    )
     parts = F.count(F.lit(1)).over(Window.partitionBy("feed"))
-    return rows.select(
-        F.when(parts == 1, F.col("feed"))
-        .otherwise(F.concat("feed", F.lit("/"), F.regexp_extract("file", r"([^/]+)$", 1)))
-        .alias("path"),
-        "written_at",
-        "body",
+    name = (
+        F.when(F.col("feed") == "", F.col("file"))
+        .when(parts == 1, F.col("feed"))
+        .otherwise(F.col("file"))
     )
+    return rows.select(name.alias("path"), "written_at", "body")

@@ -278,3 +278,21 @@ def test_inbox_stream_normalizes_real_files(spark, scratch_dir):
         norm.song_rows(norm.judge(read_table(spark, data_dir("sf0.001"), "snapshot_files")).accepted).drop("captured_at")
     )
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_feed_files_in_a_store_load_like_the_table(spark, scratch_dir):
+    import os
+
+    from encore.sources.feeds import csv_feed_scan, feed_file_rows, load_rows
+
+    table = read_table(spark, data_dir("odd"), "feed_files")
+    for r in table.collect():
+        target = os.path.join(scratch_dir, r["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as handle:
+            handle.write(r["body"])
+    files = feed_file_rows(spark, scratch_dir)
+    assert sorted(r["path"] for r in files.collect()) == sorted(r["path"] for r in table.collect())
+    got = rows_of_spark(load_rows(csv_feed_scan(files), "song"))
+    want = rows_of_spark(load_rows(csv_feed_scan(table), "song"))
+    assert same_multiset(got, want), diff(got, want)
