@@ -314,3 +314,17 @@ def feed_file_rows(spark, folder: str) -> DataFrame:
         .otherwise(F.col("file"))
     )
     return rows.select(name.alias("path"), "written_at", "body")
+
+
+def stream_feed_files(spark, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Plain feed files landing below ``<folder>/transformed_data`` as a
+    stream of ``path, written_at, body`` rows (path relative to ``folder``)."""
+    reader = spark.readStream.options(recursiveFileLookup="true", **LOCAL_NAME_OPTIONS)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    text = reader.text(f"{folder.rstrip('/')}/transformed_data", wholetext=True)
+    return text.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"(transformed_data/.*)$", 1).alias("path"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("value").alias("body"),
+    )

@@ -207,7 +207,7 @@ def read_inbox(spark, store_root: str, inbox: str = paths.INBOX_PREFIX) -> DataF
 def stream_inbox(spark, store_root: str, inbox: str = paths.INBOX_PREFIX, files_per_trigger: int | None = None) -> DataFrame:
     """The same rows as :func:`read_inbox`, as a stream of newly landed files."""
     folder = f"{store_root.rstrip('/')}/{inbox.rstrip('/')}"
-    reader = spark.readStream.options(recursiveFileLookup="true", wholetext="true", **LOCAL_NAME_OPTIONS)
+    reader = spark.readStream.options(recursiveFileLookup="true", **LOCAL_NAME_OPTIONS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _inbox_rows(reader.text(folder), inbox)
+    return _inbox_rows(reader.text(folder, wholetext=True), inbox)

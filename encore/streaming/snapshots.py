@@ -52,18 +52,22 @@ def _unique_stamp(store: TableStore, folder_of) -> str:
 
 def stream_normalize(
     spark: SparkSession,
-    inbox: str,
+    inbox: str | None,
     root: str,
     files_per_trigger: int | None = None,
     archive: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Normalise landed snapshot files micro-batch by micro-batch.
 
     Every micro-batch runs :func:`encore.plans.ingest.normalize_snapshots`
     (quarantine, three feeds, consumed ledger; files already consumed are
     skipped). With ``archive`` set, the stream moves each source file there
-    once its micro-batch has committed. Returns the song rows of all
-    micro-batches: ``path, item_pos`` and the song feed columns.
+    once its micro-batch has committed. ``source`` replaces the inbox of
+    notification records with any stream of ``path, landed_at, body`` rows,
+    for example :func:`encore.sources.snapshots.stream_inbox` over raw files.
+    Returns the song rows of all micro-batches: ``path, item_pos`` and the
+    song feed columns.
     """
     store = TableStore(spark, root)
     song_folder = f"{store.root}/transformed_data/songs_data/song_transformed_"
@@ -72,7 +76,7 @@ def stream_normalize(
         stamp = _unique_stamp(store, lambda s: f"{song_folder}{s}.csv")
         ingest.normalize_snapshots(spark, batch, root, stamp, key=epoch)
 
-    stream = read_notifications(spark, inbox, files_per_trigger)
+    stream = source if source is not None else read_notifications(spark, inbox, files_per_trigger)
     writer = stream.writeStream.foreachBatch(each).option(
         "checkpointLocation", f"{store.root}/checkpoints/normalize"
     )

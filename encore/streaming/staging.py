@@ -38,7 +38,11 @@ def _stream(spark: SparkSession, folder: str, schema: str, files_per_trigger: in
 
 
 def stream_auto_ingest(
-    spark: SparkSession, inbox: str, root: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    inbox: str | None,
+    root: str,
+    files_per_trigger: int | None = None,
+    source=None,
 ) -> dict[str, DataFrame]:
     """Append each newly written, correctly named feed file to its staging
     table exactly once; one stream and one checkpoint per entity.
@@ -46,7 +50,10 @@ def stream_auto_ingest(
     A micro-batch's files share one load batch id, derived from the entity
     and the micro-batch number, so a replayed micro-batch resumes the same
     load instead of adding one. Returns the staged rows per entity, with
-    ``source_file`` and ``file_row`` lineage.
+    ``source_file`` and ``file_row`` lineage. ``source``, a function of no
+    arguments returning a stream of ``path, written_at, body`` rows (for
+    example over real feed files), replaces the inbox of notification
+    records; each entity stream gets its own source.
     """
     store = TableStore(spark, root)
     queries = []
@@ -57,7 +64,9 @@ def stream_auto_ingest(
                 spark, batch, root, batch_id=epoch * len(ENTITY_TABLES) + index, entities=(entity,)
             )
 
-        stream = _stream(spark, inbox, FEED_NOTIFICATION_SCHEMA, files_per_trigger)
+        stream = source() if source is not None else _stream(
+            spark, inbox, FEED_NOTIFICATION_SCHEMA, files_per_trigger
+        )
         writer = stream.writeStream.foreachBatch(each).option(
             "checkpointLocation", f"{store.root}/checkpoints/ingest_{entity}"
         )

@@ -253,29 +253,31 @@ def test_inbox_of_real_files_reads_like_the_table(spark, scratch_dir):
 
 def test_inbox_stream_normalizes_real_files(spark, scratch_dir):
     from encore.operators import normalize as norm
-    from encore.plans.warehouse import TableStore
     from encore.sources.snapshots import stream_inbox
+    from encore.streaming.snapshots import stream_normalize
 
     _store_with_raw_files(spark, "sf0.001", f"{scratch_dir}/store")
-    root = f"{scratch_dir}/out"
-
-    def each(batch, epoch):
-        ingest.normalize_snapshots(spark, batch, root, f"2024-06-01_00-00-{epoch:02d}", key=epoch)
+    # A made-up pretty-printed copy of one document, so that a reader that
+    # split files into lines would fail this test.
+    first = read_table(spark, data_dir("sf0.001"), "snapshot_files").where(F.col("path").endswith(".json")).first()
+    import json
+    import os
 
-    query = (
-        stream_inbox(spark, f"{scratch_dir}/store", files_per_trigger=5)
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", f"{scratch_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    judged = TableStore(spark, root).parts("judged")
-    got = rows_of_spark(
-        norm.song_rows(judged.where(F.col("item_pos").isNotNull() & (F.size("reasons") == 0))).drop("captured_at")
+    folder = first["path"].rsplit("/", 1)[0]
+    pretty_path = os.path.join(scratch_dir, "store", folder, "snapshot_data_2030-01-01_00:00:00.json")
+    with open(pretty_path, "w", encoding="utf-8") as handle:
+        handle.write(json.dumps(json.loads(first["body"]), indent=2))
+    source = stream_inbox(spark, f"{scratch_dir}/store", files_per_trigger=5)
+    got = rows_of_spark(stream_normalize(spark, None, f"{scratch_dir}/out", source=source).drop("path", "item_pos"))
+    table = read_table(spark, data_dir("sf0.001"), "snapshot_files")
+    with_copy = table.unionByName(
+        spark.createDataFrame(
+            [(pretty_path.split("/store/", 1)[1], first["landed_at"], json.dumps(json.loads(first["body"]), indent=2))],
+            table.schema,
+        )
     )
     want = rows_of_spark(
-        norm.song_rows(norm.judge(read_table(spark, data_dir("sf0.001"), "snapshot_files")).accepted).drop("captured_at")
+        norm.song_rows(norm.judge(with_copy).accepted).drop("captured_at", "path", "item_pos")
     )
     assert same_multiset(got, want), diff(got, want)
 
@@ -296,3 +298,24 @@ def test_feed_files_in_a_store_load_like_the_table(spark, scratch_dir):
     got = rows_of_spark(load_rows(csv_feed_scan(files), "song"))
     want = rows_of_spark(load_rows(csv_feed_scan(table), "song"))
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_feed_file_stream_loads_each_file_once(spark, scratch_dir):
+    import os
+
+    from encore.sources.feeds import csv_feed_scan, load_rows, stream_feed_files
+    from encore.streaming.staging import stream_auto_ingest
+
+    table = read_table(spark, data_dir("odd"), "feed_files")
+    for r in table.collect():
+        target = os.path.join(scratch_dir, "store", r["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as handle:
+            handle.write(r["body"])
+    staged = stream_auto_ingest(
+        spark, None, f"{scratch_dir}/out", source=lambda: stream_feed_files(spark, f"{scratch_dir}/store", 10)
+    )
+    cols = ["source_file", "file_row", *SONG_COLUMNS]
+    got = rows_of_spark(staged["song"].select(*cols))
+    want = rows_of_spark(load_rows(csv_feed_scan(table), "song").select(*cols))
+    assert same_multiset(got, want), diff(got, want)
