@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import paths
+from encore.functions.text import parse_release_date
 from encore.functions.time import utc_date, utc_month
 from encore.operators import graph
 from encore.operators.normalize import album_rows, judge, song_rows
@@ -184,3 +185,23 @@ def track_audience_reach(playlists: DataFrame, notifications: DataFrame) -> Data
             F.sum("follower_count").cast("bigint").alias("followers"),
         )
     )
+
+
+def playlist_release_freshness(notifications: DataFrame, days: int = 365) -> DataFrame:
+    """Per playlist and UTC month of capture: accepted entries, entries with
+    a known release date, entries whose album came out at most ``days - 1``
+    days before the capture (not after it), and that share of the dated
+    entries (null when none is dated). Shows how fresh each playlist keeps
+    its contents.
+    """
+    accepted = judge(notifications).accepted
+    released = parse_release_date(F.col("item.track.album.release_date"))
+    age = F.datediff(utc_date("captured_at"), released)
+    fresh = F.when((age >= 0) & (age < days), 1)
+    counts = accepted.groupBy("playlist_id", utc_month("captured_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count(released).alias("dated_entries"),
+        F.count(fresh).alias("fresh_entries"),
+    )
+    share = F.when(F.col("dated_entries") > 0, F.col("fresh_entries") / F.col("dated_entries"))
+    return counts.withColumn("fresh_share", share.cast("double"))

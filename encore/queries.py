@@ -378,3 +378,7 @@ def csv_feed_roundtrip(spark: SparkSession, base: str) -> DataFrame:
 
 def track_audience_reach(spark: SparkSession, base: str) -> DataFrame:
     return activity.track_audience_reach(read_table(spark, base, "playlists"), _snapshot_files(spark, base))
+
+
+def playlist_release_freshness(spark: SparkSession, base: str) -> DataFrame:
+    return activity.playlist_release_freshness(_snapshot_files(spark, base))

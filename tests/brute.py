@@ -799,3 +799,17 @@ def track_audience_reach(base: str) -> list[tuple]:
         counts = [followers.get(p) for p in pids if followers.get(p) is not None]
         rows.append((m, tid, len(pids), sum(counts) if counts else None))
     return rows
+
+
+def playlist_release_freshness(base: str, days: int = 365) -> list[tuple]:
+    groups = defaultdict(lambda: [0, 0, 0])
+    for d, _, item in accepted(base):
+        g = groups[(d["playlist_id"], utc_date(d["captured_at"]).replace(day=1))]
+        g[0] += 1
+        released = release(item["track"]["album"].get("release_date"))[1]
+        if released is not None:
+            g[1] += 1
+            age = (utc_date(d["captured_at"]) - released).days
+            if 0 <= age < days:
+                g[2] += 1
+    return [(p, m, e, dated, fresh, fresh / dated if dated else None) for (p, m), (e, dated, fresh) in groups.items()]

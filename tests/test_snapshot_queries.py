@@ -47,6 +47,7 @@ CASES = {
     "monthly_track_rank": brute.monthly_track_rank,
     "popularity_week_over_week": brute.popularity_week_over_week,
     "track_audience_reach": brute.track_audience_reach,
+    "playlist_release_freshness": brute.playlist_release_freshness,
 }
 
 
