@@ -6,6 +6,7 @@ import pytest
 
 from encore import queries as Q
 from encore.plans import star_sql, staging_sql
+from encore.sources import sources_sql
 
 from compare import diff, duck, rows_of_duck, rows_of_spark, same_multiset
 from compare import data_dir
@@ -39,6 +40,10 @@ CASES = {
     "conform_staged_songs": staging_sql.CONFORM_STAGED_SONGS_SQL,
     "staging_replayed_files": staging_sql.STAGING_REPLAYED_FILES_SQL,
     "staging_batch_audit": staging_sql.STAGING_BATCH_AUDIT_SQL,
+    "pattern_file_scan": sources_sql.PATTERN_FILE_SCAN_SQL,
+    "snapshot_stamp_from_path": sources_sql.SNAPSHOT_STAMP_FROM_PATH_SQL,
+    "duplicate_notifications": sources_sql.DUPLICATE_NOTIFICATIONS_SQL,
+    "snapshot_landing_lag": sources_sql.SNAPSHOT_LANDING_LAG_SQL,
 }
 
 
