@@ -73,3 +73,57 @@ SELECT day, count(*)::BIGINT AS files, count(*) FILTER (WHERE lag > 3600)::BIGIN
        max(CASE WHEN k = (n + 1) // 2 THEN lag END)::BIGINT AS median_lag_seconds
 FROM ranked GROUP BY day
 """
+
+# Distinct snapshot files with their parsed document (null when the body is
+# not valid JSON) and whether it is one JSON object.
+SNAPSHOT_DOCS = r"""
+WITH files AS (
+    SELECT path, any_value(body) AS body FROM snapshot_files
+    WHERE regexp_full_match(path, 'raw_data/to_processed/[0-9A-Za-z]{22}/snapshot_data_\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2}\.json')
+    GROUP BY path
+),
+docs AS (
+    SELECT path,
+           regexp_extract(path, '^raw_data/to_processed/([^/]*)/', 1) AS playlist_id,
+           try_strptime(regexp_extract(path, 'snapshot_data_(\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2})\.json$', 1),
+                        '%Y-%m-%d_%H:%M:%S') AS captured_at,
+           CASE WHEN json_valid(body) THEN body END AS doc
+    FROM files
+),
+typed AS (
+    SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS parsed FROM docs WHERE captured_at IS NOT NULL
+),
+scanned AS (
+    SELECT path, playlist_id, captured_at, parsed, doc,
+           CASE WHEN parsed AND json_type(doc, '$.items') = 'ARRAY'
+                THEN json_array_length(doc, '$.items')::INTEGER END AS item_count,
+           CASE WHEN parsed AND json_type(doc, '$.total') IN ('BIGINT', 'UBIGINT')
+                THEN json_extract(doc, '$.total')::BIGINT END AS total
+    FROM typed
+)
+"""
+
+RAW_JSON_SCAN_SQL = SNAPSHOT_DOCS + """
+SELECT path, playlist_id, captured_at, parsed, item_count, total FROM scanned
+"""
+
+EXPLODE_ITEMS_SQL = SNAPSHOT_DOCS + r""",
+positions AS (
+    SELECT path, captured_at, doc, unnest(range(item_count)) AS item_pos
+    FROM scanned WHERE item_count > 0
+),
+items AS (
+    SELECT path, captured_at, item_pos, json_extract(doc, '$.items[' || item_pos || ']') AS item
+    FROM positions
+)
+SELECT path, captured_at, item_pos::INTEGER AS item_pos,
+       item ->> 'added_at' AS added_at,
+       item -> 'track' ->> 'id' AS track_id,
+       item -> 'track' ->> 'name' AS track_name,
+       (item -> 'track' ->> 'duration_ms')::BIGINT AS duration_ms,
+       (item -> 'track' ->> 'popularity')::BIGINT AS popularity,
+       item -> 'track' -> 'album' ->> 'id' AS album_id,
+       item -> 'track' -> 'album' -> 'artists' -> 0 ->> 'id' AS album_artist_id,
+       coalesce(json_array_length(item -> 'track' -> 'artists'), 0)::INTEGER AS n_artists
+FROM items
+"""

@@ -44,6 +44,8 @@ CASES = {
     "snapshot_stamp_from_path": sources_sql.SNAPSHOT_STAMP_FROM_PATH_SQL,
     "duplicate_notifications": sources_sql.DUPLICATE_NOTIFICATIONS_SQL,
     "snapshot_landing_lag": sources_sql.SNAPSHOT_LANDING_LAG_SQL,
+    "raw_json_scan": sources_sql.RAW_JSON_SCAN_SQL,
+    "explode_items": sources_sql.EXPLODE_ITEMS_SQL,
 }
 
 
