@@ -491,10 +491,10 @@ def hourly_top_entries(snaps: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def affected_stamps(index: DataFrame, fresh: DataFrame) -> DataFrame:
+def affected_stamps(seqs: DataFrame, fresh: DataFrame) -> DataFrame:
     """Capture stamps whose change rows a batch of new snapshots alters:
-    each new snapshot and the snapshot that now follows it."""
-    seqs = numbered(index.select("path", "playlist_id", "captured_at").distinct())
+    each new snapshot and the snapshot that now follows it. ``seqs`` is the
+    numbered snapshot index (:func:`numbered`)."""
     new = seqs.join(fresh.select("playlist_id", "captured_at"), ["playlist_id", "captured_at"], "left_semi")
     following = new.select("playlist_id", (F.col("seq") + 1).alias("seq")).join(
         seqs.select("playlist_id", "seq", "captured_at"), ["playlist_id", "seq"]
@@ -506,10 +506,9 @@ def affected_stamps(index: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
-def changes_at(index: DataFrame, listings: DataFrame, stamps: DataFrame) -> DataFrame:
+def changes_at(seqs: DataFrame, listings: DataFrame, stamps: DataFrame) -> DataFrame:
     """Entries and exits stamped with the given snapshots, each compared
     with the snapshot before it in its playlist."""
-    seqs = numbered(index.select("path", "playlist_id", "captured_at").distinct())
     wanted = seqs.join(stamps, ["playlist_id", "captured_at"], "left_semi").where(F.col("seq") > 1)
     by_seq = listings.join(seqs.select("playlist_id", "captured_at", "seq"), ["playlist_id", "captured_at"])
     here = by_seq.join(wanted.select("playlist_id", "seq"), ["playlist_id", "seq"], "left_semi")

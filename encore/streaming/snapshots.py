@@ -123,9 +123,11 @@ def stream_playlist_changes(
         versions = store._committed_numbers("changes")
         if epoch in versions:
             return
+        # The index is numbered once per micro-batch; both steps join it.
         index = store.parts("snapshot_index")
-        affected = history.affected_stamps(index, fresh.select("playlist_id", "captured_at"))
-        recomputed = history.changes_at(index, store.parts("listings"), affected)
+        seqs = history.numbered(index.select("path", "playlist_id", "captured_at").distinct()).checkpoint()
+        affected = history.affected_stamps(seqs, fresh.select("playlist_id", "captured_at")).checkpoint()
+        recomputed = history.changes_at(seqs, store.parts("listings"), affected)
         before = [n for n in versions if n < epoch]
         if before:
             current = spark.read.parquet(versions[max(before)])
