@@ -126,7 +126,7 @@ def stream_playlist_changes(
         # The index is numbered once per micro-batch; both steps join it.
         index = store.parts("snapshot_index")
         seqs = history.numbered(index.select("path", "playlist_id", "captured_at").distinct()).checkpoint()
-        affected = history.affected_stamps(seqs, fresh.select("playlist_id", "captured_at")).checkpoint()
+        affected = history.affected_stamps(seqs, fresh.select("playlist_id", "captured_at"))
         recomputed = history.changes_at(seqs, store.parts("listings"), affected)
         before = [n for n in versions if n < epoch]
         if before:
