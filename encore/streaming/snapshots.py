@@ -22,7 +22,8 @@ from encore.plans import history
 from encore.plans import ingest
 from encore.session import ensure_checkpoint_dir
 from encore.plans.warehouse import TableStore
-from encore.sources.snapshots import snapshot_documents
+from encore.functions.paths import is_snapshot_path
+from encore.sources.snapshots import parse_notifications, snapshot_documents
 
 NOTIFICATION_SCHEMA = "path STRING, landed_at TIMESTAMP, body STRING"
 
@@ -163,13 +164,23 @@ def stream_hourly_top(
     ``foreachBatch`` upserts them into the board table, so a late file that
     is the hour's latest capture replaces the earlier choice. ``lateness``
     (for example ``"14 days"``) sets a watermark on capture time so old hours
-    leave the state; without it every hour stays correctable.
+    and old paths leave the state, at the price of ignoring files that land
+    later than that; without it every hour stays correctable.
     """
     store = TableStore(spark, root)
     stream = read_notifications(spark, inbox, files_per_trigger)
-    docs = snapshot_documents(stream).where(F.col("items").isNotNull())
     if lateness:
-        docs = docs.withWatermark("captured_at", lateness)
+        # With a lateness bound both the de-duplication of repeated
+        # notifications and the hourly groups leave the state once the
+        # watermark passes them.
+        parsed = parse_notifications(stream.where(is_snapshot_path("path")))
+        docs = (
+            parsed.withWatermark("captured_at", lateness)
+            .dropDuplicatesWithinWatermark(["path"])
+            .where(F.col("items").isNotNull())
+        )
+    else:
+        docs = snapshot_documents(stream).where(F.col("items").isNotNull())
     latest = docs.groupBy("playlist_id", utc_hour("captured_at").alias("hour")).agg(
         F.max_by(
             F.struct("captured_at", F.slice("items.track.id", 1, top).alias("track_ids")),
