@@ -319,3 +319,14 @@ def test_feed_file_stream_loads_each_file_once(spark, scratch_dir):
     got = rows_of_spark(staged["song"].select(*cols))
     want = rows_of_spark(load_rows(csv_feed_scan(table), "song").select(*cols))
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_command_line_writes_a_query_result(spark, scratch_dir):
+    from encore import queries
+    from encore.__main__ import available, main
+
+    assert "songs_per_artist" in available() and len(available()) >= 80
+    out = f"{scratch_dir}/songs_per_artist"
+    main(["songs_per_artist", data_dir("sf0.001"), "--output", out])
+    got = rows_of_spark(spark.read.parquet(out))
+    assert same_multiset(got, rows_of_spark(queries.songs_per_artist(spark, data_dir("sf0.001"))))
