@@ -325,7 +325,7 @@ def test_command_line_writes_a_query_result(spark, scratch_dir):
     from encore import queries
     from encore.__main__ import available, main
 
-    assert "songs_per_artist" in available() and len(available()) >= 80
+    assert "songs_per_artist" in available() and "refresh_star" in available()
     out = f"{scratch_dir}/songs_per_artist"
     main(["songs_per_artist", data_dir("sf0.001"), "--output", out])
     got = rows_of_spark(spark.read.parquet(out))
