@@ -20,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm.columns import is_member, membership, utf8, written
-from encore.llm.spans import U64, Grams, mix, sliding_min
+from encore.llm.spans import BYTE_VALUES, U64, Grams, mix, sliding_min
 from encore.session import read_table
 
 WINDOW = "struct<start:int,length:int,print:bigint,words:string>"
 BYTES_AT_ONCE = 1 << 20
 #: 0-9, a-z and everything beyond ASCII make up words.
 IN_WORD = np.array([48 <= b < 58 or 97 <= b < 123 or b > 127 for b in range(256)])
-BYTE_VALUES = mix(np.arange(1, 257, dtype=U64))
 
 
 def _windows(texts: list[bytes], lengths: list[int] | None, window: int, gram: int, known: np.ndarray | None):
@@ -152,6 +151,20 @@ def find_contamination(
     )
 
 
+def without_contaminated(
+    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", **how
+) -> DataFrame:
+    """``docs``, same columns, without those that share a window with an item."""
+    hit = (
+        find_contamination(docs, benchmark, id_column=id_column, text=text, **how)
+        .where(F.size("hits") > 0)
+        .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"))
+        .distinct()
+    )
+    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash"))
+    return docs.join(hit, same, "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document stands in the benchmark, and in which items."""
     found = find_contamination(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

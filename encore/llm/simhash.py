@@ -146,6 +146,19 @@ def near_duplicates(
     )
 
 
+def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs``, same columns, with one document of each group of near copies.
+
+    The one with the smallest id stays; null ids come first. Rows that repeat
+    both id and text are one document.
+    """
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
+    rows = docs.withColumn("_key", key)
+    groups = near_duplicates(rows, shingle, max_bits, "_key", text)
+    stay = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return rows.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_duplicates(read_table(spark, base_dir, "documents"))

@@ -15,8 +15,8 @@ from collections.abc import Iterator
 import numpy as np
 
 U64 = np.uint64
-#: Odd multipliers of the two rolling hashes.
-MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
+#: The odd multiplier of the rolling hash.
+MULTIPLIER = 0x9E3779B97F4A7C15
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -40,10 +40,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+#: Arbitrary values that stand for the 256 bytes.
+BYTE_VALUES = mix(np.arange(1, 257, dtype=U64))
+
+
 class Grams:
     """Constant-time hashes of any run of ``values``."""
 
-    def __init__(self, values: np.ndarray, multiplier: int = MULTIPLIERS[0]):
+    def __init__(self, values: np.ndarray, multiplier: int = MULTIPLIER):
         n = len(values)
         self.inverse = pow(multiplier, -1, 1 << 64)
         self.sums = np.empty(n + 1, dtype=U64)
@@ -105,12 +109,12 @@ def segments(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
 
     ``bounds`` holds where each piece starts in ``values``, and the end. One
     entry per run: ``piece``, ``start`` (of the first window, within the
-    piece), ``windows`` (how many), ``anchor`` (hash of the minimiser and its
-    place after ``start``) and ``span_a``, ``span_b`` (128 bits that identify
-    the covered units together with the minimiser's place).
+    piece), ``windows`` (how many), ``offset`` and ``anchor`` (the minimiser's place
+    after ``start`` and its hash) and ``span_a``, ``span_b`` (the hashes of the two
+    halves of the covered units, which together identify them).
     """
-    first, second = Grams(values), Grams(values, MULTIPLIERS[1])
-    keys = first.all(gram)
+    grams = Grams(values)
+    keys = grams.all(gram)
     low = U64((1 << int(len(keys)).bit_length()) - 1)
     packed = (keys & ~low) | np.arange(len(keys), dtype=U64)
     place = (sliding_min(packed, window - gram + 1) & low).astype(np.int64)
@@ -121,8 +125,6 @@ def segments(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     new = np.empty(len(place) + 1, dtype=bool)
     new[0] = new[-1] = True
     new[1:-1] = (place[1:] != place[:-1]) | (inside[1:-1] != 0)
-    # Two pieces of exactly one window's distance meet without a gap in
-    # ``valid``; their starts are cut here too.
     new[bounds[:-1]] = True
     edge = np.flatnonzero(new)
     start, stop = edge[:-1], edge[1:]
@@ -132,13 +134,14 @@ def segments(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     offset = (anchor - start).astype(U64)
     piece = np.searchsorted(bounds, start, side="right") - 1
     end = stop + window - 1
-    shape = mix(offset * U64(MULTIPLIERS[1]) + (stop - start).astype(U64))
+    middle = start + (end - start) // 2
+    shape = mix(offset * U64(MULTIPLIER) + (stop - start).astype(U64))
     return {
         "piece": piece,
         "start": start - bounds[piece],
         "windows": stop - start,
         "offset": anchor - start,
         "anchor": keys[anchor].view(np.int64),
-        "span_a": (first.at(start, end) ^ shape).view(np.int64),
-        "span_b": (second.at(start, end) + shape).view(np.int64),
+        "span_a": (grams.at(start, middle) ^ shape).view(np.int64),
+        "span_b": (grams.at(middle, end) + shape).view(np.int64),
     }
