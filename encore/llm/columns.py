@@ -30,7 +30,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def membership(df: DataFrame, key: Column, bits: int = 1 << 24) -> np.ndarray:
+def membership(df: DataFrame, key: Column, bits: int = 1 << 25) -> np.ndarray:
     """A fixed-size filter over a 64-bit key: bit ``key mod bits`` is set for
     each key present.
 

@@ -138,7 +138,7 @@ def _pairs(grams: Grams, start: np.ndarray, length: int, salt: np.ndarray) -> tu
 def _ranked(texts: DataFrame, passage: Passage, known: np.ndarray | None, repeated: np.ndarray | None) -> DataFrame:
     """Steps 3 and 4: rank pairs of blocks or, given the filter of ``known``
     blocks, of their single windows (only those in ``repeated``, if given)."""
-    names = ["r1", "r2", "offset", "span_a", "span_b"]
+    names = ["r1", "r2", "content", "offset", "span_a", "span_b"]
 
     def of_text(text: bytes, found: dict[str, np.ndarray]) -> list[np.ndarray]:
         grams = Grams(passage.values(text))
@@ -160,7 +160,9 @@ def _ranked(texts: DataFrame, passage: Passage, known: np.ndarray | None, repeat
             keep = is_member(known, core(place // passage.block)[0].view(np.int64))
             which, place, anchor, salt = which[keep], place[keep], anchor[keep], salt[keep]
             r1, r2 = _pairs(grams, anchor - place, passage.window, mix(salt - place.astype(U64)))
-        out = [r1.view(np.int64), r2.view(np.int64), place.astype(np.int32), found["span_a"][which], found["span_b"][which]]
+        span_a, span_b = found["span_a"][which], found["span_b"][which]
+        content = mix(span_a.view(U64) * U64(3) + span_b.view(U64)).view(np.int64)
+        out = [r1.view(np.int64), r2.view(np.int64), content, place.astype(np.int32), span_a, span_b]
         if repeated is not None:
             keep = is_member(repeated, out[0])
             out = [c[keep] for c in out]
@@ -180,17 +182,16 @@ def _ranked(texts: DataFrame, passage: Passage, known: np.ndarray | None, repeat
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
                     found, size = [], 0
 
-    return texts.mapInArrow(task, "r1 bigint, r2 bigint, offset int, span_a bigint, span_b bigint")
+    return texts.mapInArrow(task, "r1 bigint, r2 bigint, content bigint, offset int, span_a bigint, span_b bigint")
 
 
-def _recurring(ranked: DataFrame) -> DataFrame:
-    """Rank pairs that groups of different content share."""
-    content = F.struct("span_a", "span_b")
+def _recurring(ranked: DataFrame, *ranks: str) -> DataFrame:
+    """Ranks that groups of different content share."""
     return (
-        ranked.groupBy("r1", "r2")
-        .agg(F.min(content).alias("one"), F.max(content).alias("other"))
-        .where(F.col("one") != F.col("other"))
-        .select("r1", "r2")
+        ranked.groupBy(*ranks)
+        .agg(F.min("content").alias("one"), F.max("content").alias("other"))
+        .where("one != other")
+        .select(*ranks)
     )
 
 
@@ -202,12 +203,13 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
     """
     groups = written(_groups(rows, passage), "window-groups")
     common = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    candidates = _having(groups, "anchor", membership(common, F.col("anchor")))
+    # A group is known by a hash of its place, so one number stands for it.
+    candidates = _having(groups, "anchor", membership(common, F.col("anchor"))).withColumn(
+        "place", F.xxhash64(*KEY, "start")
+    )
     content = ["anchor", "span_a", "span_b"]
     contents = written(
-        candidates.groupBy(*content).agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct(*KEY, "start", "windows", "offset")).alias("at")
-        ),
+        candidates.groupBy(*content).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place")),
         "window-contents",
     )
     open_anchors = (
@@ -216,17 +218,17 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
         .where("contents > 1 and least = 1")
         .select("anchor")
     )
+    chosen = membership(contents.join(open_anchors, "anchor", "left_semi"), F.col("place"))
     asked = (
-        contents.join(open_anchors, "anchor", "left_semi")
-        .select("at.k1", "at.k2", F.struct("at.start", "at.windows", "at.offset", *content).alias("group"))
+        _having(candidates, "place", chosen)
         .groupBy(*KEY)
-        .agg(F.collect_list("group").alias("groups"))
+        .agg(F.collect_set(F.struct("start", "windows", "offset", *content)).alias("groups"))
     )
     asked = written(asked, "window-questions")
     texts = _having(rows.select("text", *KEY), "k1", membership(asked, F.col("k1"))).join(asked, KEY)
     texts = written(texts.select("text", "groups"), "window-texts")
-    blocks = membership(_recurring(_ranked(texts, passage, None, None)), F.col("r1"))
-    pairs = written(_recurring(_ranked(texts, passage, blocks, None)), "window-ranks")
+    blocks = membership(_recurring(_ranked(texts, passage, None, None), "r1"), F.col("r1"))
+    pairs = written(_recurring(_ranked(texts, passage, blocks, None), "r1", "r2"), "window-ranks")
     partly = (
         _ranked(texts, passage, blocks, membership(pairs, F.col("r1")))
         .join(pairs, ["r1", "r2"], "left_semi")
