@@ -20,7 +20,7 @@ ARCHIVE_PREFIX = "raw_data/processed/"
 # snapshot_data_<yyyy-MM-dd_HH:mm:ss>.json with nothing after .json.
 SNAPSHOT_PATH_PATTERN = (
     r"^raw_data/to_processed/([0-9A-Za-z]{22})/"
-    r"snapshot_data_(\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2})\.json$"
+    r"snapshot_data_(\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2})\.json\z"
 )
 # Capture stamp format inside raw snapshot file names.
 SNAPSHOT_STAMP_FORMAT = "yyyy-MM-dd_HH:mm:ss"
@@ -29,7 +29,7 @@ SNAPSHOT_STAMP_FORMAT = "yyyy-MM-dd_HH:mm:ss"
 # <yyyy-MM-dd_HH-mm-ss>.csv for the song, album and artist feeds.
 FEED_PATH_PATTERN = (
     r"^transformed_data/(?:songs_data/(song)|album_data/(album)|artist_data/(artist))"
-    r"_transformed_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.csv$"
+    r"_transformed_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.csv\z"
 )
 # Run stamp format inside feed file names.
 FEED_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
@@ -60,11 +60,11 @@ def stamp_to_utc(text: str | Column, fmt: str) -> Column:
 def snapshot_playlist_id(path: str | Column) -> Column:
     """The inbox folder of a raw file when it is a 22-character base62 id."""
     segment = F.regexp_extract(_col(path), r"^raw_data/to_processed/([^/]*)/", 1)
-    return F.when(segment.rlike(r"^[0-9A-Za-z]{22}$"), segment)
+    return F.when(segment.rlike(r"^[0-9A-Za-z]{22}\z"), segment)
 
 
 def snapshot_file_name(path: str | Column) -> Column:
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
 
 
 def snapshot_captured_at(path: str | Column) -> Column:

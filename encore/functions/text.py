@@ -17,24 +17,24 @@ TEXT_LENGTH = 100
 
 # Shapes of release dates sent by the playlist API: year, year-month or
 # year-month-day precision.
-RELEASE_DATE_PATTERN = r"^(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?$"
+RELEASE_DATE_PATTERN = r"^(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?\z"
 
 # An ISO-8601 instant with seconds and a zone designator (Z or a numeric
 # offset), as the API writes playlist entry ``added_at`` values.
 ISO_INSTANT_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,9})?"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)$"
+    r"(Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)\z"
 )
 
 # A feed timestamp: date, space, time with optional fraction and optional
 # numeric offset, as written to the CSV song feed.
 FEED_TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(\.\d{1,9})?([+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})(\.\d{1,9})?([+-]\d{2}:\d{2})?\z"
 )
 
 # A whole number as written to a CSV feed: digits, optionally followed by a
 # decimal point and zeros only (80 and 80.0 are whole, 80.5 is not).
-WHOLE_NUMBER_PATTERN = r"^[+-]?\d+(?:\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+(?:\.0*)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -134,7 +134,7 @@ def parse_whole_number(text: str | Column) -> Column:
     t = _col(text)
     return F.when(
         t.rlike(WHOLE_NUMBER_PATTERN),
-        F.regexp_replace(t, r"\.0*$", "").try_cast("bigint"),
+        F.regexp_replace(t, r"\.0*\z", "").try_cast("bigint"),
     )
 
 

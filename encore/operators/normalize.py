@@ -188,7 +188,7 @@ def explode_items(notifications: DataFrame) -> DataFrame:
         track["popularity"].alias("popularity"),
         track["album"]["id"].alias("album_id"),
         _first_album_artist_id(track).alias("album_artist_id"),
-        F.coalesce(F.size(track["artists"]), F.lit(0)).cast("int").alias("n_artists"),
+        F.when(track["artists"].isNull(), 0).otherwise(F.size(track["artists"])).cast("int").alias("n_artists"),
     )
 
 

@@ -21,7 +21,7 @@ from encore.functions.time import utc_date, utc_hour, utc_month, utc_week
 from encore.operators.normalize import snapshot_items
 from encore.operators.sequence import sequence_within
 from encore.session import ensure_checkpoint_dir
-from encore.sources.snapshots import valid_snapshots
+from encore.sources.snapshots import raw_json_scan, valid_snapshots
 
 KEY = ["playlist_id", "seq", "track_id"]
 
@@ -34,6 +34,11 @@ def snapshots(notifications: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_sizes(notifications: DataFrame) -> DataFrame:
+    """The same snapshots without their items, which never leave the scan."""
+    return raw_json_scan(notifications).where(F.col("item_count").isNotNull())
+
+
 def numbered(snaps: DataFrame) -> DataFrame:
     """``path, playlist_id, captured_at, seq``: each snapshot's position in
     its playlist's capture order, bucketed by UTC day."""
@@ -425,7 +430,7 @@ def track_attribute_drift(notifications: DataFrame) -> DataFrame:
 
 def playlist_size_over_time(notifications: DataFrame) -> DataFrame:
     """Per playlist and UTC day: snapshots and the reported totals."""
-    snaps = snapshots(notifications)
+    snaps = snapshot_sizes(notifications)
     return snaps.groupBy("playlist_id", utc_date("captured_at").alias("day")).agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.min("total").alias("min_total"),
@@ -436,7 +441,7 @@ def playlist_size_over_time(notifications: DataFrame) -> DataFrame:
 
 def truncated_first_pages(notifications: DataFrame) -> DataFrame:
     """Snapshots holding only the first page of a longer playlist."""
-    snaps = snapshots(notifications)
+    snaps = snapshot_sizes(notifications)
     return snaps.where(F.col("total") > F.col("item_count")).select(
         "path",
         "playlist_id",
@@ -453,7 +458,7 @@ def missing_hourly_snapshots(playlists: DataFrame, notifications: DataFrame) ->
     hourly = playlists.where(F.col("poll_minutes") == 60).select("playlist_id")
     ensure_checkpoint_dir(notifications.sparkSession)
     hours = (
-        snapshots(notifications)
+        snapshot_sizes(notifications)
         .join(hourly, "playlist_id", "left_semi")
         .select("playlist_id", utc_hour("captured_at").alias("hour"))
         .distinct()

@@ -50,37 +50,16 @@ def _fresh_keys(spark: SparkSession, keys: DataFrame, store: TableStore, ledger:
     return fresh.checkpoint()
 
 
-# Largest path list of a batch that is broadcast to filter the input; a
-# path is about a hundred bytes, so this bounds the broadcast near 100 MB.
-BROADCAST_PATHS = 1_000_000
-
-
 @dataclass(frozen=True)
 class Batch:
-    """One batch of input files: its number, run stamp and paths.
-
-    ``size`` is the number of paths; ``whole`` is true when the batch holds
-    every candidate path, so the input needs no filtering.
-    """
+    """One batch of input files: its number, run stamp and paths."""
 
     key: int
     stamp: str
     paths: DataFrame
-    size: int
-    whole: bool = False
 
     def select(self, rows: DataFrame) -> DataFrame:
-        """The input rows of this batch.
-
-        A batch of every candidate takes the rows as they are; a batch of a
-        counted, bounded number of paths is applied with a broadcast
-        semi-join, so the input rows are not shuffled; a larger batch uses
-        a shuffled semi-join.
-        """
-        if self.whole:
-            return rows
-        if self.size <= BROADCAST_PATHS:
-            return rows.join(F.broadcast(self.paths), "path", "left_semi")
+        """The input rows of this batch, however much has landed since."""
         return rows.join(self.paths, "path", "left_semi")
 
 
@@ -115,18 +94,17 @@ def open_batch(
         if finished_paths is not None:
             fresh = fresh.join(finished_paths.select("path"), "path", "left_anti")
         written = store.append(log, fresh.withColumn("stamp", F.lit(stamp)), key)
-        paths = spark.read.parquet(written).select("path")
-        return Batch(key=key, stamp=stamp, paths=paths, size=paths.count(), whole=finished_paths is None)
+        return Batch(key=key, stamp=stamp, paths=spark.read.parquet(written).select("path"))
     entry = spark.read.parquet(logged[key])
     first = entry.select("stamp").first()
-    paths = entry.select("path")
-    return Batch(key=key, stamp=first["stamp"] if first else stamp, paths=paths, size=paths.count())
+    return Batch(key=key, stamp=first["stamp"] if first else stamp, paths=entry.select("path"))
 
 
 @dataclass(frozen=True)
 class NormalizeRun:
     """What one normalisation run wrote."""
 
+    key: int
     stamp: str
     accepted: DataFrame
     feeds: norm.Feeds
@@ -136,7 +114,7 @@ class NormalizeRun:
 
 def _write_feed_once(store: TableStore, rows: DataFrame, entity: str, stamp: str) -> None:
     folder = f"{store.root}/{paths.FEED_FOLDERS[entity]}{stamp}.csv"
-    if not store.exists(f"{folder}/_SUCCESS"):
+    if not store.exists(folder):
         feeds.write_feed(rows, store.root, entity, stamp)
 
 
@@ -151,14 +129,49 @@ def normalize_snapshots(
     stamp: str | None = None,
     key: int | None = None,
     strict: bool = False,
+) -> NormalizeRun:
+    """Normalise every raw file not consumed before, then archive it.
+
+    See :func:`write_feeds`, which does the work; the files leave the inbox
+    only after the feeds are complete.
+    """
+    run = write_feeds(spark, notifications, root, stamp, key, strict)
+    consume(spark, notifications, root, run)
+    return run
+
+
+def consume(spark: SparkSession, notifications: DataFrame, root: str, run: NormalizeRun) -> None:
+    """Copy the run's files to the archive, then record them as consumed.
+
+    This is the last step of a run: until it is done, a rerun takes up the
+    same batch again.
+    """
+    store = TableStore(spark, root)
+    archive_files(store, notifications, run.consumed, run.key)
+    store.append("consumed", run.consumed, run.key)
+
+
+def archive_files(store: TableStore, notifications: DataFrame, consumed: DataFrame, key: int | None = None) -> None:
+    """One archive row per consumed file: ``archived_path``, ``path`` and its body."""
+    bodies = notifications.join(consumed.select("path"), "path", "left_semi").groupBy("path").agg(F.first("body").alias("body"))
+    store.append("archive", bodies.select(paths.archived_path("path").alias("archived_path"), "path", "body"), key)
+
+
+def write_feeds(
+    spark: SparkSession,
+    notifications: DataFrame,
+    root: str,
+    stamp: str | None = None,
+    key: int | None = None,
+    strict: bool = False,
 ) -> NormalizeRun:
     """Normalise every raw file not consumed before into three CSV feeds.
 
     Writes, below ``root``: the judged rows and the quarantine of rejected
     files and entries, the song, album and artist feeds of the batch
-    (stamped file names under ``transformed_data/``), then the consumed
-    ledger with each file's archive location. Rerunning over the same files
-    writes nothing new; with ``key`` (a micro-batch number) a replay of the
+    (stamped file names under ``transformed_data/``). The caller records the
+    batch as consumed when all that depends on it is written (see
+    :func:`consume`); until then a rerun completes the same batch. With ``key`` (a micro-batch number) a replay of the
     same batch completes what an interrupted attempt left undone. With
     ``strict`` the run stops with :class:`RejectedInput` at the first
     rejected file or entry instead of quarantining it, before any feed is
@@ -185,8 +198,8 @@ def normalize_snapshots(
     consumed = fresh_paths.select(
         "path", paths.archived_path("path").alias("archived_path"), F.lit(stamp).alias("run")
     )
-    store.append("consumed", consumed, key)
     return NormalizeRun(
+        key=key,
         stamp=stamp,
         accepted=judged.accepted,
         feeds=out,
@@ -204,14 +217,16 @@ def refresh_star_from_raw(
     ledger), appends the batch's song rows with their lineage (run stamp,
     path, position, capture time) to staging, then merges the batch into
     the star under ``<root>/star``: dimensions first, then new fact keys.
-    A rerun finds no new files and adds nothing.
+    The files count as consumed only after that, so a run that stops anywhere
+    is completed by the next one. A rerun finds no new files and adds nothing.
     """
-    run = normalize_snapshots(spark, notifications, root, stamp)
+    run = write_feeds(spark, notifications, root, stamp)
     store = TableStore(spark, root)
     staged = norm.song_rows(run.accepted).withColumn("run", F.lit(run.stamp))
-    store.append("staged_entries", staged)
+    store.append("staged_entries", staged, run.key)
     warehouse = Warehouse(spark, f"{root.rstrip('/')}/star")
     warehouse.merge_rows(star_from_entries(run.accepted))
+    consume(spark, notifications, root, run)
     return warehouse.star()
 
 
@@ -263,8 +278,8 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 def archive_consumed(
     spark: SparkSession, notifications: DataFrame, root: str, cutoff: dt.datetime
 ) -> DataFrame:
-    """Record every file landed at or before ``cutoff`` as consumed, with
-    its archive location; later files stay in the inbox.
+    """Copy every file landed at or before ``cutoff`` to the archive and
+    record it as consumed; later files stay in the inbox.
 
     Files that are not snapshots or fail to parse are consumed too (they
     go to quarantine, not back to the inbox). Returns one row per distinct
@@ -273,6 +288,7 @@ def archive_consumed(
     store = TableStore(spark, root)
     due = notifications.where(F.col("landed_at") <= F.lit(cutoff))
     fresh = _fresh_keys(spark, due, store, "archived", "path")
+    archive_files(store, due, fresh)
     store.append("archived", fresh.select("path", paths.archived_path("path").alias("archived_path")))
     done = store.parts("archived").select("path", F.lit(True).alias("_done"))
     every = notifications.select("path").distinct()

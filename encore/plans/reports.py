@@ -215,19 +215,19 @@ def featured_only_artists(star: Star) -> DataFrame:
     """Dimension artists with no fact rows: credited on tracks, but never an
     album's first artist."""
     return star.dim_artists.select("artist_id", "artist_name").join(
-        star.fact_songs.select("artist_id"), "artist_id", "left_anti"
+        star.fact_songs.select("artist_id").distinct(), "artist_id", "left_anti"
     )
 
 
 def compilation_fact_orphans(star: Star) -> DataFrame:
     """Album artists referenced by fact rows but absent from the artist
     dimension, with their fact, album and song counts."""
-    orphans = star.fact_songs.join(star.dim_artists.select("artist_id"), "artist_id", "left_anti")
-    return orphans.groupBy("artist_id").agg(
+    per_artist = star.fact_songs.groupBy("artist_id").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.countDistinct("album_id").alias("albums"),
         F.countDistinct("song_id").alias("songs"),
     )
+    return per_artist.join(star.dim_artists.select("artist_id"), "artist_id", "left_anti")
 
 
 def namesake_artists(star: Star) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from encore.operators import normalize
 from encore.plans import activity, history, ingest, reports, staging
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import TableStore, Warehouse
 from encore.sources import feeds, snapshots
 from encore.plans.star import Star, build_star
 from encore.session import new_run_dir, read_table
@@ -121,20 +121,27 @@ def first_staged_fact(spark: SparkSession, base: str) -> DataFrame:
     return staging.first_staged_fact(read_table(spark, base, "staged_songs"))
 
 
+def _published(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """Merge all staged rows into a newly published star; one table read back."""
+    t = _staged(spark, base)
+    warehouse = Warehouse(spark, new_run_dir(spark, f"merge_{table}"))
+    return warehouse.refresh(t["staged_songs"], t["staged_albums"], t["staged_artists"]).public(table)
+
+
 def merge_dim_albums(spark: SparkSession, base: str) -> DataFrame:
-    return _star(spark, base).public("dim_albums")
+    return _published(spark, base, "dim_albums")
 
 
 def merge_dim_artists(spark: SparkSession, base: str) -> DataFrame:
-    return _star(spark, base).public("dim_artists")
+    return _published(spark, base, "dim_artists")
 
 
 def merge_dim_songs(spark: SparkSession, base: str) -> DataFrame:
-    return _star(spark, base).public("dim_songs")
+    return _published(spark, base, "dim_songs")
 
 
 def merge_fact_songs(spark: SparkSession, base: str) -> DataFrame:
-    return _star(spark, base).public("fact_songs")
+    return _published(spark, base, "fact_songs")
 
 
 def conform_staged_songs(spark: SparkSession, base: str) -> DataFrame:
@@ -188,7 +195,9 @@ def duplicate_notifications(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_snapshots(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.judge(_snapshot_files(spark, base)).quarantine()
+    store = TableStore(spark, new_run_dir(spark, "quarantine_bad_snapshots"))
+    store.append("quarantine", normalize.judge(_snapshot_files(spark, base)).quarantine())
+    return store.parts("quarantine")
 
 
 def explode_items(spark: SparkSession, base: str) -> DataFrame:
@@ -318,16 +327,25 @@ def csv_feed_scan(spark: SparkSession, base: str) -> DataFrame:
     return _feed_records(spark, base).drop("entity")
 
 
+def _loaded(spark: SparkSession, base: str, entity: str) -> DataFrame:
+    """Load the feed files of one entity into a new staging area; the
+    accepted rows read back."""
+    files = read_table(spark, base, "feed_files")
+    root = new_run_dir(spark, f"load_staging_{entity}")
+    loaded = ingest.load_staging(spark, files, root, entities=(entity,))[entity]
+    return loaded.select("source_file", "file_row", *feeds.FEED_COLUMNS[entity])
+
+
 def load_staging_songs(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.load_rows(_feed_records(spark, base), "song")
+    return _loaded(spark, base, "song")
 
 
 def load_staging_albums(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.load_rows(_feed_records(spark, base), "album")
+    return _loaded(spark, base, "album")
 
 
 def load_staging_artists(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.load_rows(_feed_records(spark, base), "artist")
+    return _loaded(spark, base, "artist")
 
 
 def reject_feed_rows(spark: SparkSession, base: str) -> DataFrame:

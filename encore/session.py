@@ -41,19 +41,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small scan one partition per core before heavy per-row work.
-
-    A table stored in few row groups scans as few partitions, which would
-    leave most cores idle while documents are parsed. When the scan has
-    fewer partitions than the default parallelism it is repartitioned
-    round-robin to that many; larger inputs keep their file splits, so the
-    rule adds no shuffle at scale. Streaming inputs are left as they are.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -14,7 +14,9 @@ the staging loads are plain column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions import paths
@@ -28,7 +30,6 @@ from encore.functions.text import (
     too_long,
 )
 from encore.schemas import ARTIST_COLUMNS, FEED_COLUMNS, SONG_COLUMNS
-from encore.session import spread
 from encore.sources.snapshots import LOCAL_NAME_OPTIONS
 
 # One record: a run of quoted sections (doubled quotes inside) and unquoted
@@ -78,7 +79,7 @@ def csv_feed_scan(feed_files: DataFrame) -> DataFrame:
     Columns: ``source_file, entity, file_row, n_fields, fields``; the header
     record is dropped and ``file_row`` counts data records from 0.
     """
-    matching = spread(feed_files).select(
+    matching = feed_files.select(
         F.col("path").alias("source_file"),
         paths.feed_entity("path").alias("entity"),
         "body",
@@ -108,14 +109,14 @@ def _typed(records: DataFrame, entity: str) -> tuple[DataFrame, Column]:
         "source_file",
         "file_row",
         "n_fields",
-        *[F.col("fields")[i].alias(c) for i, c in enumerate(cols)],
+        *[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(cols)],
     )
     return rows, F.col("n_fields") == len(cols)
 
 
 def _release_text(c: Column) -> Column:
     """Feed release dates may carry a ' 00:00:00' time suffix."""
-    return F.regexp_replace(c, r" 00:00:00$", "")
+    return F.regexp_replace(c, r" 00:00:00\z", "")
 
 
 def judge_songs(records: DataFrame) -> DataFrame:
@@ -253,9 +254,21 @@ CSV_READ_OPTIONS = {
 def write_feed(rows: DataFrame, folder: str, entity: str, stamp: str) -> str:
     """Write rows as one stamped feed of ``entity`` below ``folder``: a
     directory named like the feed file, holding CSV part files with a
-    header each. Returns the feed's path."""
-    target = f"{folder.rstrip('/')}/{paths.FEED_FOLDERS[entity]}{stamp}.csv"
-    rows.select(*FEED_COLUMNS[entity]).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(target)
+    header each. Returns the feed's path.
+
+    The feed is written aside and takes its name once it is complete, so a
+    run that stops midway leaves no half-written feed in the way of the next.
+    """
+    root = folder.rstrip("/")
+    target = f"{root}/{paths.FEED_FOLDERS[entity]}{stamp}.csv"
+    attempt = f"{root}/feed_attempts/{uuid.uuid4().hex}"
+    rows.select(*FEED_COLUMNS[entity]).write.options(**CSV_WRITE_OPTIONS).csv(attempt)
+    spark = rows.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(attempt).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(target).getParent())
+    if files.exists(path(target)) or not files.rename(path(attempt), path(target)):
+        raise FileExistsError(target)
     return target
 
 
@@ -307,13 +320,14 @@ def feed_file_rows(spark, folder: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("written_at"),
         F.col("value").alias("body"),
     )
-    parts = F.count(F.lit(1)).over(Window.partitionBy("feed"))
-    name = (
-        F.when(F.col("feed") == "", F.col("file"))
-        .when(parts == 1, F.col("feed"))
-        .otherwise(F.col("file"))
+    # Only names are counted, and only of feeds written in parts; plain files
+    # stay where they were read.
+    plain = rows.where(F.col("feed") == "").select(F.col("file").alias("path"), "written_at", "body")
+    parts = rows.where(F.col("feed") != "").groupBy("feed").agg(F.count(F.lit(1)).alias("parts"))
+    named = rows.join(parts, "feed").select(
+        F.when(F.col("parts") == 1, F.col("feed")).otherwise(F.col("file")).alias("path"), "written_at", "body"
     )
-    return rows.select(name.alias("path"), "written_at", "body")
+    return plain.unionByName(named)
 
 
 def stream_feed_files(spark, folder: str, files_per_trigger: int | None = None) -> DataFrame:

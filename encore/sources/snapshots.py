@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from encore.functions import paths, text
 from encore.schemas import CORRUPT_FIELD, RAW
-from encore.session import spread
 
 
 def _complete_object(body: Column, doc: Column) -> Column:
-    """True when the body is one complete JSON object.
+    """True when the body is one complete JSON object and nothing else.
+
+    The reader stops at the end of the first object, so the body is also
+    counted as the content of an array: text after the object makes that
+    array malformed or longer than one.
 
     The reader marks a body it cannot bind to the schema in the corrupt
     record field. That happens for cut-short text and non-objects, but also
@@ -26,8 +29,9 @@ def _complete_object(body: Column, doc: Column) -> Column:
     """
     variant = F.try_parse_json(body)
     is_object = F.schema_of_variant(variant).startswith("OBJECT")
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
     return (
-        F.when(body.isNull() | doc.isNull(), F.lit(False))
+        F.when(body.isNull() | doc.isNull() | ~alone, F.lit(False))
         .when(doc[CORRUPT_FIELD].isNull(), F.lit(True))
         .otherwise(F.coalesce(is_object, F.lit(False)))
     )
@@ -41,9 +45,11 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     not parse or has no ``items`` array; ``item_count`` is its length.
     """
     doc = F.from_json(
-        F.col("body"), RAW, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+        F.col("body"),
+        RAW,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
-    parsed = spread(notifications).select(
+    parsed = notifications.select(
         "path",
         "landed_at",
         F.col("body"),
@@ -112,7 +118,7 @@ def snapshot_stamp_from_path(notifications: DataFrame) -> DataFrame:
     playlist = paths.snapshot_playlist_id("path")
     captured = paths.snapshot_captured_at("path")
     named = paths.snapshot_file_name("path").rlike(
-        r"^snapshot_data_\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2}\.json$"
+        r"^snapshot_data_\d{4}-\d{2}-\d{2}_\d{2}:\d{2}:\d{2}\.json\z"
     )
     return distinct_paths.select(
         "path",

@@ -80,9 +80,14 @@ def stream_auto_ingest(
 
 
 def _batch_rows(staged: DataFrame, batch: DataFrame) -> DataFrame:
-    """The staged rows of the load batches named in a micro-batch; the
-    semi-join on ``batch_id`` prunes the partitioned staging folders."""
-    return staged.join(batch.select("batch_id").distinct(), "batch_id", "left_semi")
+    """The staged rows of the load batches named in a micro-batch. Their
+    lowest and highest number reach the scan as a filter, so older staging
+    is not read again."""
+    ids = batch.select("batch_id").distinct()
+    low, high = ids.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if low is None:
+        return staged.limit(0)
+    return staged.where(F.col("batch_id").between(low, high)).join(ids, "batch_id", "left_semi")
 
 
 def stream_refresh_star(
