@@ -1,11 +1,11 @@
 """Removal of long byte strings that stand more than once in a corpus.
 
-The search is prefix doubling on a thinned suffix array. The sorted rank of
-a position says which string starts there; ranks of longer strings come from
-pairs of ranks, one at the position and one further on, and positions drop
-out once their string is unique or the threshold is reached. Positions are
-thinned first, since neighbouring windows share the place of a minimiser
-(see :mod:`encore.llm.repeats`).
+The search follows prefix doubling: strings are ranked by the pair of ranks of
+their halves, at growing lengths, and positions drop out once their string is
+unique or the full length is reached. Two things differ from a suffix array.
+Only some positions are ranked, since neighbouring windows share the place of
+a minimiser, and a rank is a 64-bit hash rather than a place in sorted order,
+which is enough to tell equal strings (see :mod:`encore.llm.repeats`).
 """
 
 from __future__ import annotations
