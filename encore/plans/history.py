@@ -336,6 +336,54 @@ def track_daily_popularity(notifications: DataFrame) -> DataFrame:
     )
 
 
+def track_records(notifications: DataFrame) -> DataFrame:
+    """Chart record of every track on every playlist: debut, peak, last
+    listing and days listed. Positions count from 0 at the top; absences in
+    between start no new record."""
+    e = entries(snapshots(notifications)).select("playlist_id", "track_id", "captured_at", "item_pos")
+    records = e.groupBy("playlist_id", "track_id").agg(
+        F.min(F.struct("captured_at", "item_pos")).alias("debut"),
+        F.min(F.struct("item_pos", "captured_at")).alias("peak"),
+        F.max("captured_at").alias("last_at"),
+        F.countDistinct(utc_date("captured_at")).alias("days_listed"),
+    )
+    return records.select(
+        "playlist_id",
+        "track_id",
+        F.col("debut.captured_at").alias("debut_at"),
+        F.col("debut.item_pos").alias("debut_position"),
+        F.col("peak.item_pos").alias("peak_position"),
+        F.col("peak.captured_at").alias("peak_at"),
+        "last_at",
+        "days_listed",
+    )
+
+
+def growth_by_month(followers: DataFrame, notifications: DataFrame) -> DataFrame:
+    """Per playlist and UTC month with a follower count: the first and last
+    count, their difference, and how many tracks entered the playlist."""
+    count = F.struct("counted_at", "follower_count")
+    counts = (
+        followers.where(F.col("follower_count").isNotNull())
+        .groupBy("playlist_id", utc_month("counted_at").alias("month"))
+        .agg(F.min(count)["follower_count"].alias("first_count"), F.max(count)["follower_count"].alias("last_count"))
+    )
+    entered = (
+        entries_and_exits(notifications)
+        .where(F.col("change") == "entered")
+        .groupBy("playlist_id", utc_month("captured_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("entered"))
+    )
+    return counts.join(entered, ["playlist_id", "month"], "left").select(
+        "playlist_id",
+        "month",
+        "first_count",
+        "last_count",
+        (F.col("last_count") - F.col("first_count")).alias("change"),
+        F.coalesce("entered", F.lit(0)).cast("bigint").alias("tracks_entered"),
+    )
+
+
 def popularity_week_over_week(notifications: DataFrame) -> DataFrame:
     """Weekly mean popularity per track and its change from the track's
     previous listed week (gaps allowed)."""

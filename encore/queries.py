@@ -258,6 +258,14 @@ def track_daily_popularity(spark: SparkSession, base: str) -> DataFrame:
     return history.track_daily_popularity(_snapshot_files(spark, base))
 
 
+def chart_track_records(spark: SparkSession, base: str) -> DataFrame:
+    return history.track_records(_snapshot_files(spark, base))
+
+
+def playlist_growth_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return history.growth_by_month(read_table(spark, base, "playlist_followers"), _snapshot_files(spark, base))
+
+
 def popularity_week_over_week(spark: SparkSession, base: str) -> DataFrame:
     return history.popularity_week_over_week(_snapshot_files(spark, base))
 
