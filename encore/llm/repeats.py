@@ -9,9 +9,10 @@ and whatever is unique at one length drops out before the next:
    of windows. Groups whose minimiser is unique in the corpus are done.
 2. Groups with equal content repeat as a whole. Each different content is
    followed up only once, and only where its minimiser also stands in others.
-3. There, the longer string common to a block of windows is ranked by the
-   pair of its halves; blocks in which it is unique are done.
-4. What is left is ranked at full length, again by pairs of halves.
+3. There, blocks of neighbouring windows are ranked by the string common to
+   them and by the string they cover. Blocks in which the first is unique, or
+   the second is not, are done; the others are cut into smaller blocks, whose
+   common string is longer, down to single windows.
 
 No step gathers a group: counts are partial sums, and filters have a fixed
 size.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ UNITS_AT_ONCE = 1 << 16
 BYTES_AT_ONCE = 1 << 22
 KEY = ["k1", "k2"]
 SPANS = "array<struct<start:int,stop:int>>"
+PARTS = "array<struct<low:int,high:int>>"
 
 
 def byte_values(text: bytes) -> np.ndarray:
@@ -72,9 +75,12 @@ class Passage:
     gram: int
 
     @property
-    def block(self) -> int:
-        """Windows whose common string is ranked together in the third step."""
-        return max(1, self.window // 6)
+    def blocks(self) -> list[int]:
+        """How many neighbouring windows are ranked together, down to one."""
+        sizes = [1]
+        while sizes[0] * 30 <= self.window:
+            sizes.insert(0, sizes[0] * 6)
+        return sizes
 
 
 def keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
@@ -129,44 +135,43 @@ def _having(rows: DataFrame, column: str, table: np.ndarray, present: bool = Tru
     return rows.mapInArrow(task, rows.schema)
 
 
-def _pairs(grams: Grams, start: np.ndarray, length: int, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of the two halves of the strings of ``length`` units from ``start``."""
-    middle = start + length // 2
-    return grams.at(start, middle) ^ salt, grams.at(middle, start + length)
+def _halves(grams: Grams, start: np.ndarray, stop: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of the two halves of the strings from ``start`` to ``stop``."""
+    middle = start + (stop - start) // 2
+    return (grams.at(start, middle) ^ salt).view(np.int64), (grams.at(middle, stop) + salt).view(np.int64)
 
 
-def _ranked(texts: DataFrame, passage: Passage, known: np.ndarray | None, repeated: np.ndarray | None) -> DataFrame:
-    """Steps 3 and 4: rank pairs of blocks or, given the filter of ``known``
-    blocks, of their single windows (only those in ``repeated``, if given)."""
-    names = ["r1", "r2", "content", "offset", "span_a", "span_b"]
+def _blocks(texts: DataFrame, passage: Passage, opened: list[np.ndarray]) -> DataFrame:
+    """Step 3: ranks of blocks of neighbouring windows of the asked groups.
+
+    ``opened`` has a filter for each larger block size done before; only
+    blocks inside those it names are ranked. ``low`` and ``high`` bound a
+    block's windows by their distance to the minimiser. ``core`` ranks the
+    string common to them, ``hull_a`` and ``hull_b`` the string they cover.
+    """
+    names = ["core", "hull_a", "hull_b", "content", "low", "high", "span_a", "span_b"]
+    sizes, window = passage.blocks[: len(opened) + 1], passage.window
 
     def of_text(text: bytes, found: dict[str, np.ndarray]) -> list[np.ndarray]:
         grams = Grams(passage.values(text))
-        most = found["offset"]
-        least = most - found["windows"] + 1
-        size = passage.block if known is None else 1
-        low, high = least // size, most // size
-        which = np.repeat(np.arange(len(low)), high - low + 1)
-        step = np.arange(len(which)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1)
-        place = low[which] + step
-        anchor = (found["start"] + most)[which]
-        salt = found["anchor"][which].view(U64)
-        core = lambda block: _pairs(
-            grams, anchor - block * passage.block, passage.window - passage.block + 1, mix(salt + block.astype(U64))
-        )
-        if known is None:
-            r1, r2 = core(place)
-        else:
-            keep = is_member(known, core(place // passage.block)[0].view(np.int64))
-            which, place, anchor, salt = which[keep], place[keep], anchor[keep], salt[keep]
-            r1, r2 = _pairs(grams, anchor - place, passage.window, mix(salt - place.astype(U64)))
-        span_a, span_b = found["span_a"][which], found["span_b"][which]
-        content = mix(span_a.view(U64) * U64(3) + span_b.view(U64)).view(np.int64)
-        out = [r1.view(np.int64), r2.view(np.int64), content, place.astype(np.int32), span_a, span_b]
-        if repeated is not None:
-            keep = is_member(repeated, out[0])
-            out = [c[keep] for c in out]
-        return out
+        content = mix(found["span_a"].view(U64) * U64(3) + found["span_b"].view(U64)).view(np.int64)
+        group, high = np.arange(len(content)), found["offset"].astype(np.int64)
+        low = high - found["windows"] + 1
+        for level, size in enumerate(sizes):
+            first, n = low // size, high // size - low // size + 1
+            which = np.repeat(np.arange(len(n)), n)
+            block = first[which] + np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+            group, low = group[which], np.maximum(low[which], block * size)
+            high = np.minimum(high[which], block * size + size - 1)
+            if level < len(opened):
+                keep = is_member(opened[level], content[group] ^ low)
+                group, low, high = group[keep], low[keep], high[keep]
+        anchor, salt = (found["start"] + found["offset"])[group], found["anchor"][group].view(U64)
+        start = anchor - block * size
+        core = grams.at(start, start + window - size + 1) ^ mix(salt + block.astype(U64))
+        hull = _halves(grams, anchor - high, anchor - low + window, mix(salt + (low * window + high).astype(U64)))
+        spans = found["span_a"][group], found["span_b"][group]
+        return [core.view(np.int64), *hull, content[group], low.astype(np.int32), high.astype(np.int32), *spans]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,16 +187,37 @@ def _ranked(texts: DataFrame, passage: Passage, known: np.ndarray | None, repeat
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
                     found, size = [], 0
 
-    return texts.mapInArrow(task, "r1 bigint, r2 bigint, content bigint, offset int, span_a bigint, span_b bigint")
+    kinds = ["int" if n in ("low", "high") else "bigint" for n in names]
+    return texts.mapInArrow(task, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
+
 
+def _partly_repeated(texts: DataFrame, passage: Passage) -> DataFrame:
+    """``span_a, span_b, parts``: repeated windows of groups whose content is
+    unique as a whole, as ranges of distances to the minimiser.
 
-def _recurring(ranked: DataFrame, *ranks: str) -> DataFrame:
-    """Ranks that groups of different content share."""
+    A block whose hull also stands in another content repeats in full, and
+    one whose core is unique has no repeated window. Only the others are cut
+    into smaller blocks, along with one block of each different hull that
+    shares their core.
+    """
+    hull, opened, found = ["hull_a", "hull_b"], [], []
+    for size in passage.blocks:
+        blocks = written(_blocks(texts, passage, opened), "window-blocks")
+        hulls = blocks.groupBy(*hull).agg(
+            *(F.min(c).alias(c) for c in ("core", "low", "content")), F.max("content").alias("other")
+        )
+        hulls = written(hulls, "window-hulls")
+        found.append(blocks.join(hulls.where("content != other").select(*hull), hull, "left_semi"))
+        if size > 1:
+            cores = hulls.groupBy("core").agg(
+                F.count(F.lit(1)).alias("hulls"), F.max(F.expr("content = other")).alias("undecided")
+            )
+            undecided = hulls.join(cores.where("hulls > 1 and undecided"), "core", "left_semi")
+            opened.append(membership(undecided, F.col("content").bitwiseXOR(F.col("low"))))
     return (
-        ranked.groupBy(*ranks)
-        .agg(F.min("content").alias("one"), F.max("content").alias("other"))
-        .where("one != other")
-        .select(*ranks)
+        reduce(DataFrame.unionByName, found)
+        .groupBy("span_a", "span_b")
+        .agg(F.collect_set(F.struct("low", "high")).alias("parts"))
     )
 
 
@@ -227,23 +253,18 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
     asked = written(asked, "window-questions")
     texts = _having(rows.select("text", *KEY), "k1", membership(asked, F.col("k1"))).join(asked, KEY)
     texts = written(texts.select("text", "groups"), "window-texts")
-    blocks = membership(_recurring(_ranked(texts, passage, None, None), "r1"), F.col("r1"))
-    pairs = written(_recurring(_ranked(texts, passage, blocks, None), "r1", "r2"), "window-ranks")
-    partly = (
-        _ranked(texts, passage, blocks, membership(pairs, F.col("r1")))
-        .join(pairs, ["r1", "r2"], "left_semi")
-        .groupBy("span_a", "span_b")
-        .agg(F.collect_set("offset").alias("offsets"))
-    )
-    wholly = contents.where("n > 1").select("span_a", "span_b", F.lit(None).cast("array<int>").alias("offsets"))
+    partly = _partly_repeated(texts, passage)
+    wholly = contents.where("n > 1").select("span_a", "span_b", F.lit(None).cast(PARTS).alias("parts"))
     single = contents.where("n = 1").select("span_a", "span_b").join(partly, ["span_a", "span_b"])
     window = passage.window
     first = F.col("start") + F.col("offset")
     spans = F.when(
-        F.col("offsets").isNull(),
+        F.col("parts").isNull(),
         F.array(F.struct(F.col("start"), (F.col("start") + F.col("windows") + window - 1).alias("stop"))),
     ).otherwise(
-        F.transform("offsets", lambda o: F.struct((first - o).alias("start"), (first - o + window).alias("stop")))
+        F.transform(
+            "parts", lambda p: F.struct((first - p["high"]).alias("start"), (first - p["low"] + window).alias("stop"))
+        )
     )
     return (
         candidates.join(wholly.unionByName(single), ["span_a", "span_b"])
