@@ -26,7 +26,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read
     back: computed once, and safe from lost executors."""
     path = f"{checkpoint_dir(df.sparkSession)}/{job}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

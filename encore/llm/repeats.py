@@ -36,6 +36,7 @@ UNITS_AT_ONCE = 1 << 16
 BYTES_AT_ONCE = 1 << 22
 KEY = ["k1", "k2"]
 SPANS = "array<struct<start:int,stop:int>>"
+RUNS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 PARTS = "array<struct<low:int,high:int>>"
 
 
@@ -191,29 +192,30 @@ def _blocks(texts: DataFrame, passage: Passage, opened: list[np.ndarray]) -> Dat
     return texts.mapInArrow(task, ", ".join(f"{n} {k}" for n, k in zip(names, kinds)))
 
 
-def _partly_repeated(texts: DataFrame, passage: Passage) -> DataFrame:
+def _partly_repeated(texts: DataFrame, passage: Passage, unique: np.ndarray) -> DataFrame:
     """``span_a, span_b, parts``: repeated windows of groups whose content is
     unique as a whole, as ranges of distances to the minimiser.
 
     A block whose hull also stands in another content repeats in full, and
     one whose core is unique has no repeated window. Only the others are cut
     into smaller blocks, along with one block of each different hull that
-    shares their core.
+    shares their core. ``unique`` is a filter over ``span_a`` of the groups
+    to report; the others only bear witness.
     """
     hull, opened, found = ["hull_a", "hull_b"], [], []
     for size in passage.blocks:
         blocks = written(_blocks(texts, passage, opened), "window-blocks")
         hulls = blocks.groupBy(*hull).agg(
-            *(F.min(c).alias(c) for c in ("core", "low", "content")), F.max("content").alias("other")
+            *(F.min(c).alias(c) for c in ("core", "low", "content")),
+            (F.min("content") != F.max("content")).alias("repeated"),
         )
-        hulls = written(hulls, "window-hulls")
-        found.append(blocks.join(hulls.where("content != other").select(*hull), hull, "left_semi"))
         if size > 1:
-            cores = hulls.groupBy("core").agg(
-                F.count(F.lit(1)).alias("hulls"), F.max(F.expr("content = other")).alias("undecided")
-            )
-            undecided = hulls.join(cores.where("hulls > 1 and undecided"), "core", "left_semi")
+            hulls = written(hulls, "window-hulls")
+            cores = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls"), F.min("repeated").alias("decided"))
+            undecided = hulls.join(cores.where("hulls > 1 and not decided"), "core", "left_semi")
             opened.append(membership(undecided, F.col("content").bitwiseXOR(F.col("low"))))
+        reported = _having(blocks.select(*hull, "span_a", "span_b", "low", "high"), "span_a", unique)
+        found.append(reported.join(hulls.where("repeated").select(*hull), hull, "left_semi"))
     return (
         reduce(DataFrame.unionByName, found)
         .groupBy("span_a", "span_b")
@@ -222,10 +224,10 @@ def _partly_repeated(texts: DataFrame, passage: Passage) -> DataFrame:
 
 
 def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
-    """``k1, k2, spans``: where each text's repeated windows lie, in units.
+    """``k1, k2, spans``: the maximal runs of units that each text's repeated
+    windows cover, in order.
 
-    ``rows`` come from :func:`keyed`. Spans may overlap; texts without any
-    are left out.
+    ``rows`` come from :func:`keyed`. Texts without any are left out.
     """
     groups = written(_groups(rows, passage), "window-groups")
     common = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -253,7 +255,7 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
     asked = written(asked, "window-questions")
     texts = _having(rows.select("text", *KEY), "k1", membership(asked, F.col("k1"))).join(asked, KEY)
     texts = written(texts.select("text", "groups"), "window-texts")
-    partly = _partly_repeated(texts, passage)
+    partly = _partly_repeated(texts, passage, membership(contents.where("n = 1"), F.col("span_a")))
     wholly = contents.where("n > 1").select("span_a", "span_b", F.lit(None).cast(PARTS).alias("parts"))
     single = contents.where("n = 1").select("span_a", "span_b").join(partly, ["span_a", "span_b"])
     window = passage.window
@@ -266,13 +268,20 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
             "parts", lambda p: F.struct((first - p["high"]).alias("start"), (first - p["low"] + window).alias("stop"))
         )
     )
-    return (
+    covered = (
         candidates.join(wholly.unionByName(single), ["span_a", "span_b"])
         .select(*KEY, spans.cast(SPANS).alias("spans"))
         .groupBy(*KEY)
         .agg(F.flatten(F.collect_set("spans")).alias("spans"))
     )
 
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [[{"start": a, "stop": b} for a, b in merged(s)] for s in batch.column("spans").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("k1"), batch.column("k2"), pa.array(runs, RUNS)], [*KEY, "spans"])
+
+    return covered.mapInArrow(task, f"k1 bigint, k2 int, spans {SPANS}")
+
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
     """Overlapping or touching spans as maximal runs, in order."""
@@ -302,16 +311,15 @@ def without_repeats(
     spans = written(repeated_spans(rows, passage), "repeated-spans")
     table = membership(spans, F.col("k1"))
     kind = rows.schema["id"].dataType.simpleString()
-    runs = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = utf8(batch, "text")
-            found = [merged(s or []) for s in batch.column("spans").to_pylist()]
+            found = [[(r["start"], r["stop"]) for r in s or []] for s in batch.column("spans").to_pylist()]
             n, removed, kept = zip(*clean(texts, found)) if texts else ((), (), ())
             removed = [[{"start": a, "stop": b} for a, b in r] for r in removed]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(removed, runs), pa.array(kept, pa.binary())],
+                [batch.column("id"), pa.array(n, pa.int64()), pa.array(removed, RUNS), pa.array(kept, pa.binary())],
                 ["id", "n_units", "removed", "kept"],
             )
 
