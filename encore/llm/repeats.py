@@ -38,6 +38,10 @@ KEY = ["k1", "k2"]
 SPANS = "array<struct<start:int,stop:int>>"
 RUNS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
 PARTS = "array<struct<low:int,high:int>>"
+#: A group of windows: see :func:`encore.llm.spans.segments`.
+GROUP = {"start": "int", "windows": "int", "offset": "int", "anchor": "bigint", "span_a": "bigint", "span_b": "bigint"}
+#: An odd factor that spreads the places of one text over a filter.
+PLACE = 1640531527
 
 
 def byte_values(text: bytes) -> np.ndarray:
@@ -92,38 +96,71 @@ def keyed(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     )
 
 
+def _segments(texts: list[bytes], passage: Passage) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """Groups of windows with a common minimiser, beside the number of the
+    text each stands in. The groups of a text do not depend on its neighbours."""
+    group, owners, size = [], [], 0
+    for i, text in enumerate(texts):
+        own = passage.values(text)
+        if len(own) >= passage.window:
+            group.append(own)
+            owners.append(i)
+            size += len(own)
+        if not group or (size < UNITS_AT_ONCE and i < len(texts) - 1):
+            continue
+        lengths = np.array([len(v) for v in group])
+        for pieces in chunks(lengths, passage.window, UNITS_AT_ONCE):
+            joined = np.concatenate([group[g][a:b] for g, a, b in pieces])
+            bounds = np.cumsum([0] + [b - a for _, a, b in pieces])
+            found = segments(joined, bounds, passage.window, passage.gram)
+            found["start"] = found["start"] + np.array([a for _, a, _ in pieces])[found["piece"]]
+            yield np.array([owners[g] for g, _, _ in pieces])[found["piece"]], found
+        group, owners, size = [], [], 0
+
+
 def _groups(rows: DataFrame, passage: Passage) -> DataFrame:
     """Step 1: groups of windows with a common minimiser, of every text."""
-    names = ["start", "windows", "offset", "anchor", "span_a", "span_b"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             k1, k2 = (batch.column(c).to_numpy() for c in KEY)
-            values = (passage.values(t) for t in utf8(batch, "text"))
-            group, owners, size = [], [], 0
-            for i, own in enumerate(values):
-                if len(own) >= passage.window:
-                    group.append(own)
-                    owners.append(i)
-                    size += len(own)
-                if not group or (size < UNITS_AT_ONCE and i < batch.num_rows - 1):
-                    continue
-                lengths = np.array([len(v) for v in group])
-                for pieces in chunks(lengths, passage.window, UNITS_AT_ONCE):
-                    joined = np.concatenate([group[g][a:b] for g, a, b in pieces])
-                    bounds = np.cumsum([0] + [b - a for _, a, b in pieces])
-                    found = segments(joined, bounds, passage.window, passage.gram)
-                    text = np.array([owners[g] for g, _, _ in pieces])[found["piece"]]
-                    found["start"] = found["start"] + np.array([a for _, a, _ in pieces])[found["piece"]]
-                    columns = [k1[text], k2[text], *(found[n] for n in names[:3]), *(found[n] for n in names[3:])]
-                    types = [pa.int64(), *[pa.int32()] * 4, *[pa.int64()] * 3]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)], [*KEY, *names]
-                    )
-                group, owners, size = [], [], 0
-
-    schema = "k1 bigint, k2 int, start int, windows int, offset int, anchor bigint, span_a bigint, span_b bigint"
-    return rows.select("text", *KEY).mapInArrow(task, schema)
+            for text, found in _segments(utf8(batch, "text"), passage):
+                yield pa.RecordBatch.from_arrays([pa.array(k1[text]), pa.array(k2[text]), *_arrays(found)], [*KEY, *GROUP])
+
+    fields = ", ".join(f"{name} {kind}" for name, kind in GROUP.items())
+    return rows.select("text", *KEY).mapInArrow(task, f"k1 bigint, k2 int, {fields}")
+
+
+def _arrays(found: dict[str, np.ndarray]) -> list[pa.Array]:
+    return [pa.array(found[n].astype(np.int32 if kind == "int" else np.int64)) for n, kind in GROUP.items()]
+
+
+def _questions(rows: DataFrame, passage: Passage, anchors: np.ndarray, places: np.ndarray) -> DataFrame:
+    """``text, groups``: texts with the groups to follow up, which two filters name.
+
+    The task that reads a text finds its groups again, which costs less than
+    sending texts and groups to a common place.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            k1 = batch.column("k1").to_numpy()
+            owners, asked = [], []
+            for text, found in _segments(utf8(batch, "text"), passage):
+                keep = is_member(anchors, found["anchor"]) & is_member(places, k1[text] ^ (found["start"] * PLACE))
+                owners.append(text[keep])
+                asked.append({n: found[n][keep] for n in GROUP})
+            if not owners:
+                continue
+            which, sizes = np.unique(np.concatenate(owners), return_counts=True)
+            groups = pa.StructArray.from_arrays(
+                _arrays({n: np.concatenate([a[n] for a in asked]) for n in GROUP}), list(GROUP)
+            )
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), groups)
+            yield pa.RecordBatch.from_arrays([batch.column("text").take(pa.array(which)), lists], ["text", "groups"])
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in GROUP.items())
+    return rows.select("text", "k1").mapInArrow(task, f"text string, groups array<struct<{fields}>>")
 
 
 def _having(rows: DataFrame, column: str, table: np.ndarray, present: bool = True) -> DataFrame:
@@ -231,9 +268,10 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
     """
     groups = written(_groups(rows, passage), "window-groups")
     common = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A group is known by a hash of its place, so one number stands for it.
-    candidates = _having(groups, "anchor", membership(common, F.col("anchor"))).withColumn(
-        "place", F.xxhash64(*KEY, "start")
+    anchors = membership(common, F.col("anchor"))
+    # One number stands for the place of a group.
+    candidates = _having(groups, "anchor", anchors).withColumn(
+        "place", F.col("k1").bitwiseXOR(F.col("start").cast("bigint") * F.lit(PLACE))
     )
     content = ["anchor", "span_a", "span_b"]
     contents = written(
@@ -246,15 +284,9 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
         .where("contents > 1 and least = 1")
         .select("anchor")
     )
-    chosen = membership(contents.join(open_anchors, "anchor", "left_semi"), F.col("place"))
-    asked = (
-        _having(candidates, "place", chosen)
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "windows", "offset", *content)).alias("groups"))
-    )
-    asked = written(asked, "window-questions")
-    texts = _having(rows.select("text", *KEY), "k1", membership(asked, F.col("k1"))).join(asked, KEY)
-    texts = written(texts.select("text", "groups"), "window-texts")
+    places = membership(contents.join(open_anchors, "anchor", "left_semi"), F.col("place"))
+    asked = membership(_having(candidates, "place", places), F.col("k1"))
+    texts = written(_questions(_having(rows.select("text", *KEY), "k1", asked), passage, anchors, places), "window-texts")
     partly = _partly_repeated(texts, passage, membership(contents.where("n = 1"), F.col("span_a")))
     wholly = contents.where("n > 1").select("span_a", "span_b", F.lit(None).cast(PARTS).alias("parts"))
     single = contents.where("n = 1").select("span_a", "span_b").join(partly, ["span_a", "span_b"])

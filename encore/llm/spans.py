@@ -17,6 +17,8 @@ import numpy as np
 U64 = np.uint64
 #: The odd multiplier of the rolling hash.
 MULTIPLIER = 0x9E3779B97F4A7C15
+#: Bits for a unit's place in one call of :func:`segments`.
+PLACE_BITS = 18
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -115,7 +117,8 @@ def segments(values: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     """
     grams = Grams(values)
     keys = grams.all(gram)
-    low = U64((1 << int(len(keys)).bit_length()) - 1)
+    # As many bits for places in every call, so equal windows are cut alike.
+    low = U64((1 << max(PLACE_BITS, len(keys).bit_length())) - 1)
     packed = (keys & ~low) | np.arange(len(keys), dtype=U64)
     place = (sliding_min(packed, window - gram + 1) & low).astype(np.int64)
     inside = np.zeros(len(place) + 1, dtype=np.int8)
