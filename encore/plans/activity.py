@@ -110,7 +110,7 @@ def track_reach_sketches(notifications: DataFrame, lg_k: int = 12) -> DataFrame:
     groups keep a compact list of hashes, so a track listed by a handful of
     playlists costs a few bytes, not a full register array.
     """
-    e = entries(snapshots(notifications)).select(
+    e = entries(snapshots(notifications, "id")).select(
         utc_month("captured_at").alias("month"), "track_id", "playlist_id"
     )
     return e.groupBy("month", "track_id").agg(
@@ -172,7 +172,7 @@ def track_audience_reach(playlists: DataFrame, notifications: DataFrame) -> Data
     track and month however many snapshots listed it.
     """
     listed = (
-        entries(snapshots(notifications))
+        entries(snapshots(notifications, "id"))
         .select(utc_month("captured_at").alias("month"), "track_id", "playlist_id")
         .distinct()
     )

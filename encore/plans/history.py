@@ -20,16 +20,19 @@ from pyspark.sql import functions as F
 from encore.functions.time import utc_date, utc_hour, utc_month, utc_week
 from encore.operators.normalize import snapshot_items
 from encore.operators.sequence import sequence_within
+from encore.schemas import RAW, raw_with_track
 from encore.session import ensure_checkpoint_dir
 from encore.sources.snapshots import raw_json_scan, valid_snapshots
 
 KEY = ["playlist_id", "seq", "track_id"]
 
 
-def snapshots(notifications: DataFrame) -> DataFrame:
+def snapshots(notifications: DataFrame, *track_fields: str) -> DataFrame:
     """Distinct valid snapshots: ``path, playlist_id, captured_at, items,
-    total, item_count``."""
-    return valid_snapshots(notifications).select(
+    total, item_count``. With ``track_fields`` the items hold only those
+    fields of their tracks, so no more of a document is shuffled."""
+    schema = raw_with_track(*track_fields) if track_fields else RAW
+    return valid_snapshots(notifications, schema).select(
         "path", "playlist_id", "captured_at", "items", "total", "item_count"
     )
 
@@ -74,7 +77,7 @@ def snapshot_rows(notifications: DataFrame, *fields: str) -> DataFrame:
     that use the snapshots along several branches read these rows from the
     shared checkpoint folder instead of parsing the documents again.
     """
-    docs = snapshots(notifications)
+    docs = snapshots(notifications, *[ITEM_FIELDS[f].split(".")[2] for f in fields])
     exploded = docs.select(
         "path",
         "playlist_id",
@@ -324,7 +327,7 @@ def playlist_overlap(notifications: DataFrame, min_shared: int = 5) -> DataFrame
 def track_daily_popularity(notifications: DataFrame) -> DataFrame:
     """Per track and UTC day: distinct snapshots listing it and the range
     and mean of its popularity over those entries."""
-    e = entries(snapshots(notifications)).select(
+    e = entries(snapshots(notifications, "id", "popularity")).select(
         "track_id", "path", utc_date("captured_at").alias("day"),
         F.col("item.track.popularity").alias("popularity"),
     )
@@ -340,7 +343,7 @@ def track_records(notifications: DataFrame) -> DataFrame:
     """Chart record of every track on every playlist: debut, peak, last
     listing and days listed. Positions count from 0 at the top; absences in
     between start no new record."""
-    e = entries(snapshots(notifications)).select("playlist_id", "track_id", "captured_at", "item_pos")
+    e = entries(snapshots(notifications, "id")).select("playlist_id", "track_id", "captured_at", "item_pos")
     records = e.groupBy("playlist_id", "track_id").agg(
         F.min(F.struct("captured_at", "item_pos")).alias("debut"),
         F.min(F.struct("item_pos", "captured_at")).alias("peak"),
@@ -387,7 +390,7 @@ def growth_by_month(followers: DataFrame, notifications: DataFrame) -> DataFrame
 def popularity_week_over_week(notifications: DataFrame) -> DataFrame:
     """Weekly mean popularity per track and its change from the track's
     previous listed week (gaps allowed)."""
-    e = entries(snapshots(notifications)).select(
+    e = entries(snapshots(notifications, "id", "popularity")).select(
         "track_id", utc_week("captured_at").alias("week"),
         F.col("item.track.popularity").alias("popularity"),
     )
@@ -409,7 +412,7 @@ def popularity_week_over_week(notifications: DataFrame) -> DataFrame:
 def monthly_track_rank(notifications: DataFrame, top: int = 20) -> DataFrame:
     """Tracks per UTC month with the ``top`` highest mean popularities,
     equal means sharing a dense rank."""
-    e = entries(snapshots(notifications)).select(
+    e = entries(snapshots(notifications, "id", "popularity")).select(
         "track_id", utc_month("captured_at").alias("month"),
         F.col("item.track.popularity").alias("popularity"),
     )
@@ -461,7 +464,7 @@ def monthly_distinct_tracks(notifications: DataFrame) -> DataFrame:
 def track_attribute_drift(notifications: DataFrame) -> DataFrame:
     """Tracks whose name or duration differs between entries, with the
     names of their first and last entry in capture order."""
-    e = entries(snapshots(notifications)).select(
+    e = entries(snapshots(notifications, "id", "name", "duration_ms")).select(
         "track_id",
         F.col("item.track.name").alias("name"),
         F.col("item.track.duration_ms").alias("duration_ms"),

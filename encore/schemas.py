@@ -51,6 +51,14 @@ RAW = T.StructType(
     ]
 )
 
+
+def raw_with_track(*fields: str) -> T.StructType:
+    """RAW with only the named fields of each entry's track."""
+    track = T.StructType([TRACK[f] for f in fields])
+    items = T.ArrayType(T.StructType([T.StructField("track", track)]))
+    return T.StructType([T.StructField("items", items), RAW["total"], RAW[CORRUPT_FIELD]])
+
+
 # Staging columns in feed order; CSV feeds bind their fields by position.
 SONG_COLUMNS = [
     "song_id",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from encore.functions import paths, text
 from encore.schemas import CORRUPT_FIELD, RAW
@@ -37,16 +38,17 @@ def _complete_object(body: Column, doc: Column) -> Column:
     )
 
 
-def parse_notifications(notifications: DataFrame) -> DataFrame:
+def parse_notifications(notifications: DataFrame, schema: StructType = RAW) -> DataFrame:
     """One row per notification, with path lineage and the parsed document.
 
     Columns: ``path, landed_at, playlist_id, captured_at, is_snapshot,
     parsed, items, total, item_count``. ``items`` is null when the body does
-    not parse or has no ``items`` array; ``item_count`` is its length.
+    not parse or has no ``items`` array; ``item_count`` is its length. A
+    smaller ``schema`` than RAW builds only the fields a report reads.
     """
     doc = F.from_json(
         F.col("body"),
-        RAW,
+        schema,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"},
     )
     parsed = notifications.select(
@@ -71,24 +73,24 @@ def parse_notifications(notifications: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_documents(notifications: DataFrame) -> DataFrame:
+def snapshot_documents(notifications: DataFrame, schema: StructType = RAW) -> DataFrame:
     """Distinct snapshot files (exact inbox path shape), one row per path.
 
     Repeated notifications of one path are copies of the same file, so one
     of them is kept. Validity of the body is reported, not required:
     ``parsed`` and ``items`` tell whether the document is usable.
     """
-    docs = parse_notifications(notifications.where(paths.is_snapshot_path("path")))
+    docs = parse_notifications(notifications.where(paths.is_snapshot_path("path")), schema)
     return docs.drop("landed_at").dropDuplicates(["path"])
 
 
-def valid_snapshots(notifications: DataFrame) -> DataFrame:
+def valid_snapshots(notifications: DataFrame, schema: StructType = RAW) -> DataFrame:
     """Snapshots whose body parses with an ``items`` array, one row per path.
 
     These are the snapshots the history reports work on: a playlist's
     contents at its capture time. Empty snapshots (``items: []``) are kept.
     """
-    return snapshot_documents(notifications).where(F.col("items").isNotNull())
+    return snapshot_documents(notifications, schema).where(F.col("items").isNotNull())
 
 
 def raw_json_scan(notifications: DataFrame) -> DataFrame:

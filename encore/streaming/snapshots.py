@@ -112,7 +112,7 @@ def stream_playlist_changes(
         if epoch in indexed:
             fresh = spark.read.parquet(indexed[epoch])
         else:
-            snaps = history.snapshots(batch).select("path", "playlist_id", "captured_at", "items")
+            snaps = history.snapshots(batch, "id").select("path", "playlist_id", "captured_at", "items")
             earlier = [folder for n, folder in indexed.items() if n < epoch]
             if earlier:
                 snaps = snaps.join(spark.read.parquet(*earlier).select("path"), "path", "left_anti")

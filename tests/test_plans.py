@@ -13,6 +13,8 @@ import pytest
 
 from compare import data_dir
 from encore import queries as Q
+from encore.plans import history
+from encore.session import read_table
 
 WRITING = {
     "refresh_star",
@@ -50,3 +52,9 @@ def test_scans_read_only_needed_columns(spark):
     plan = physical_plan(Q.average_song_duration(spark, data_dir("sf0.001")))
     schemas = [part.split("]")[0] for part in plan.split("ReadSchema: ")[1:]]
     assert schemas and all("song_name" not in s and "url" not in s for s in schemas), schemas
+
+
+def test_snapshots_carry_only_the_fields_asked_for(spark):
+    files = read_table(spark, data_dir("sf0.001"), "snapshot_files")
+    items = history.snapshots(files, "id", "popularity").schema["items"].dataType.simpleString()
+    assert items == "array<struct<track:struct<id:string,popularity:bigint>>>"
