@@ -16,28 +16,51 @@ from pyspark.sql import functions as F
 from encore.llm.columns import written
 from encore.session import read_table
 
-#: Kind, pattern, the group that is the credential, and its least length. A
-#: match whose group is shorter is dropped. Order breaks ties between spans.
+#: A line break in a key, also one written as an escape in a string literal.
+BREAK = r"(?:\s|\\++[nrt]?+)"
+KEY_END = r"-----END [A-Z ]*PRIVATE KEY-----"
+#: All that stands between the first and last line of a private key.
+KEY_BODY = rf"(?:[^-\s\\]++|{BREAK}++(?!-----END )|-(?!----(?:BEGIN|END) ))*+(?={BREAK}*+{KEY_END})"
+#: The body of a key whose last line is missing: long runs of base64 and
+#: lines of nothing else, quoted or not, after the fields of encrypted keys.
+TORN_BODY = (
+    rf"(?:(?:Proc-Type|DEK-Info):\x20?+[A-Za-z0-9,-]++{BREAK}++)*+"
+    rf"""(?:(?:["'+,>]|{BREAK})*+(?:[A-Za-z0-9+/=]{{24,}}+|[A-Za-z0-9+/=]++(?=["'+,;\x20\t\r]*+(?:[\n\\]|\z))))*+"""
+)
+
+#: Kind, pattern, the group that is the credential, its least length, and the
+#: group that follows it, if any. A match whose credential is shorter is
+#: dropped. Order breaks ties between spans.
 PATTERNS = (
     (
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
+        None,
+    ),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20, None),
+    ("hex", r"[0-9a-f]{24,}", 0, 24, None),
+    (
+        "key_block",
+        rf"-----BEGIN [A-Z ]*PRIVATE KEY-----{BREAK}*+({KEY_BODY}|{TORN_BODY})({BREAK}*+{KEY_END})?+",
+        1,
+        1,
+        2,
     ),
-    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
-    ("hex", r"[0-9a-f]{24,}", 0, 24),
-    ("key_block", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
-SPAN = "array<struct<start:int,rank:int,stop:int,value_start:int,value:string>>"
+SPAN = "array<struct<start:int,rank:int,stop:int,value_start:int,value_stop:int,value:string>>"
 
 
-def _spans(matches: Column, text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
+def _spans(
+    matches: Column, text: Column, rank: int, pattern: str, group: int, least: int, after: int | None
+) -> Column:
     """Where ``matches`` stand in ``text``, in code points.
 
     Splitting at the pattern gives the text between matches, so a match
-    starts after all earlier gaps and matches.
+    starts after all earlier gaps and matches. Values are hashed without
+    line breaks, which only keys have: copies of a key may be wrapped anew.
     """
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
@@ -47,12 +70,14 @@ def _spans(matches: Column, text: Column, rank: int, pattern: str, group: int, l
         start = seen["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["match"])
         value = F.regexp_extract(pair["match"], pattern, group)
+        value_stop = stop if after is None else stop - F.length(F.regexp_extract(pair["match"], pattern, after))
         span = F.struct(
             start.alias("start"),
             F.lit(rank).alias("rank"),
             stop.alias("stop"),
-            (stop - F.length(value)).alias("value_start"),
-            F.sha2(value, 256).alias("value"),
+            (value_stop - F.length(value)).alias("value_start"),
+            value_stop.alias("value_stop"),
+            F.sha2(F.regexp_replace(value, BREAK, ""), 256).alias("value"),
         )
         more = F.when(F.length(value) >= least, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(stop.alias("at"), F.concat(F.coalesce(seen["found"], F.array().cast(SPAN)), more).alias("found"))
@@ -65,7 +90,7 @@ def find_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     names = [f"_matches_{kind}" for kind, *_ in PATTERNS]
     out = docs.withColumns(
-        {name: F.regexp_extract_all(body, F.lit(p), 0) for name, (_, p, _, _) in zip(names, PATTERNS)}
+        {name: F.regexp_extract_all(body, F.lit(p), 0) for name, (_, p, *_) in zip(names, PATTERNS)}
     )
     found = [
         F.when(F.size(name) > 0, _spans(F.col(name), body, rank, *rule[1:])).otherwise(F.array().cast(SPAN))
@@ -99,7 +124,7 @@ def scan_secrets(
     """Per row of ``docs``: its id, ``text_hash``, ``spans`` and ``live_spans``.
 
     A span has ``start`` and ``stop`` in code points, the ``rank`` of its kind
-    in ``PATTERNS``, where its ``value`` starts and the value's hash.
+    in ``PATTERNS``, where its ``value`` starts and stops and the value's hash.
     ``live_spans`` are those whose value fewer than ``shared_by`` owners have.
     Null and empty texts have none; null owners count as one owner; repeated
     rows each come out. An empty table gives an empty result.
@@ -150,7 +175,7 @@ def redact_live(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "doc_i
     body = F.col(text)
 
     def step(seen: Column, span: Column) -> Column:
-        start, stop = span["value_start"], span["stop"]
+        start, stop = span["value_start"], span["value_stop"]
         before = F.concat(seen["out"], F.substring(body, seen["at"] + 1, start - seen["at"]), F.lit(mask))
         return F.struct(
             F.greatest(seen["at"], stop).alias("at"),
@@ -158,7 +183,7 @@ def redact_live(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "doc_i
         )
 
     by_value = F.array_sort(
-        F.transform("_live", lambda s: F.struct(s["value_start"].alias("value_start"), s["stop"].alias("stop")))
+        F.transform("_live", lambda s: F.struct(s["value_start"].alias("value_start"), s["value_stop"].alias("value_stop")))
     )
     masked = F.aggregate(
         by_value,
