@@ -4,8 +4,9 @@ The best segmentation of a word has the highest sum of piece scores. An
 Aho-Corasick automaton lists every vocabulary piece that ends at each
 character; a running table keeps, for each end, the best score and how many
 pieces lead there. Equal scores go to the segmentation whose last piece is
-longer, as unigram tokenizers do. Words repeat, so each worker remembers the
-counts of words it has seen.
+longer, as unigram tokenizers do. Characters that no piece covers become one
+piece per UTF-8 byte where the model has byte pieces. Words repeat, so each
+worker remembers the counts of words it has seen.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def vocabulary(path: str) -> list[tuple[str, float]]:
     """Pieces of a sentencepiece model with log-probabilities.
 
     The file orders pieces by frequency but has no probabilities; they follow
-    Zipf's law over that order. Control pieces are left out.
+    Zipf's law over that order. Control pieces are left out, and so are byte
+    pieces, which never match text: see :func:`has_byte_pieces`.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [
@@ -44,10 +46,21 @@ def vocabulary(path: str) -> list[tuple[str, float]]:
     return [(piece, -math.log(i + 1) - total) for i, piece in enumerate(pieces)]
 
 
+def has_byte_pieces(path: str) -> bool:
+    """Whether a sentencepiece model spells unknown characters in bytes."""
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    return any(model.is_byte(i) for i in range(model.get_piece_size()))
+
+
 class PieceCounter(dict):
-    """Number of pieces of each word, found when first asked for."""
+    """Number of pieces of each word, found when first asked for.
+
+    An unknown character counts as its UTF-8 bytes; without ``byte_pieces``,
+    neighbouring unknown characters are one piece.
+    """
 
-    def __init__(self, pieces: list[tuple[str, float]]):
+    def __init__(self, pieces: list[tuple[str, float]], byte_pieces: bool = True):
+        self.byte_pieces = byte_pieces
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             self.automaton.add_word(piece, (len(piece), score))
@@ -62,7 +75,7 @@ class PieceCounter(dict):
         return count
 
     def count(self, word: str) -> int:
-        """Pieces of the best segmentation; neighbouring unknown characters are one."""
+        """Pieces of the best segmentation."""
         n = len(word)
         ends: list[list[tuple[int, float]]] = [[] for _ in range(n)]
         for end, match in self.automaton.iter(word):
@@ -77,7 +90,8 @@ class PieceCounter(dict):
                 if scores[start] + score > best:
                     best, count, is_unknown = scores[start] + score, counts[start] + 1, False
             if word[end] not in self.single and scores[end] + self.unknown > best:
-                best, count, is_unknown = scores[end] + self.unknown, counts[end] + (not open_end[end]), True
+                more = len(word[end].encode()) if self.byte_pieces else not open_end[end]
+                best, count, is_unknown = scores[end] + self.unknown, counts[end] + more, True
             scores.append(best)
             counts.append(count)
             open_end.append(is_unknown)
@@ -103,7 +117,7 @@ def count_tokens(docs: DataFrame, model_path: str, id_column: str = "doc_id", te
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if model_path not in _loaded:
-            _loaded[model_path] = PieceCounter(vocabulary(model_path))
+            _loaded[model_path] = PieceCounter(vocabulary(model_path), has_byte_pieces(model_path))
         count = _loaded[model_path].of_text
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
