@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,36 @@ def written(df: DataFrame, job: str) -> DataFrame:
     back: computed once, and safe from lost executors."""
     path = f"{checkpoint_dir(df.sparkSession)}/{job}/{uuid.uuid4().hex}"
     df.write.parquet(path, compression="zstd")
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+#: Where :func:`written` put the tables that are still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`written` made, once nothing reads them any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str, heavy: int = 1000) -> DataFrame:
+    """``rows`` joined to ``table`` (one row per ``key``) where some keys hold
+    a large share of the rows.
+
+    ``count`` is the column of ``table`` with each key's number of rows; it is
+    left out of the result. Keys with more than one in ``heavy`` of all rows
+    number fewer than ``heavy``, so they are broadcast; the others are shuffled.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    often = F.col(count) > total / heavy
+    few, many = table.where(often).drop(count), table.where(~often).drop(count)
+    spread = rows.join(F.broadcast(few), key)
+    return spread.unionByName(rows.join(F.broadcast(few.select(key)), key, "left_anti").join(many, key))
 
 
 def membership(df: DataFrame, key: Column, bits: int = 1 << 25) -> np.ndarray:
