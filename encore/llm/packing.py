@@ -8,8 +8,9 @@ with the room left in each dimension, so scarce room weighs less and pieces
 that fit its shape come first.
 
 Examples longer than a sequence are cut. A gap that no piece fits is filled
-by cutting one, and what remains at the end goes into sequences whose lengths
-are powers of two, so next to nothing is padding. Each task packs the rows it
+by cutting one. What another limit keeps short of tokens, and what remains at the
+end, goes into sequences whose lengths are powers of two, so next to nothing is
+padding. Each task packs the rows it
 reads; nothing is shuffled.
 """
 
@@ -60,46 +61,79 @@ class Piece:
         return front, Piece(self.doc, at, self.stop, self.answer) if at < self.stop else None
 
 
-def place(pieces: list[Piece], limits: Limits) -> Iterator[list[Piece]]:
-    """Sequences of pieces by the dot-product heuristic.
+class _Waiting:
+    """Pieces that wait for a place, by demand.
+
+    Pieces of equal demand are equally good, so a choice looks at each different
+    demand once, however many pieces wait.
+    """
+
+    def __init__(self, pieces: list[Piece]):
+        self.number: dict[tuple[int, int], int] = {}
+        self.pieces: list[list[Piece]] = []
+        #: Tokens and loss-bearing tokens by demand; infinite where none waits.
+        self.tokens, self.loss = np.full((2, 256), np.inf)
+        self.left = 0
+        for piece in pieces:
+            self.add(piece)
+
+    def add(self, piece: Piece) -> None:
+        demand = piece.demand[0], piece.demand[2]
+        at = self.number.setdefault(demand, len(self.pieces))
+        if at == len(self.pieces):
+            self.pieces.append([])
+            if at == len(self.tokens):
+                empty = np.full(at, np.inf)
+                self.tokens, self.loss = np.concatenate([self.tokens, empty]), np.concatenate([self.loss, empty])
+        self.pieces[at].append(piece)
+        self.tokens[at], self.loss[at] = demand
+        self.left += 1
+
+    def take(self, at: int) -> Piece:
+        piece = self.pieces[at].pop()
+        if not self.pieces[at]:
+            self.tokens[at] = np.inf
+        self.left -= 1
+        return piece
+
+    def best(self, tokens: int, loss: int, limits: Limits) -> int | None:
+        """The demand that fits and has the largest dot product with the room
+        left, each dimension as a share of its limit. A piece is one segment,
+        which adds the same to all."""
+        fits = (self.tokens <= tokens) & (self.loss <= loss)
+        weight = tokens / limits.tokens**2, loss / limits.loss_tokens**2
+        score = np.where(fits, self.tokens, -1.0) * weight[0] + np.where(fits, self.loss, 0.0) * weight[1]
+        at = int(score.argmax())
+        return at if fits[at] else None
+
+    def longest(self) -> int:
+        return int(np.where(np.isfinite(self.tokens), self.tokens, -1.0).argmax())
+
+
+def place(pieces: list[Piece], limits: Limits) -> Iterator[tuple[list[Piece], bool]]:
+    """Sequences of pieces by the dot-product heuristic, and whether each is full.
 
     Pieces each fit an empty sequence. Every token of every piece comes out
-    exactly once; only the last sequence may be far from full.
+    exactly once. A sequence is full if one of its dimensions is; only the last
+    may not be.
     """
-    room = np.array([limits.tokens, limits.segments, limits.loss_tokens], dtype=np.float64)
-    demand = np.array([p.demand for p in pieces], dtype=np.float64).reshape(-1, 3) / room
-    order = np.argsort(-demand[:, 0], kind="stable")
-    pieces, demand = [pieces[i] for i in order], demand[order]
-    waiting = np.ones(len(pieces), dtype=bool)
-    left_over = len(pieces)
-    first = 0
-    while left_over:
-        left, chosen = np.ones(3), []
-        while left_over:
-            while not waiting[first]:
-                first += 1
-            view = demand[first:]
-            fits = waiting[first:] & (view <= left + 1e-9).all(axis=1)
-            score = np.where(fits, view @ left, -1.0)
-            best = int(score.argmax())
-            if score[best] >= 0:
-                best += first
-                chosen.append(pieces[best])
-                left = left - demand[best]
-                waiting[best] = False
-                left_over -= 1
-                continue
-            tokens, segments, loss = np.rint(left * room).astype(int)
-            if tokens >= limits.shortest_cut and segments and loss >= limits.shortest_cut:
-                front, rest = pieces[first].cut(int(tokens), int(loss))
-                chosen.append(front)
-                if rest is None:
-                    waiting[first] = False
-                    left_over -= 1
-                else:
-                    pieces[first], demand[first] = rest, np.array(rest.demand) / room
-            break
-        yield chosen
+    waiting = _Waiting(pieces)
+    while waiting.left:
+        tokens, segments, loss = limits.tokens, limits.segments, limits.loss_tokens
+        chosen = []
+        while waiting.left and segments:
+            at = waiting.best(tokens, loss, limits)
+            if at is not None:
+                piece = waiting.take(at)
+            elif min(tokens, loss) >= limits.shortest_cut:
+                piece, rest = waiting.take(waiting.longest()).cut(tokens, loss)
+                if rest:
+                    waiting.add(rest)
+            else:
+                break
+            chosen.append(piece)
+            tokens, segments, loss = tokens - piece.demand[0], segments - 1, loss - piece.demand[2]
+        yield chosen, not segments or min(tokens, loss) < limits.shortest_cut
 
 
 def powers_of_two(pieces: list[Piece]) -> Iterator[list[Piece]]:
@@ -162,11 +196,11 @@ def pack(
             nonlocal keys, ids, pieces, held, next_id
             out: list[tuple] = []
             again: list[Piece] = []
-            for sequence in place(pieces, limits):
+            for sequence, full in place(pieces, limits):
                 used = sum(p.stop - p.start for p in sequence)
                 if used > limits.tokens - limits.shortest_cut or used & (used - 1) == 0:
                     done = [sequence]
-                elif last:
+                elif full or last:
                     done = list(powers_of_two(sequence))
                 else:
                     again += sequence

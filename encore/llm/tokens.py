@@ -21,6 +21,9 @@ GAP = re.compile(r"(?<=\S) (?=\S)")
 DOUBLE = re.compile(r"\s\s|^\s|\s$")
 #: Words whose ids a worker keeps; the table starts anew beyond that.
 KNOWN_WORDS = 1 << 20
+#: Longer stretches without a single space between words go to the whole
+#: tokenizer: the fast one cannot split very long runs of white space.
+LONGEST_WORD = 1 << 16
 
 
 def _byte_characters() -> dict[str, int]:
@@ -34,10 +37,12 @@ def _byte_characters() -> dict[str, int]:
 class _Known(dict):
     """Ids (little-endian, 32 bits each) of words, found when first asked for."""
 
-    def __init__(self, encode, before: str):
-        self.encode, self.before = encode, before
+    def __init__(self, encode, whole, before: str):
+        self.encode, self.whole, self.before = encode, whole, before
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > LONGEST_WORD:
+            return array("I", self.whole.encode(self.before + word, add_special_tokens=False).ids).tobytes()
         if len(self) >= KNOWN_WORDS:
             self.clear()
         ids = self[word] = array("I", self.encode(self.before + word)).tobytes()
@@ -60,8 +65,8 @@ class WordTokenizer:
         }
         merges = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.whole = Tokenizer.from_file(path)
-        self.first = _Known(merges.encode_ordinary, "")
-        self.later = _Known(merges.encode_ordinary, " ")
+        self.first = _Known(merges.encode_ordinary, self.whole, "")
+        self.later = _Known(merges.encode_ordinary, self.whole, " ")
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
