@@ -324,6 +324,48 @@ def playlist_overlap(notifications: DataFrame, min_shared: int = 5) -> DataFrame
     )
 
 
+def related_tracks(notifications: DataFrame, min_shared: int = 2, k: int = 10) -> DataFrame:
+    """Per track, the ``k`` tracks most similar to it by the playlists whose
+    current contents hold them: ``track_id, rank, related_track_id, shared,
+    similarity`` (playlists with both, over playlists with either).
+
+    Pairs are formed within a playlist, whose snapshot is one page of entries, so
+    a track that most playlists hold meets its partners in as many tasks as there
+    are playlists. Tracks on fewer than ``min_shared`` playlists pair with none
+    and go first. Ranking keeps ``k`` rows per track before it shuffles.
+    """
+    rows = snapshot_rows(notifications, "track_id")
+    current = (
+        rows.join(_latest_paths(rows), "path", "left_semi")
+        .where(F.col("track_id").isNotNull())
+        .select("playlist_id", "track_id")
+        .distinct()
+    )
+    held = current.groupBy("track_id").agg(F.count(F.lit(1)).alias("playlists")).where(F.col("playlists") >= min_shared)
+    known = current.join(held, "track_id").checkpoint()
+    a = known.select("playlist_id", F.col("track_id").alias("a"), F.col("playlists").alias("of_a"))
+    b = known.select("playlist_id", F.col("track_id").alias("b"), F.col("playlists").alias("of_b"))
+    pairs = (
+        a.join(b, "playlist_id")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b", "of_a", "of_b")
+        .agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+        .withColumn("similarity", F.col("shared") / (F.col("of_a") + F.col("of_b") - F.col("shared")))
+    )
+    ways = F.array(
+        F.struct(F.col("a").alias("track_id"), F.col("b").alias("related_track_id")),
+        F.struct(F.col("b").alias("track_id"), F.col("a").alias("related_track_id")),
+    )
+    best = Window.partitionBy("track_id").orderBy(F.desc("similarity"), "related_track_id")
+    return (
+        pairs.select(F.inline(ways), "shared", "similarity")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("track_id", "rank", "related_track_id", "shared", "similarity")
+    )
+
+
 def track_daily_popularity(notifications: DataFrame) -> DataFrame:
     """Per track and UTC day: distinct snapshots listing it and the range
     and mean of its popularity over those entries."""

@@ -39,17 +39,6 @@ def run_stamp(when: dt.datetime | None = None) -> str:
     return when.astimezone(dt.timezone.utc).strftime(STAMP_FORMAT)
 
 
-def _fresh_keys(spark: SparkSession, keys: DataFrame, store: TableStore, ledger: str, key: str) -> DataFrame:
-    """Distinct ``key`` values not yet in the ledger, checkpointed so the
-    batch is fixed before anything is written."""
-    ensure_checkpoint_dir(spark)
-    done = store.parts(ledger)
-    fresh = keys.select(key).distinct()
-    if done is not None:
-        fresh = fresh.join(done.select(key), key, "left_anti")
-    return fresh.checkpoint()
-
-
 @dataclass(frozen=True)
 class Batch:
     """One batch of input files: its number, run stamp and paths."""
@@ -81,8 +70,8 @@ def open_batch(
     writing its outputs a second time. With ``key`` (a micro-batch number)
     that batch is opened or resumed.
     """
-    logged = store._committed_numbers(log)
-    finished = store._committed_numbers(done)
+    logged = store.committed_numbers(log)
+    finished = store.committed_numbers(done)
     if key is None:
         pending = sorted(n for n in logged if n not in finished)
         key = pending[0] if pending else max([*logged, *finished, -1]) + 1
@@ -151,10 +140,15 @@ def consume(spark: SparkSession, notifications: DataFrame, root: str, run: Norma
     store.append("consumed", run.consumed, run.key)
 
 
-def archive_files(store: TableStore, notifications: DataFrame, consumed: DataFrame, key: int | None = None) -> None:
-    """One archive row per consumed file: ``archived_path``, ``path`` and its body."""
+def archive_files(
+    store: TableStore, notifications: DataFrame, consumed: DataFrame, key: int, table: str = "archive"
+) -> None:
+    """One archive row per consumed file: ``archived_path``, ``path`` and its body.
+
+    ``key`` numbers the batch within ``table``, so a repeated batch adds nothing.
+    """
     bodies = notifications.join(consumed.select("path"), "path", "left_semi").groupBy("path").agg(F.first("body").alias("body"))
-    store.append("archive", bodies.select(paths.archived_path("path").alias("archived_path"), "path", "body"), key)
+    store.append(table, bodies.select(paths.archived_path("path").alias("archived_path"), "path", "body"), key)
 
 
 def write_feeds(
@@ -287,9 +281,13 @@ def archive_consumed(
     """
     store = TableStore(spark, root)
     due = notifications.where(F.col("landed_at") <= F.lit(cutoff))
-    fresh = _fresh_keys(spark, due, store, "archived", "path")
-    archive_files(store, due, fresh)
-    store.append("archived", fresh.select("path", paths.archived_path("path").alias("archived_path")))
+    # Batches that an earlier run left between the copy and the record come first.
+    stopped = store.committed_numbers("archive_log").keys() - store.committed_numbers("archived").keys()
+    for _ in range(len(stopped) + 1):
+        batch = open_batch(spark, store, due, "archived", run_stamp(), log="archive_log")
+        archive_files(store, notifications, batch.paths, batch.key, table="archived_files")
+        archived = paths.archived_path("path").alias("archived_path")
+        store.append("archived", batch.paths.select("path", archived), batch.key)
     done = store.parts("archived").select("path", F.lit(True).alias("_done"))
     every = notifications.select("path").distinct()
     status = every.join(done, "path", "left")
@@ -340,12 +338,6 @@ def load_staging(
     return out
 
 
-def staging_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three staging tables as loaded below ``root``."""
-    store = TableStore(spark, root)
-    return {t: store.parts(t) for t in ("staged_songs", "staged_albums", "staged_artists")}
-
-
 def conform_staged_songs(
     spark: SparkSession, staged_songs: DataFrame, root: str, strict: bool = False
 ) -> DataFrame:

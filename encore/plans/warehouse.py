@@ -67,7 +67,7 @@ class TableStore:
                 found.append((int(m.group(1)), f"{folder}/{child}"))
         return sorted(found)
 
-    def _committed_numbers(self, name: str) -> dict[int, str]:
+    def committed_numbers(self, name: str) -> dict[int, str]:
         """Number -> folder of the first committed attempt of each number."""
         out: dict[int, str] = {}
         for n, folder in self._numbered(name):
@@ -77,14 +77,14 @@ class TableStore:
 
     def committed(self, name: str) -> list[str]:
         """Folders of committed versions (or parts) of a table, oldest first."""
-        return [folder for _, folder in sorted(self._committed_numbers(name).items())]
+        return [folder for _, folder in sorted(self.committed_numbers(name).items())]
 
     def _next(self, name: str) -> int:
         numbered = self._numbered(name)
         return numbered[-1][0] + 1 if numbered else 0
 
     def current_number(self, name: str) -> int | None:
-        committed = self._committed_numbers(name)
+        committed = self.committed_numbers(name)
         return max(committed) if committed else None
 
     def current(self, name: str) -> DataFrame | None:
@@ -96,7 +96,7 @@ class TableStore:
         self, name: str, prefix: str, number: int | None, df: DataFrame, fmt: str = "parquet"
     ) -> str:
         number = self._next(name) if number is None else number
-        existing = self._committed_numbers(name).get(number)
+        existing = self.committed_numbers(name).get(number)
         if existing is not None:
             return existing
         target = f"{self.root}/{name}/{prefix}={number}.{uuid.uuid4().hex[:12]}"
@@ -130,21 +130,29 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.spark = spark
 
-    def merge_rows(self, delta: Star) -> None:
-        """Merge prepared rows: ``delta`` dimensions carry ``_order``
-        lineage, its fact holds candidate rows (one per key). Dimensions
-        are published first (albums, artists, songs), then new fact keys."""
-        for name in ("dim_albums", "dim_artists", "dim_songs"):
-            keys, values = DIMENSIONS[name]
-            rows = delta.table(name)
-            current = self.store.current(name)
-            if current is None:
-                current = rows.limit(0)
-            self.store.publish(name, upsert_latest(current, rows, keys, values))
+    def merge_dimension(self, name: str, rows: DataFrame) -> DataFrame:
+        """Merge rows that carry ``_order`` lineage, one per key, into one
+        dimension; returns its declared columns."""
+        keys, values = DIMENSIONS[name]
+        current = self.store.current(name)
+        merged = rows if current is None else upsert_latest(current, rows, keys, values)
+        self.store.publish(name, merged)
+        return self.store.current(name).select(*keys, *values)
+
+    def merge_fact(self, rows: DataFrame) -> DataFrame:
+        """Append candidate rows, one per key, whose keys the fact lacks."""
         fact = self.store.parts("fact_songs")
-        candidates = delta.fact_songs.select(*FACT_COLUMNS)
+        candidates = rows.select(*FACT_COLUMNS)
         fresh = candidates if fact is None else insert_new(fact, candidates, FACT_KEYS)
         self.store.append("fact_songs", fresh.select(*FACT_COLUMNS))
+        return self.store.parts("fact_songs").select(*FACT_COLUMNS)
+
+    def merge_rows(self, delta: Star) -> None:
+        """Merge the prepared rows of all four tables: dimensions first
+        (albums, artists, songs), then new fact keys."""
+        for name in ("dim_albums", "dim_artists", "dim_songs"):
+            self.merge_dimension(name, delta.table(name))
+        self.merge_fact(delta.fact_songs)
 
     def merge(self, staged_songs: DataFrame, staged_albums: DataFrame, staged_artists: DataFrame) -> None:
         """Merge staged rows into the published star; staged songs the fact

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import normalize
-from encore.plans import activity, history, ingest, reports, staging
+from encore.plans import accounting, activity, compaction, history, ingest, publishing, reports, staging, versions
 from encore.plans.warehouse import TableStore, Warehouse
 from encore.sources import feeds, snapshots
-from encore.plans.star import Star, build_star
+from encore.plans.star import Star, build_star, dimension_rows, fact_candidates
 from encore.session import new_run_dir, read_table
 
 
@@ -121,27 +121,53 @@ def first_staged_fact(spark: SparkSession, base: str) -> DataFrame:
     return staging.first_staged_fact(read_table(spark, base, "staged_songs"))
 
 
-def _published(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """Merge all staged rows into a newly published star; one table read back."""
-    t = _staged(spark, base)
-    warehouse = Warehouse(spark, new_run_dir(spark, f"merge_{table}"))
-    return warehouse.refresh(t["staged_songs"], t["staged_albums"], t["staged_artists"]).public(table)
+def _merged_dimension(spark: SparkSession, base: str, name: str, staged: str) -> DataFrame:
+    """Merge staged rows into a newly published dimension, read back."""
+    warehouse = Warehouse(spark, new_run_dir(spark, f"merge_{name}"))
+    return warehouse.merge_dimension(name, dimension_rows(name, read_table(spark, base, staged)))
 
 
 def merge_dim_albums(spark: SparkSession, base: str) -> DataFrame:
-    return _published(spark, base, "dim_albums")
+    return _merged_dimension(spark, base, "dim_albums", "staged_albums")
 
 
 def merge_dim_artists(spark: SparkSession, base: str) -> DataFrame:
-    return _published(spark, base, "dim_artists")
+    return _merged_dimension(spark, base, "dim_artists", "staged_artists")
 
 
 def merge_dim_songs(spark: SparkSession, base: str) -> DataFrame:
-    return _published(spark, base, "dim_songs")
+    return _merged_dimension(spark, base, "dim_songs", "staged_songs")
 
 
 def merge_fact_songs(spark: SparkSession, base: str) -> DataFrame:
-    return _published(spark, base, "fact_songs")
+    warehouse = Warehouse(spark, new_run_dir(spark, "merge_fact_songs"))
+    return warehouse.merge_fact(fact_candidates(read_table(spark, base, "staged_songs")))
+
+
+def publish_star_tables(spark: SparkSession, base: str) -> DataFrame:
+    return publishing.publish_tables(spark, _staged(spark, base), new_run_dir(spark, "publish_star_tables"))
+
+
+def publish_reports(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "publish_reports")
+    t = _staged(spark, base)
+    star = Warehouse(spark, f"{root}/star").refresh(t["staged_songs"], t["staged_albums"], t["staged_artists"])
+    return publishing.report_lines(publishing.publish_reports(spark, star, root).tables())
+
+
+def build_dimension_history(spark: SparkSession, base: str) -> DataFrame:
+    t = _staged(spark, base)
+    history = versions.History(spark, new_run_dir(spark, "build_dimension_history"))
+    history.add({f"dim_{name}": t[f"staged_{name}"] for name in ("songs", "albums", "artists")})
+    return history.periods()
+
+
+def compact_staging(spark: SparkSession, base: str) -> DataFrame:
+    """Load the staging tables into a new staging area and compact it there."""
+    root = new_run_dir(spark, "compact_staging")
+    for name, rows in _staged(spark, base).items():
+        TableStore(spark, root).append(name, rows)
+    return compaction.compact_staging(spark, root)["staged_songs"]
 
 
 def conform_staged_songs(spark: SparkSession, base: str) -> DataFrame:
@@ -254,6 +280,10 @@ def playlist_overlap(spark: SparkSession, base: str) -> DataFrame:
     return history.playlist_overlap(_snapshot_files(spark, base))
 
 
+def related_tracks(spark: SparkSession, base: str) -> DataFrame:
+    return history.related_tracks(_snapshot_files(spark, base))
+
+
 def track_daily_popularity(spark: SparkSession, base: str) -> DataFrame:
     return history.track_daily_popularity(_snapshot_files(spark, base))
 
@@ -376,6 +406,13 @@ def refresh_star_from_raw(spark: SparkSession, base: str) -> DataFrame:
     return ingest.refresh_star_from_raw(spark, _snapshot_files(spark, base), root).fact_songs
 
 
+def reconcile_snapshots_to_star(spark: SparkSession, base: str) -> DataFrame:
+    root = new_run_dir(spark, "reconcile_snapshots_to_star")
+    files = _snapshot_files(spark, base)
+    ingest.refresh_star_from_raw(spark, files, root)
+    return accounting.daily_account(spark, files, root)
+
+
 def normalize_snapshots(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_dir(spark, "normalize_snapshots")
     return ingest.normalize_snapshots(spark, _snapshot_files(spark, base), root).feeds.songs

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, rows_of_spark, same_multiset
 from compare import data_dir
-from encore.plans import ingest
+from encore.plans import compaction, ingest
 from encore.plans.star import build_star
 from encore.plans.warehouse import Warehouse
 from encore.schemas import SONG_COLUMNS
@@ -131,7 +131,7 @@ def test_staging_load_is_once_per_file(spark, scratch_dir):
     again = ingest.load_staging(spark, feed_files, scratch_dir, batch_id=2)
     assert first["song"].count() > 0
     assert all(df.count() == 0 for df in again.values())
-    staged = ingest.staging_tables(spark, scratch_dir)["staged_songs"]
+    staged = compaction.staging_tables(spark, scratch_dir)["staged_songs"]
     assert staged.count() == first["song"].count()
 
 

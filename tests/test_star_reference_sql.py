@@ -16,8 +16,6 @@ CASES = {
     "merge_dim_artists": star_sql.DIM_ARTISTS_SQL,
     "merge_dim_songs": star_sql.DIM_SONGS_SQL,
     "merge_fact_songs": star_sql.FACT_SONGS_SQL,
-    "top_songs_by_popularity": star_sql.TOP_SONGS_BY_POPULARITY_SQL,
-    "average_song_duration": star_sql.AVERAGE_SONG_DURATION_SQL,
     "songs_per_artist": star_sql.SONGS_PER_ARTIST_SQL,
     "songs_per_artist_id": star_sql.SONGS_PER_ARTIST_ID_SQL,
     "album_popularity_distribution": star_sql.ALBUM_POPULARITY_DISTRIBUTION_SQL,
@@ -71,3 +69,16 @@ def test_changes_since_compose(spark):
     want = rows_of_spark(changes_since(songs, b2).unionByName(between))
     assert same_multiset(got, want)
     assert len(got) == songs.where(songs.batch_id > b1).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_songs_and_average_duration(spark, folder):
+    base = data_dir(folder)
+    fact = Q.merge_fact_songs(spark, base).collect()
+    names = {r.song_id: r.song_name for r in Q.merge_dim_songs(spark, base).collect()}
+    by_rank = lambda r: (r[1] is not None, -(r[1] or 0), r[0] is None, r[0] or "")
+    want = sorted(((names[f.song_id], f.popularity) for f in fact if f.song_id in names), key=by_rank)[:10]
+    assert [tuple(r) for r in Q.top_songs_by_popularity(spark, base).collect()] == want
+    known = [f.duration_ms for f in fact if f.duration_ms is not None]
+    average = Q.average_song_duration(spark, base).first()[0]
+    assert average == pytest.approx(sum(known) / len(known))
