@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.columns import is_member, membership, utf8, written
+from encore.llm.columns import discard, is_member, membership, utf8, written
 from encore.llm.spans import BYTE_VALUES, U64, Grams, chunks, mix, segments
 
 UNITS_AT_ONCE = 1 << 16
@@ -239,25 +239,30 @@ def _partly_repeated(texts: DataFrame, passage: Passage, unique: np.ndarray) ->
     shares their core. ``unique`` is a filter over ``span_a`` of the groups
     to report; the others only bear witness.
     """
-    hull, opened, found = ["hull_a", "hull_b"], [], []
+    hull, opened, found, tables = ["hull_a", "hull_b"], [], [], []
     for size in passage.blocks:
         blocks = written(_blocks(texts, passage, opened), "window-blocks")
+        tables.append(blocks)
         hulls = blocks.groupBy(*hull).agg(
             *(F.min(c).alias(c) for c in ("core", "low", "content")),
             (F.min("content") != F.max("content")).alias("repeated"),
         )
         if size > 1:
             hulls = written(hulls, "window-hulls")
+            tables.append(hulls)
             cores = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls"), F.min("repeated").alias("decided"))
             undecided = hulls.join(cores.where("hulls > 1 and not decided"), "core", "left_semi")
             opened.append(membership(undecided, F.col("content").bitwiseXOR(F.col("low"))))
         reported = _having(blocks.select(*hull, "span_a", "span_b", "low", "high"), "span_a", unique)
         found.append(reported.join(hulls.where("repeated").select(*hull), hull, "left_semi"))
-    return (
+    parts = written(
         reduce(DataFrame.unionByName, found)
         .groupBy("span_a", "span_b")
-        .agg(F.collect_set(F.struct("low", "high")).alias("parts"))
+        .agg(F.collect_set(F.struct("low", "high")).alias("parts")),
+        "window-parts",
     )
+    discard(*tables)
+    return parts
 
 
 def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
@@ -270,9 +275,13 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
     common = groups.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     anchors = membership(common, F.col("anchor"))
     # One number stands for the place of a group.
-    candidates = _having(groups, "anchor", anchors).withColumn(
-        "place", F.col("k1").bitwiseXOR(F.col("start").cast("bigint") * F.lit(PLACE))
+    candidates = written(
+        _having(groups, "anchor", anchors).withColumn(
+            "place", F.col("k1").bitwiseXOR(F.col("start").cast("bigint") * F.lit(PLACE))
+        ),
+        "window-candidates",
     )
+    discard(groups)
     content = ["anchor", "span_a", "span_b"]
     contents = written(
         candidates.groupBy(*content).agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place")),
@@ -288,6 +297,7 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
     asked = membership(_having(candidates, "place", places), F.col("k1"))
     texts = written(_questions(_having(rows.select("text", *KEY), "k1", asked), passage, anchors, places), "window-texts")
     partly = _partly_repeated(texts, passage, membership(contents.where("n = 1"), F.col("span_a")))
+    discard(texts)
     wholly = contents.where("n > 1").select("span_a", "span_b", F.lit(None).cast(PARTS).alias("parts"))
     single = contents.where("n = 1").select("span_a", "span_b").join(partly, ["span_a", "span_b"])
     window = passage.window
@@ -312,7 +322,9 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
             runs = [[{"start": a, "stop": b} for a, b in merged(s)] for s in batch.column("spans").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("k1"), batch.column("k2"), pa.array(runs, RUNS)], [*KEY, "spans"])
 
-    return covered.mapInArrow(task, f"k1 bigint, k2 int, spans {SPANS}")
+    spans = written(covered.mapInArrow(task, f"k1 bigint, k2 int, spans {SPANS}"), "repeated-spans")
+    discard(candidates, contents, partly)
+    return spans
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
@@ -340,7 +352,7 @@ def without_repeats(
     repeat never leave the task that reads them.
     """
     rows = keyed(docs, id_column, text)
-    spans = written(repeated_spans(rows, passage), "repeated-spans")
+    spans = repeated_spans(rows, passage)
     table = membership(spans, F.col("k1"))
     kind = rows.schema["id"].dataType.simpleString()
 
