@@ -23,6 +23,14 @@ def utf8(batch: pa.RecordBatch, name: str) -> list[bytes]:
     return [x or b"" for x in column.cast(kind).to_pylist()]
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, made longer until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read
     back: computed once, and safe from lost executors."""

@@ -22,7 +22,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     # A node that is the smallest around it keeps its links as they are, so the
     # centre of a large group is on this side of the join at most once.
     moved = ends.groupBy("node").agg(F.min("other").alias("least")).where("least < node")
-    moved = moved.withColumnRenamed("node", "low")
+    # Only nodes with smaller and larger neighbours pass on a link.
+    moved = moved.join(edges.select(F.col("low").alias("node")), "node", "left_semi").withColumnRenamed("node", "low")
+    moved = written(moved, "component-moves")
+    if moved.isEmpty():
+        return edges
     return edges.join(moved, "low", "left").select(F.coalesce("least", "low").alias("low"), "high")
 
 

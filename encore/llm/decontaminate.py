@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.columns import is_member, membership, utf8, written
+from encore.llm.columns import free_name, is_member, membership, utf8, written
 from encore.llm.spans import BYTE_VALUES, U64, Grams, mix, sliding_min
 from encore.session import read_table
 
@@ -155,13 +155,14 @@ def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text", **how
 ) -> DataFrame:
     """``docs``, same columns, without those that share a window with an item."""
+    key, text_hash = free_name("key", docs), free_name("text_hash", docs)
     hit = (
         find_contamination(docs, benchmark, id_column=id_column, text=text, **how)
         .where(F.size("hits") > 0)
-        .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"))
+        .select(F.col(id_column).alias(key), F.col("text_hash").alias(text_hash))
         .distinct()
     )
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_hash"))
+    same = docs[id_column].eqNullSafe(F.col(key)) & (F.xxhash64(docs[text]) == F.col(text_hash))
     return docs.join(hit, same, "left_anti")
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.columns import written
+from encore.llm.columns import free_name, written
 from encore.session import read_table
 
 #: A line break in a key, also one written as an escape in a string literal.
@@ -166,11 +166,12 @@ def redact_live(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "doc_i
 
     Widely copied examples stay. Options are those of :func:`scan_secrets`.
     """
+    key, text_hash, spans = (free_name(n, docs) for n in ("key", "text_hash", "live_spans"))
     live = (
         scan_secrets(docs, id_column, text, **how)
         .where(F.size("live_spans") > 0)
-        .select(F.col(id_column).alias("_id"), F.col("text_hash").alias("_hash"), F.col("live_spans").alias("_live"))
-        .dropDuplicates(["_id", "_hash"])
+        .select(F.col(id_column).alias(key), F.col("text_hash").alias(text_hash), F.col("live_spans").alias(spans))
+        .dropDuplicates([key, text_hash])
     )
     body = F.col(text)
 
@@ -183,7 +184,7 @@ def redact_live(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "doc_i
         )
 
     by_value = F.array_sort(
-        F.transform("_live", lambda s: F.struct(s["value_start"].alias("value_start"), s["value_stop"].alias("value_stop")))
+        F.transform(spans, lambda s: F.struct(s["value_start"].alias("value_start"), s["value_stop"].alias("value_stop")))
     )
     masked = F.aggregate(
         by_value,
@@ -191,10 +192,10 @@ def redact_live(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "doc_i
         step,
         lambda seen: F.concat(seen["out"], F.substring(body, seen["at"] + 1, F.length(body))),
     )
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(body) == F.col("_hash"))
+    same = docs[id_column].eqNullSafe(F.col(key)) & (F.xxhash64(body) == F.col(text_hash))
     joined = docs.join(live, same, "left")
     return joined.select(
-        *(F.when(F.col("_live").isNull(), body).otherwise(masked).alias(c) if c == text else docs[c] for c in docs.columns)
+        *(F.when(F.col(spans).isNull(), body).otherwise(masked).alias(c) if c == text else docs[c] for c in docs.columns)
     )
 
 

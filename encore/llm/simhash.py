@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from encore.llm.columns import utf8, written
+from encore.llm.columns import free_name, utf8, written
 from encore.operators.graph import connected_components
 from encore.session import read_table
 
@@ -152,11 +152,11 @@ def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column:
     The one with the smallest id stays; null ids come first. Rows that repeat
     both id and text are one document.
     """
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
-    rows = docs.withColumn("_key", key)
-    groups = near_duplicates(rows, shingle, max_bits, "_key", text)
-    stay = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return rows.join(stay, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    key = free_name("key", docs)
+    rows = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")))
+    groups = near_duplicates(rows.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle, max_bits, "key", "text")
+    stay = groups.where(F.col("key") == F.col("component_id")).select(F.col("key").alias(key)).distinct()
+    return rows.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
