@@ -12,33 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import decontaminate, packing, quality, secrets, simhash
-from encore.llm.columns import written
+from encore.llm.columns import free_name, written
 from encore.session import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Null texts are scored as empty ones; repeated rows are judged alike. Without
+    labels every document scores the same.
+    """
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.score(docs, model, name="_score").where(F.col("_score") >= 0.5).drop("_score")
+    score = free_name("score", docs)
+    return quality.score(docs, model, name=score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Null and empty texts are copies of each other, as are repeated rows.
+    """
     return simhash.one_of_each(docs, shingle=3, max_bits=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
+    """Documents without benchmark passages; null and empty texts have none."""
     return decontaminate.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with credentials that look alive masked."""
+    """All documents, with credentials that look alive masked.
+
+    Null texts stay null, and documents without a source have one owner.
+    """
     return secrets.redact_live(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of training sequences with their token ids."""
+    """Pieces of training sequences with their token ids.
+
+    A null or empty text is one piece with the closing id alone.
+    """
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -52,7 +66,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``sf_dir``."""
+    """All stages over the ``documents`` table of ``sf_dir``; an empty table gives
+    an empty result."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), f"corpus-{name}")

@@ -205,3 +205,44 @@ def playlist_release_freshness(notifications: DataFrame, days: int = 365) -> Dat
     )
     share = F.when(F.col("dated_entries") > 0, F.col("fresh_entries") / F.col("dated_entries"))
     return counts.withColumn("fresh_share", share.cast("double"))
+
+
+def tastemakers(notifications: DataFrame) -> DataFrame:
+    """Which playlists add songs before other playlists do, and how far ahead.
+
+    A playlist added a song at the earliest time it shows for it; unknown times
+    (null or the start of 1970) are left out. ``shared_songs`` are also on other
+    playlists, ``added_first`` those it added before all of them, and
+    ``median_lead_days`` the median time until the next playlist followed.
+    """
+    songs = song_rows(judge(notifications).accepted)
+    known = songs.where(F.col("song_added") != F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    added = (
+        known.withColumn("playlist_id", paths.snapshot_playlist_id("path"))
+        .groupBy("song_id", "playlist_id")
+        .agg(F.min("song_added").alias("added"))
+    )
+    # Two aggregates tell the first playlist of a song and the next one's time,
+    # without bringing all playlists of a popular song together.
+    first = added.groupBy("song_id").agg(
+        F.count(F.lit(1)).alias("playlists"), F.min(F.struct("added", "playlist_id")).alias("first")
+    )
+    followed = (
+        added.join(first.where("playlists > 1"), "song_id")
+        .where(F.col("playlist_id") != F.col("first.playlist_id"))
+        .groupBy("song_id")
+        .agg(F.min("added").alias("next"), F.first("first").alias("first"))
+        .where(F.col("next") > F.col("first.added"))
+    )
+    lead = F.unix_micros(F.col("next").cast("timestamp")) - F.unix_micros(F.col("first.added").cast("timestamp"))
+    ahead = followed.groupBy(F.col("first.playlist_id").alias("playlist_id")).agg(
+        F.count(F.lit(1)).alias("added_first"), (F.percentile(lead, 0.5) / 86_400_000_000).alias("median_lead_days")
+    )
+    totals = (
+        added.join(first.select("song_id", "playlists"), "song_id")
+        .groupBy("playlist_id")
+        .agg(F.count(F.lit(1)).alias("songs"), F.count(F.when(F.col("playlists") > 1, 1)).alias("shared_songs"))
+    )
+    return totals.join(ahead, "playlist_id", "left").select(
+        "playlist_id", "songs", "shared_songs", F.coalesce("added_first", F.lit(0)).cast("bigint").alias("added_first"), "median_lead_days"
+    )

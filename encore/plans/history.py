@@ -167,6 +167,42 @@ def membership_intervals(notifications: DataFrame) -> DataFrame:
     )
 
 
+def stay_survival(notifications: DataFrame) -> DataFrame:
+    """Per playlist, the share of tracks still listed after so many days.
+
+    A stay is a membership run that begins after the playlist's first snapshot.
+    It ended at the first snapshot without the track; a stay that lasts to the
+    newest snapshot is open and counts as at risk up to there, so tracks that
+    have not left yet do not make stays look short (the product-limit estimate).
+    One row per length in days at which a stay ended: ``playlist_id, days,
+    at_risk, ended, survival``.
+    """
+    rows = snapshot_rows(notifications, "track_id")
+    seqs = _index(rows)
+    starts, ends = _run_bounds(_listed(rows, seqs))
+    # The k-th start of a track on a playlist belongs to its k-th end.
+    group, day = ["playlist_id", "track_id"], utc_date("captured_at")
+    s = sequence_within(starts, group, "seq", day, "k").select(*group, "k", F.col("seq").alias("first"), F.col("captured_at").alias("since"))
+    e = sequence_within(ends, group, "seq", day, "k").select(*group, "k", "seq", F.col("captured_at").alias("last_seen"))
+    following = seqs.select("playlist_id", (F.col("seq") - 1).alias("seq"), F.col("captured_at").alias("left_at"))
+    stays = s.where(F.col("first") > 1).join(e, [*group, "k"]).join(following, ["playlist_id", "seq"], "left")
+    until = F.coalesce("left_at", "last_seen")
+    days = F.floor((F.unix_micros(until) - F.unix_micros("since")) / 86_400_000_000).cast("int")
+    lengths = stays.groupBy("playlist_id", days.alias("days")).agg(
+        F.count(F.lit(1)).alias("stays"), F.count("left_at").alias("ended")
+    )
+    # From here on a playlist has a row per length in days, not per stay.
+    longer = Window.partitionBy("playlist_id").orderBy(F.desc("days"))
+    up_to = Window.partitionBy("playlist_id").orderBy("days")
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(up_to)
+    return (
+        lengths.withColumn("at_risk", F.sum("stays").over(longer))
+        .where("ended > 0")
+        .withColumn("survival", survival)
+        .select("playlist_id", "days", "at_risk", "ended", "survival")
+    )
+
+
 def entries_and_exits(notifications: DataFrame) -> DataFrame:
     """Tracks entering or leaving each playlist between consecutive
     snapshots, stamped with the later snapshot's capture time."""

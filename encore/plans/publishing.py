@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.plans import reports
 from encore.plans.releases import Releases, filled_columns
-from encore.plans.star import DIMENSIONS, FACT_COLUMNS, Star
-from encore.plans.warehouse import Warehouse
+from encore.plans.star import DIMENSIONS, FACT_COLUMNS, Star, build_star
 from encore.schemas import ALBUM_COLUMNS, ARTIST_COLUMNS, SONG_COLUMNS
 
 #: Declared columns of the published tables, in order.
@@ -43,7 +42,7 @@ def publish_tables(spark: SparkSession, staged: dict[str, DataFrame], root: str)
     ``analytics``. Returns how far each declared column is filled, read back by
     name. Publishing the same rows again leaves files and names as they are.
     """
-    star = Warehouse(spark, f"{root}/star").refresh(*(staged[f"staged_{t}"] for t in ("songs", "albums", "artists")))
+    star = build_star(*(staged[f"staged_{t}"] for t in ("songs", "albums", "artists")))
     tables = {}
     for name, declared in TABLES.items():
         database, table = name.split(".")

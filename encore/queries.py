@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import normalize
-from encore.plans import accounting, activity, compaction, history, ingest, publishing, reports, staging, versions
+from encore.plans import accounting, activity, changes, compaction, history, ingest, publishing, reports, staging, versions
 from encore.plans.warehouse import TableStore, Warehouse
 from encore.sources import feeds, snapshots
 from encore.plans.star import Star, build_star, dimension_rows, fact_candidates
@@ -148,6 +148,21 @@ def publish_star_tables(spark: SparkSession, base: str) -> DataFrame:
     return publishing.publish_tables(spark, _staged(spark, base), new_run_dir(spark, "publish_star_tables"))
 
 
+def publish_star_changes(spark: SparkSession, base: str) -> DataFrame:
+    staged = {name.removeprefix("staged_"): rows for name, rows in _staged(spark, base).items()}
+    return changes.publish_changes(spark, staged, new_run_dir(spark, "publish_star_changes"))
+
+
+def retract_load_batch(spark: SparkSession, base: str, batch_id: int | None = None) -> DataFrame:
+    """Publish all tables, then take ``batch_id`` back out (by default the first)."""
+    root = new_run_dir(spark, "retract_load_batch")
+    staged = _staged(spark, base)
+    publishing.publish_tables(spark, staged, root)
+    if batch_id is None:
+        batch_id = staged["staged_songs"].agg(F.min("batch_id")).first()[0]
+    return changes.retract_batch(spark, root, batch_id)
+
+
 def publish_reports(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_dir(spark, "publish_reports")
     t = _staged(spark, base)
@@ -260,6 +275,14 @@ def playlist_membership_intervals(spark: SparkSession, base: str) -> DataFrame:
     return history.membership_intervals(_snapshot_files(spark, base))
 
 
+def playlist_stay_survival(spark: SparkSession, base: str) -> DataFrame:
+    return history.stay_survival(_snapshot_files(spark, base))
+
+
+def tastemaker_playlists(spark: SparkSession, base: str) -> DataFrame:
+    return activity.tastemakers(_snapshot_files(spark, base))
+
+
 def playlist_entries_and_exits(spark: SparkSession, base: str) -> DataFrame:
     return history.entries_and_exits(_snapshot_files(spark, base))
 
