@@ -208,26 +208,6 @@ class Warehouse:
             names.append(prefix + name)
         return names
 
-    def register_tables(self, database: str) -> list[str]:
-        """Register the published star in the session's catalog under
-        ``database``, so any session that shares the catalog finds it by name.
-
-        The names stand for the current version of each dimension and the
-        fact's parts; call this again after a refresh.
-        """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        names = []
-        star = self.star()
-        for name in ("dim_albums", "dim_artists", "dim_songs", "fact_songs"):
-            table = f"{database}.{name}"
-            shown = star.public(name)
-            folders = [self.store.committed(name)[-1]] if name in DIMENSIONS else self.store.committed(name)
-            rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
-            columns = ", ".join(f"`{c}`" for c in shown.columns)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM ({rows})")
-            names.append(table)
-        return names
-
     def star(self) -> Star:
         """The published star; dimensions keep their ``_order`` lineage."""
         tables = {}

@@ -55,16 +55,6 @@ def test_refreshing_twice_keeps_fact_rejects(spark, scratch_dir):
     assert first > 0 and warehouse.store.parts("fact_rejects").count() == first
 
 
-def test_star_is_found_by_name(spark, scratch_dir):
-    base = data_dir("sf0.001")
-    staged = [read_table(spark, base, t) for t in ("staged_songs", "staged_albums", "staged_artists")]
-    warehouse = Warehouse(spark, scratch_dir)
-    star = warehouse.refresh(*staged)
-    for name in warehouse.register_tables("published_star"):
-        table = name.split(".")[1]
-        assert same_multiset(rows_of_spark(spark.table(name)), rows_of_spark(star.public(table)))
-
-
 # Made up for the test: whole bodies, and bodies with something around them.
 @pytest.mark.parametrize(
     "body, complete",
