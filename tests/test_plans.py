@@ -13,8 +13,11 @@ import pytest
 
 from compare import data_dir
 from encore import queries as Q
-from encore.plans import history
+from encore.operators.normalize import judge
+from encore.plans import changes, compaction, history, versions
+from encore.plans.star import build_star
 from encore.session import read_table
+from encore.sources import feeds
 
 WRITING = {
     "refresh_star",
@@ -25,6 +28,21 @@ WRITING = {
     "csv_feed_roundtrip",
     "conform_staged_songs",
     "artist_collaboration_clusters",
+    "publish_star_tables",
+    "publish_reports",
+    "publish_star_changes",
+    "retract_load_batch",
+    "build_dimension_history",
+    "compact_staging",
+    "reconcile_snapshots_to_star",
+    "merge_dim_albums",
+    "merge_dim_artists",
+    "merge_dim_songs",
+    "merge_fact_songs",
+    "load_staging_songs",
+    "load_staging_albums",
+    "load_staging_artists",
+    "quarantine_bad_snapshots",
 }
 BATCH = sorted(
     name
@@ -39,7 +57,29 @@ def physical_plan(df) -> str:
 
 @pytest.mark.parametrize("name", BATCH)
 def test_plan_shape(spark, name):
-    plan = physical_plan(getattr(Q, name)(spark, data_dir("sf0.001")))
+    check_shape(name, physical_plan(getattr(Q, name)(spark, data_dir("sf0.001"))))
+
+
+def test_written_tables(spark):
+    """Jobs return what they read back, so the plans that they write are built here."""
+    base = data_dir("sf0.001")
+    staged = {t: read_table(spark, base, f"staged_{t}") for t in ("songs", "albums", "artists")}
+    star = build_star(*staged.values())
+    written = {name: star.public(name) for name in changes.SOURCES}
+    for table, source in changes.SOURCES.items():
+        written[f"changes_{table}"] = changes.batch_changes(table, staged[source])
+        if table != "fact_songs":
+            written[f"history_{table}"] = versions.versions(table, versions.states(table, staged[source]))
+    records = feeds.csv_feed_scan(read_table(spark, base, "feed_files"))
+    written |= {entity: feeds.load_rows(records, entity) for entity in ("song", "album", "artist")}
+    written["quarantine"] = judge(read_table(spark, base, "snapshot_files")).quarantine()
+    for name, df in written.items():
+        check_shape(name, physical_plan(df))
+    plan = physical_plan(staged["songs"].repartitionByRange(*compaction.PLACE).dropDuplicates(compaction.PLACE))
+    assert plan.count("Exchange") == 1
+
+
+def check_shape(name: str, plan: str) -> None:
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan, f"{name}: {banned}"
     for line in plan.splitlines():
