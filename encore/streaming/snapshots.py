@@ -108,7 +108,7 @@ def stream_playlist_changes(
     def each(batch: DataFrame, epoch: int) -> None:
         # Every write is numbered by the micro-batch, so a replay reuses what
         # an earlier attempt committed and completes the rest.
-        indexed = store._committed_numbers("snapshot_index")
+        indexed = store.committed_numbers("snapshot_index")
         if epoch in indexed:
             fresh = spark.read.parquet(indexed[epoch])
         else:
@@ -120,8 +120,8 @@ def stream_playlist_changes(
             listed = history.entries(snaps).select("playlist_id", "captured_at", "track_id").distinct()
             store.append("listings", listed, epoch)
             store.append("snapshot_index", snaps.select("path", "playlist_id", "captured_at"), epoch)
-            fresh = spark.read.parquet(store._committed_numbers("snapshot_index")[epoch])
-        versions = store._committed_numbers("changes")
+            fresh = spark.read.parquet(store.committed_numbers("snapshot_index")[epoch])
+        versions = store.committed_numbers("changes")
         if epoch in versions:
             return
         # The index is numbered once per micro-batch; both steps join it.

@@ -150,7 +150,7 @@ def stream_songs_added_per_month(
     def each(batch: DataFrame, epoch: int) -> None:
         # Fact part and count version are both numbered by the micro-batch,
         # so a replay finds what an earlier attempt committed and goes on.
-        parts = store._committed_numbers("fact_songs")
+        parts = store.committed_numbers("fact_songs")
         if epoch not in parts:
             ids = batch.select("batch_id").distinct()
             candidates = fact_candidates(_batch_rows(staged_songs, ids)).select(*FACT_COLUMNS)
@@ -158,10 +158,10 @@ def stream_songs_added_per_month(
             if earlier:
                 candidates = insert_new(spark.read.parquet(*earlier), candidates, FACT_KEYS)
             store.append("fact_songs", candidates, epoch)
-        counted = store._committed_numbers("monthly_counts")
+        counted = store.committed_numbers("monthly_counts")
         if epoch in counted:
             return
-        added = spark.read.parquet(store._committed_numbers("fact_songs")[epoch])
+        added = spark.read.parquet(store.committed_numbers("fact_songs")[epoch])
         delta = added.groupBy(month.alias("month_added")).agg(F.count(F.lit(1)).alias("songs_added"))
         before = [n for n in counted if n < epoch]
         if before:
