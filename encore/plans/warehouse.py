@@ -1,11 +1,13 @@
 """Published tables on plain Parquet: versioned dimensions, an append-only fact.
 
-Plain Parquet offers no transactions, so publishing follows two rules:
+Plain Parquet offers no transactions, so publishing follows these rules:
 
 * a new table version is written to its own folder ``<table>/v=<n>``, never
   over the folder being read; the version counts once Spark's job commit
   has written ``_SUCCESS`` into it, so a reader never sees half a table
   and a failed write is simply superseded by the next one;
+* a merge into a dimension writes its own rows as a numbered part, and a full
+  version only once such parts have grown to half of the last one;
 * the fact grows by committed parts ``fact_songs/part=<n>``, each the rows
   of keys the fact did not hold, so a rerun appends nothing twice.
 
@@ -23,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.merge import insert_new, upsert_latest
+from encore.operators.merge import ORDER, insert_new, latest_per_key
 from encore.plans import star as star_plan
 from encore.plans.star import DIMENSIONS, FACT_COLUMNS, FACT_KEYS, Star
 from encore.plans.staging import changes_since
@@ -54,6 +56,10 @@ class TableStore:
     def exists(self, path: str) -> bool:
         return self._fs(path).exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """Bytes below a folder."""
+        return self._fs(path).getContentSummary(self._path(path)).getLength()
+
     def _numbered(self, name: str) -> list[tuple[int, str]]:
         folder = f"{self.root}/{name}"
         fs = self._fs(folder)
@@ -130,14 +136,44 @@ class Warehouse:
         self.store = TableStore(spark, root)
         self.spark = spark
 
+    def dimension(self, name: str) -> DataFrame | None:
+        """A published dimension with its ``_order`` lineage, or None."""
+        keys, values = DIMENSIONS[name]
+        version, merged = self._dimension_files(name)
+        if version is None:
+            return None
+        rows = self.spark.read.parquet(version, *merged.values())
+        return latest_per_key(rows, keys, values, F.col(ORDER)) if merged else rows
+
+    def _dimension_files(self, name: str) -> tuple[str | None, dict[int, str]]:
+        """The last full version, and what was merged since by number: version
+        ``n`` holds all merges up to ``n``."""
+        versions = self.store.committed_numbers(name)
+        if not versions:
+            return None, {}
+        last = max(versions)
+        merges = self.store.committed_numbers(f"{name}_merges")
+        return versions[last], {n: folder for n, folder in sorted(merges.items()) if n > last}
+
     def merge_dimension(self, name: str, rows: DataFrame) -> DataFrame:
         """Merge rows that carry ``_order`` lineage, one per key, into one
-        dimension; returns its declared columns."""
+        dimension; returns its declared columns.
+
+        Only the given rows are written, beside the last full version; readers
+        take the latest row of each key. Once the merged rows take half as much
+        space as that version, a new one is written, so each row is rewritten
+        only a few times however often small batches come.
+        """
         keys, values = DIMENSIONS[name]
-        current = self.store.current(name)
-        merged = rows if current is None else upsert_latest(current, rows, keys, values)
-        self.store.publish(name, merged)
-        return self.store.current(name).select(*keys, *values)
+        version, merged = self._dimension_files(name)
+        if version is None:
+            self.store.publish(name, rows, 0)
+        else:
+            number = max([*self.store.committed_numbers(name), *merged]) + 1
+            merged[number] = self.store.append(f"{name}_merges", rows, number)
+            if 2 * sum(map(self.store.size, merged.values())) >= self.store.size(version):
+                self.store.publish(name, self.dimension(name), number)
+        return self.dimension(name).select(*keys, *values)
 
     def merge_fact(self, rows: DataFrame) -> DataFrame:
         """Append candidate rows, one per key, whose keys the fact lacks."""
@@ -212,7 +248,7 @@ class Warehouse:
         """The published star; dimensions keep their ``_order`` lineage."""
         tables = {}
         for name in DIMENSIONS:
-            current = self.store.current(name)
+            current = self.dimension(name)
             if current is None:
                 raise ValueError(f"{name} has not been published")
             tables[name] = current

@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import normalize
-from encore.plans import accounting, activity, changes, compaction, history, ingest, publishing, reports, staging, versions
+from encore.plans import (
+    accounting,
+    activity,
+    changes,
+    compaction,
+    forecast,
+    history,
+    ingest,
+    publishing,
+    reports,
+    song_groups,
+    staging,
+    versions,
+)
 from encore.plans.warehouse import TableStore, Warehouse
 from encore.sources import feeds, snapshots
 from encore.plans.star import Star, build_star, dimension_rows, fact_candidates
@@ -121,6 +134,10 @@ def first_staged_fact(spark: SparkSession, base: str) -> DataFrame:
     return staging.first_staged_fact(read_table(spark, base, "staged_songs"))
 
 
+def forecast_song_popularity(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.popularity_forecast(read_table(spark, base, "staged_songs"))
+
+
 def _merged_dimension(spark: SparkSession, base: str, name: str, staged: str) -> DataFrame:
     """Merge staged rows into a newly published dimension, read back."""
     warehouse = Warehouse(spark, new_run_dir(spark, f"merge_{name}"))
@@ -260,6 +277,10 @@ def extract_artists(spark: SparkSession, base: str) -> DataFrame:
     return normalize.artist_rows(accepted).drop("captured_at")
 
 
+def group_song_releases(spark: SparkSession, base: str) -> DataFrame:
+    return song_groups.song_releases(_snapshot_files(spark, base))
+
+
 def parse_release_date(spark: SparkSession, base: str) -> DataFrame:
     return snapshots.release_date_texts(_snapshot_files(spark, base))
 

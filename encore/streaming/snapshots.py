@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from encore.functions.time import utc_hour
 from encore.operators import normalize as norm
-from encore.operators.merge import upsert_latest
 from encore.plans import history
 from encore.plans import ingest
 from encore.session import ensure_checkpoint_dir
 from encore.plans.warehouse import TableStore
 from encore.functions.paths import is_snapshot_path
-from encore.sources.snapshots import parse_notifications, snapshot_documents
+from encore.schemas import raw_with_track
+from encore.sources.snapshots import parse_notifications
 
 NOTIFICATION_SCHEMA = "path STRING, landed_at TIMESTAMP, body STRING"
 
@@ -96,11 +96,11 @@ def stream_playlist_changes(
 ) -> DataFrame:
     """Tracks entering and leaving playlists, kept exact as files land.
 
-    State per playlist is its snapshots' track listings. A micro-batch adds
-    its new snapshots and recomputes the changes stamped with each new
-    snapshot and with the snapshot that follows it (a late file splits an
-    existing pair in two); those rows replace the earlier ones in a new
-    version of the changes table. Other playlists and stamps are untouched.
+    State per playlist is its snapshots' track listings. A micro-batch numbers
+    the snapshots of its own playlists only and works out the changes stamped
+    with each new snapshot and with the one that follows it (a late file splits
+    an existing pair in two). It appends them as a revision of those stamps;
+    nothing written earlier is copied. Readers take each stamp's last revision.
     """
     ensure_checkpoint_dir(spark)
     store = TableStore(spark, root)
@@ -109,9 +109,7 @@ def stream_playlist_changes(
         # Every write is numbered by the micro-batch, so a replay reuses what
         # an earlier attempt committed and completes the rest.
         indexed = store.committed_numbers("snapshot_index")
-        if epoch in indexed:
-            fresh = spark.read.parquet(indexed[epoch])
-        else:
+        if epoch not in indexed:
             snaps = history.snapshots(batch, "id").select("path", "playlist_id", "captured_at", "items")
             earlier = [folder for n, folder in indexed.items() if n < epoch]
             if earlier:
@@ -120,21 +118,16 @@ def stream_playlist_changes(
             listed = history.entries(snaps).select("playlist_id", "captured_at", "track_id").distinct()
             store.append("listings", listed, epoch)
             store.append("snapshot_index", snaps.select("path", "playlist_id", "captured_at"), epoch)
-            fresh = spark.read.parquet(store.committed_numbers("snapshot_index")[epoch])
-        versions = store.committed_numbers("changes")
-        if epoch in versions:
+        if epoch in store.committed_numbers("revisions"):
             return
-        # The index is numbered once per micro-batch; both steps join it.
-        index = store.parts("snapshot_index")
-        seqs = history.numbered(index.select("path", "playlist_id", "captured_at").distinct()).checkpoint()
-        affected = history.affected_stamps(seqs, fresh.select("playlist_id", "captured_at"))
-        recomputed = history.changes_at(seqs, store.parts("listings"), affected)
-        before = [n for n in versions if n < epoch]
-        if before:
-            current = spark.read.parquet(versions[max(before)])
-            kept = current.join(affected, ["playlist_id", "captured_at"], "left_anti")
-            recomputed = kept.unionByName(recomputed)
-        store.publish("changes", recomputed, epoch)
+        fresh = spark.read.parquet(store.committed_numbers("snapshot_index")[epoch])
+        index = store.parts("snapshot_index").join(fresh.select("playlist_id").distinct(), "playlist_id", "left_semi")
+        seqs = history.numbered(index).checkpoint()
+        stamps = history.affected_stamps(seqs, fresh)
+        changes = history.changes_at(seqs, store.parts("listings"), stamps)
+        # A stamp without changes keeps a row too: it may have had some before.
+        revised = stamps.join(changes, ["playlist_id", "captured_at"], "left")
+        store.append("revisions", revised.withColumn("revision", F.lit(epoch).cast("bigint")), epoch)
 
     stream = read_notifications(spark, inbox, files_per_trigger)
     _run(
@@ -142,10 +135,21 @@ def stream_playlist_changes(
             "checkpointLocation", f"{store.root}/checkpoints/playlist_changes"
         )
     )
-    current = store.current("changes")
-    if current is None:
+    return read_playlist_changes(spark, root)
+
+
+def read_playlist_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The changes that :func:`stream_playlist_changes` has published so far."""
+    revisions = TableStore(spark, root).parts("revisions")
+    if revisions is None:
         return spark.createDataFrame([], "playlist_id STRING, captured_at TIMESTAMP, track_id STRING, change STRING")
-    return current
+    stamp = ["playlist_id", "captured_at"]
+    last = revisions.groupBy(*stamp).agg(F.max("revision").alias("revision"))
+    return (
+        revisions.where(F.col("change").isNotNull())
+        .join(last, [*stamp, "revision"], "left_semi")
+        .select(*stamp, "track_id", "change")
+    )
 
 
 def stream_hourly_top(
@@ -154,66 +158,46 @@ def stream_hourly_top(
     root: str,
     top: int = 10,
     files_per_trigger: int | None = None,
-    lateness: str | None = None,
 ) -> DataFrame:
     """Per playlist and UTC capture hour, the first ``top`` entries of the
-    latest snapshot captured in that hour, as a streaming aggregation.
-
-    The stream keeps one state row per (playlist, hour): the latest capture
-    and its first entries. Update mode emits changed groups each trigger and
-    ``foreachBatch`` upserts them into the board table, so a late file that
-    is the hour's latest capture replaces the earlier choice. ``lateness``
-    (for example ``"14 days"``) sets a watermark on capture time so old hours
-    and old paths leave the state, at the price of ignoring files that land
-    later than that; without it every hour stays correctable.
+    latest snapshot captured in that hour.
+
+    A micro-batch appends the latest snapshot that it holds of each playlist and
+    hour; readers take the latest of all. So the stream keeps no state, and a
+    file corrects its hour however late it lands. Repeated notifications and
+    replayed micro-batches only offer the same snapshot again.
     """
     store = TableStore(spark, root)
-    stream = read_notifications(spark, inbox, files_per_trigger)
-    if lateness:
-        # With a lateness bound both the de-duplication of repeated
-        # notifications and the hourly groups leave the state once the
-        # watermark passes them.
-        parsed = parse_notifications(stream.where(is_snapshot_path("path")))
-        docs = (
-            parsed.withWatermark("captured_at", lateness)
-            .dropDuplicatesWithinWatermark(["path"])
-            .where(F.col("items").isNotNull())
-        )
-    else:
-        docs = snapshot_documents(stream).where(F.col("items").isNotNull())
-    latest = docs.groupBy("playlist_id", utc_hour("captured_at").alias("hour")).agg(
-        F.max_by(
-            F.struct("captured_at", F.slice("items.track.id", 1, top).alias("track_ids")),
-            "captured_at",
-        ).alias("latest")
-    )
 
     def each(batch: DataFrame, epoch: int) -> None:
-        updates = batch.select(
-            "playlist_id", "hour", "latest", F.col("latest.captured_at").alias("_order")
-        )
-        current = store.current("hourly_board")
-        if current is None:
-            current = updates.limit(0)
-        store.publish(
-            "hourly_board", upsert_latest(current, updates, ["playlist_id", "hour"], ["latest"])
+        docs = parse_notifications(batch.where(is_snapshot_path("path")), raw_with_track("id"))
+        offered = docs.where(F.col("items").isNotNull()).select(
+            "playlist_id", "captured_at", F.slice("items.track.id", 1, top).alias("track_ids")
         )
+        store.append("hourly_offers", _latest_of_hour(offered), epoch)
 
+    stream = read_notifications(spark, inbox, files_per_trigger)
     _run(
-        latest.writeStream.outputMode("update")
-        .foreachBatch(each)
-        .option("checkpointLocation", f"{store.root}/checkpoints/hourly_top")
+        stream.writeStream.foreachBatch(each).option(
+            "checkpointLocation", f"{store.root}/checkpoints/hourly_top"
+        )
+    )
+    return read_hourly_top(spark, root)
+
+
+def _latest_of_hour(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("playlist_id", utc_hour("captured_at").alias("hour")).agg(
+        F.max_by("track_ids", "captured_at").alias("track_ids"), F.max("captured_at").alias("captured_at")
     )
-    board = store.current("hourly_board")
-    if board is None:
+
+
+def read_hourly_top(spark: SparkSession, root: str) -> DataFrame:
+    """The board that :func:`stream_hourly_top` has published so far."""
+    offers = TableStore(spark, root).parts("hourly_offers")
+    if offers is None:
         return spark.createDataFrame(
             [], "playlist_id STRING, hour TIMESTAMP, item_pos INT, captured_at TIMESTAMP, track_id STRING"
         )
-    return board.select(
-        "playlist_id",
-        "hour",
-        F.col("latest.captured_at").alias("captured_at"),
-        F.posexplode("latest.track_ids").alias("item_pos", "track_id"),
-    ).select(
-        "playlist_id", "hour", F.col("item_pos").cast("int"), "captured_at", "track_id"
-    )
+    return _latest_of_hour(offers.drop("hour")).select(
+        "playlist_id", "hour", "captured_at", F.posexplode("track_ids").alias("item_pos", "track_id")
+    ).select("playlist_id", "hour", F.col("item_pos").cast("int"), "captured_at", "track_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import diff, rows_of_spark, same_multiset
 from compare import data_dir
 from encore.plans import compaction, ingest
-from encore.plans.star import build_star
+from encore.plans.star import build_star, dimension_rows
 from encore.plans.warehouse import Warehouse
 from encore.schemas import SONG_COLUMNS
 from encore.session import read_table
@@ -330,3 +330,28 @@ def test_command_line_writes_a_query_result(spark, scratch_dir):
     main(["songs_per_artist", data_dir("sf0.001"), "--output", out])
     got = rows_of_spark(spark.read.parquet(out))
     assert same_multiset(got, rows_of_spark(queries.songs_per_artist(spark, data_dir("sf0.001"))))
+
+
+def test_small_merges_write_little_and_large_ones_a_new_version(spark, scratch_dir):
+    staged = read_table(spark, data_dir("sf0.1"), "staged_songs")
+    warehouse = Warehouse(spark, scratch_dir)
+    store = warehouse.store
+    rows = dimension_rows("dim_songs", staged)
+    warehouse.merge_dimension("dim_songs", rows)
+    (first,) = store.committed("dim_songs")
+    # Made up for the test: a few songs get new names, and one song is new.
+    later = F.struct(F.lit("2099-01-01_00-00-00").alias("stamp"), "_order.batch_id", "_order.file_row")
+    few = rows.orderBy("song_id").limit(5).withColumn("song_name", F.lit("renamed")).withColumn("_order", later)
+    few = few.unionByName(few.limit(1).withColumn("song_id", F.lit("new song"))).coalesce(1).checkpoint()
+    names = {r.song_id: r.song_name for r in rows.collect()} | {r.song_id: r.song_name for r in few.collect()}
+    for _ in range(2):
+        merged = warehouse.merge_dimension("dim_songs", few)
+        assert {r.song_id: r.song_name for r in merged.collect()} == names and merged.count() == len(names)
+    assert store.committed("dim_songs") == [first]
+    written = [store.size(folder) for folder in store.committed("dim_songs_merges")]
+    assert len(written) == 2 and max(written) < store.size(first) / 10
+    # Merging everything again changes no value, and folds the parts into a version.
+    merged = warehouse.merge_dimension("dim_songs", rows)
+    assert {r.song_id: r.song_name for r in merged.collect()} == names and merged.count() == len(names)
+    assert len(store.committed("dim_songs")) == 2
+    assert warehouse.merge_dimension("dim_songs", few.limit(1)).count() == len(names)
