@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.columns import free_name, is_member, membership, utf8, written
+from encore.llm.columns import free_name, is_member, membership, sent_if_small, utf8, written
 from encore.llm.spans import BYTE_VALUES, U64, Grams, mix, sliding_min
 from encore.session import read_table
 
@@ -163,7 +163,7 @@ def without_contaminated(
         .distinct()
     )
     same = docs[id_column].eqNullSafe(F.col(key)) & (F.xxhash64(docs[text]) == F.col(text_hash))
-    return docs.join(hit, same, "left_anti")
+    return docs.join(sent_if_small(written(hit, "contaminated")), same, "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.columns import free_name, written
+from encore.llm.columns import free_name, sent_if_small, written
 from encore.session import read_table
 
 #: A line break in a key, also one written as an escape in a string literal.
@@ -167,33 +167,32 @@ def redact_live(docs: DataFrame, mask: str = "[SECRET]", id_column: str = "doc_i
     Widely copied examples stay. Options are those of :func:`scan_secrets`.
     """
     key, text_hash, spans = (free_name(n, docs) for n in ("key", "text_hash", "live_spans"))
-    live = (
+    places = F.array_sort(F.transform("live_spans", lambda s: F.struct(s["value_start"].alias("start"), s["value_stop"].alias("stop"))))
+    live = written(
         scan_secrets(docs, id_column, text, **how)
         .where(F.size("live_spans") > 0)
-        .select(F.col(id_column).alias(key), F.col("text_hash").alias(text_hash), F.col("live_spans").alias(spans))
-        .dropDuplicates([key, text_hash])
+        .select(F.col(id_column).alias(key), F.col("text_hash").alias(text_hash), places.alias(spans))
+        .dropDuplicates([key, text_hash]),
+        "live-secrets",
     )
     body = F.col(text)
 
     def step(seen: Column, span: Column) -> Column:
-        start, stop = span["value_start"], span["value_stop"]
+        start, stop = span["start"], span["stop"]
         before = F.concat(seen["out"], F.substring(body, seen["at"] + 1, start - seen["at"]), F.lit(mask))
         return F.struct(
             F.greatest(seen["at"], stop).alias("at"),
             F.when(start >= seen["at"], before).otherwise(seen["out"]).alias("out"),
         )
 
-    by_value = F.array_sort(
-        F.transform(spans, lambda s: F.struct(s["value_start"].alias("value_start"), s["value_stop"].alias("value_stop")))
-    )
     masked = F.aggregate(
-        by_value,
+        spans,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         step,
         lambda seen: F.concat(seen["out"], F.substring(body, seen["at"] + 1, F.length(body))),
     )
     same = docs[id_column].eqNullSafe(F.col(key)) & (F.xxhash64(body) == F.col(text_hash))
-    joined = docs.join(live, same, "left")
+    joined = docs.join(sent_if_small(live, F.size(spans)), same, "left")
     return joined.select(
         *(F.when(F.col(spans).isNull(), body).otherwise(masked).alias(c) if c == text else docs[c] for c in docs.columns)
     )

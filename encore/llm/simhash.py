@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from encore.llm.columns import free_name, utf8, written
+from encore.llm.columns import free_name, sent_if_small, utf8, written
 from encore.operators.graph import connected_components
 from encore.session import read_table
 
@@ -155,8 +155,16 @@ def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column:
     key = free_name("key", docs)
     rows = docs.withColumn(key, F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash")))
     groups = near_duplicates(rows.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle, max_bits, "key", "text")
-    stay = groups.where(F.col("key") == F.col("component_id")).select(F.col("key").alias(key)).distinct()
-    return rows.join(stay, key, "left_semi").dropDuplicates([key]).drop(key)
+    stays = F.first(F.col("key") == F.col("component_id"))
+    judged = groups.groupBy("key").agg(stays.alias("stays"), (F.count(F.lit(1)) > 1).alias("repeated"))
+    # Most documents stand once and stay; the keys of all others are few.
+    others = written(judged.where("repeated OR NOT stays").withColumnRenamed("key", key), "copies")
+    once = rows.join(sent_if_small(others.select(key)), key, "left_anti")
+    repeated = others.where("stays").select(key)
+    if not repeated.isEmpty():
+        more = rows.join(sent_if_small(repeated), key, "left_semi").dropDuplicates([key])
+        once = once.unionByName(more)
+    return once.drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
