@@ -68,15 +68,14 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str, heavy:
     return spread.unionByName(rows.join(F.broadcast(few.select(key)), key, "left_anti").join(many, key))
 
 
-def sent_if_small(table: DataFrame, entries: Column | None = None, most: int = 1_000_000) -> DataFrame:
-    """A written ``table``, marked to be sent to every task if its rows (or the
-    sum of ``entries``, for rows that hold lists) number ``most`` or fewer.
+def sent_if_small(table: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """A written ``table`` of keys, marked to be sent to every task if its rows
+    number ``most`` or fewer.
 
-    So a few ids or offsets can be looked up without shuffling the texts they
-    belong to; a larger table is joined by shuffling both sides.
+    So a few ids can be looked up without shuffling the texts they belong to; a
+    larger table is joined by shuffling both sides.
     """
-    total = table.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
-    return F.broadcast(table) if total <= most else table
+    return F.broadcast(table) if table.count() <= most else table
 
 
 def membership(df: DataFrame, key: Column, bits: int = 1 << 25) -> np.ndarray:
