@@ -68,16 +68,6 @@ def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str, heavy:
     return spread.unionByName(rows.join(F.broadcast(few.select(key)), key, "left_anti").join(many, key))
 
 
-def sent_if_small(table: DataFrame, most: int = 1_000_000) -> DataFrame:
-    """A written ``table`` of keys, marked to be sent to every task if its rows
-    number ``most`` or fewer.
-
-    So a few ids can be looked up without shuffling the texts they belong to; a
-    larger table is joined by shuffling both sides.
-    """
-    return F.broadcast(table) if table.count() <= most else table
-
-
 def membership(df: DataFrame, key: Column, bits: int = 1 << 25) -> np.ndarray:
     """A fixed-size filter over a 64-bit key: bit ``key mod bits`` is set for
     each key present.
