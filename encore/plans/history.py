@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from encore.functions.time import utc_date, utc_hour, utc_month, utc_week
 from encore.operators.normalize import snapshot_items
 from encore.operators.sequence import sequence_within
+from encore.operators.skew import join_evenly
 from encore.schemas import RAW, raw_with_track
 from encore.session import ensure_checkpoint_dir
 from encore.sources.snapshots import raw_json_scan, valid_snapshots
@@ -316,9 +317,11 @@ def playlist_overlap(notifications: DataFrame, min_shared: int = 5) -> DataFrame
         .where(F.col("track_id").isNotNull())
         .select("playlist_id", "track_id")
         .distinct()
+        .checkpoint()
     )
-    frequency = current.groupBy("track_id").agg(F.count(F.lit(1)).alias("_freq"))
-    sized = current.join(frequency, "track_id").withColumn(
+    held = F.count(F.lit(1))
+    frequency = current.groupBy("track_id").agg(held.alias("_freq"), held.alias("_rows")).checkpoint()
+    sized = join_evenly(current, frequency, "track_id", "_rows").withColumn(
         "_size", F.count(F.lit(1)).over(Window.partitionBy("playlist_id"))
     )
     ranked = sized.where(F.col("_size") >= min_shared).withColumn(

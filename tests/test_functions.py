@@ -11,6 +11,7 @@ from encore.functions import paths, text
 from encore.functions.time import utc_date, utc_hour, utc_month, utc_week
 from encore.operators.graph import connected_components
 from encore.operators.sequence import sequence_within
+from encore.operators.skew import join_evenly
 from encore.sources import feeds
 
 
@@ -128,3 +129,14 @@ def test_connected_components(spark):
     assert all(got[f"s{i}"] == "h" for i in range(10)) and got["h"] == "h"
     assert got["x1"] == got["x2"] == "x1"
     assert got["alone"] == "alone"
+
+
+def test_join_evenly_equals_a_join(spark):
+    rows = spark.range(9000).selectExpr("id", "IF(id % 3 = 0, -1, id % 2000) AS key").withColumn(
+        "key", F.when(F.col("id") != 5, F.col("key"))
+    )
+    table = rows.where("key is not null").groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
+    got = join_evenly(rows, table, "key", "n")
+    want = rows.join(table.drop("n"), "key")
+    assert got.columns == want.columns and got.count() == want.count() == 8999
+    assert got.exceptAll(want).isEmpty()
