@@ -53,21 +53,6 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def join_evenly(rows: DataFrame, table: DataFrame, key: str, count: str, heavy: int = 1000) -> DataFrame:
-    """``rows`` joined to ``table`` (one row per ``key``) where some keys hold
-    a large share of the rows.
-
-    ``count`` is the column of ``table`` with each key's number of rows; it is
-    left out of the result. Keys with more than one in ``heavy`` of all rows
-    number fewer than ``heavy``, so they are broadcast; the others are shuffled.
-    """
-    total = table.agg(F.sum(count)).first()[0] or 0
-    often = F.col(count) > total / heavy
-    few, many = table.where(often).drop(count), table.where(~often).drop(count)
-    spread = rows.join(F.broadcast(few), key)
-    return spread.unionByName(rows.join(F.broadcast(few.select(key)), key, "left_anti").join(many, key))
-
-
 def membership(df: DataFrame, key: Column, bits: int = 1 << 25) -> np.ndarray:
     """A fixed-size filter over a 64-bit key: bit ``key mod bits`` is set for
     each key present.

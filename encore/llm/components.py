@@ -5,6 +5,9 @@ around it; a small star does the same for the node and its smaller neighbours.
 Both keep what is connected connected. In turn they flatten any graph, however
 long its paths, into stars whose centres are the smallest nodes, in a number of
 rounds that grows with the logarithm of its size.
+
+The centre of a large group has a large share of all links, so nodes are looked
+up with joins that don't bring all links of a node to one task.
 """
 
 from __future__ import annotations
@@ -13,24 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.columns import discard, written
+from encore.operators.skew import join_evenly
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).unionAll(
-        edges.select(F.col("high").alias("node"), F.col("low").alias("other"))
+    ends = edges.select(F.col("low").alias("node"), F.col("high").alias("other"), F.lit(1).alias("larger")).unionAll(
+        edges.select(F.col("high").alias("node"), F.col("low").alias("other"), F.lit(0).alias("larger"))
     )
-    # A node that is the smallest around it keeps its links as they are, so the
-    # centre of a large group is on this side of the join at most once.
-    moved = ends.groupBy("node").agg(F.min("other").alias("least")).where("least < node")
-    moved = moved.withColumnRenamed("node", "low")
-    return edges.join(moved, "low", "left").select(F.coalesce("least", "low").alias("low"), "high")
+    least = F.least("node", F.min("other")).alias("least")
+    nodes = ends.groupBy("node").agg(least, F.sum("larger").alias("n")).where("n > 0").withColumnRenamed("node", "low")
+    nodes = written(nodes, "component-nodes")
+    moved = written(join_evenly(edges, nodes, "low", "n").select(F.col("least").alias("low"), "high"), "component-edges")
+    discard(nodes)
+    return moved
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("n"))
-    own = least.select(F.col("least").alias("low"), "high")
-    others = edges.join(least.where("n > 1"), "high").where(F.col("low") != F.col("least"))
-    return own.unionAll(others.select(F.col("least").alias("low"), F.col("low").alias("high"))).distinct()
+    nodes = edges.groupBy("high").agg(F.min("low").alias("least"), F.count(F.lit(1)).alias("n"))
+    nodes = written(nodes, "component-nodes")
+    own = nodes.select(F.col("least").alias("low"), "high")
+    others = join_evenly(edges, nodes.where("n > 1"), "high", "n").where(F.col("low") != F.col("least"))
+    links = own.unionAll(others.select(F.col("least").alias("low"), F.col("low").alias("high"))).distinct()
+    links = written(links, "component-edges")
+    discard(nodes)
+    return links
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -47,8 +56,27 @@ def components(links: DataFrame) -> DataFrame:
         if found == state:
             break
         state = found
-        flatter = written(_small_star(_large_star(edges)), "component-edges")
-        discard(edges)
+        large = _large_star(edges)
+        flatter = _small_star(large)
+        discard(edges, large)
         edges = flatter
     centres = edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
     return centres.unionAll(edges.select(F.col("high").alias("id"), F.col("low").alias("component")))
+
+
+def smallest_in_component(members: DataFrame, parts: DataFrame, key: str) -> DataFrame:
+    """``members`` with ``component_id``, the smallest ``first`` of their component.
+
+    ``parts`` comes from :func:`components` and names members by ``key``; those
+    without a link are a component of their own. The result is stored, without
+    the column ``first``.
+    """
+    grouped = members.join(parts.withColumnRenamed("id", key), key, "left").withColumn(
+        "component", F.coalesce("component", key)
+    )
+    grouped = written(grouped, "component-members")
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("n"))
+    smallest = written(smallest, "component-smallest")
+    named = written(join_evenly(grouped, smallest, "component", "n").drop("component", "first"), "component-named")
+    discard(grouped, smallest)
+    return named

@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from encore.llm.columns import discard, is_member, join_evenly, membership, utf8, written
-from encore.llm.components import components
+from encore.llm.columns import discard, is_member, membership, utf8, written
+from encore.llm.components import components, smallest_in_component
 from encore.llm.spans import mix
+from encore.operators.skew import join_evenly
 from encore.session import read_table
 
 U64 = np.uint64
@@ -326,12 +327,8 @@ def near_copies(docs: DataFrame, like: Likeness = Likeness(), id_column: str = "
         parts = components(links.unionAll(more))
         discard(more)
     discard(links, buckets, full)
-    grouped = sets.join(parts.withColumnRenamed("id", "member"), "member", "left").withColumn(
-        "component", F.coalesce("component", "member")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "component").select("set", "copies", "component_id")
-    some = join_evenly(rows.where("n > 0").select("id", "n", "set"), named, "set", "copies")
+    named = smallest_in_component(sets.select("set", "member", "first", "copies"), parts, "member")
+    some = join_evenly(rows.where("n > 0").select("id", "n", "set"), named.drop("member"), "set", "copies")
     alone = rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return some.select("id", "n", "component_id").unionAll(alone).select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id"

@@ -28,12 +28,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from encore.llm.columns import discard, is_member, membership, utf8, written
 from encore.llm.spans import BYTE_VALUES, U64, Grams, chunks, mix, segments
+from encore.operators.skew import join_evenly
 
 UNITS_AT_ONCE = 1 << 16
 BYTES_AT_ONCE = 1 << 22
+#: Rolling hashes can take patterned words of 1024 bytes or more for the same.
+LONG_WORD = 256
 KEY = ["k1", "k2"]
 SPANS = "array<struct<start:int,stop:int>>"
 RUNS = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
@@ -58,9 +62,19 @@ def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_values(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word."""
     first, last = word_bounds(text)
+    if not len(first):
+        return np.empty(0, dtype=U64)
+    values = _rolled(text, first, last)
+    for i in np.flatnonzero(last - first > LONG_WORD):
+        values[i] = xxh64_intdigest(text[first[i] : last[i]])
+    return values
+
+
+def _rolled(text: bytes, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     if len(text) <= BYTES_AT_ONCE:
-        return Grams(byte_values(text)).at(first, last) if len(first) else np.empty(0, dtype=U64)
+        return Grams(byte_values(text)).at(first, last)
     parts, at = [], 0
     while at < len(first):
         stop = max(at + 1, int(np.searchsorted(last, first[at] + BYTES_AT_ONCE)))
@@ -251,7 +265,9 @@ def _partly_repeated(texts: DataFrame, passage: Passage, unique: np.ndarray) ->
             hulls = written(hulls, "window-hulls")
             tables.append(hulls)
             cores = hulls.groupBy("core").agg(F.count(F.lit(1)).alias("hulls"), F.min("repeated").alias("decided"))
-            undecided = hulls.join(cores.where("hulls > 1 and not decided"), "core", "left_semi")
+            cores = written(cores.where("hulls > 1 and not decided").select("core", "hulls"), "window-cores")
+            tables.append(cores)
+            undecided = join_evenly(hulls.select("core", "content", "low"), cores, "core", "hulls")
             opened.append(membership(undecided, F.col("content").bitwiseXOR(F.col("low"))))
         reported = _having(blocks.select(*hull, "span_a", "span_b", "low", "high"), "span_a", unique)
         found.append(reported.join(hulls.where("repeated").select(*hull), hull, "left_semi"))
@@ -291,9 +307,11 @@ def repeated_spans(rows: DataFrame, passage: Passage) -> DataFrame:
         contents.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("contents"), F.min("n").alias("least"))
         .where("contents > 1 and least = 1")
-        .select("anchor")
+        .select("anchor", "contents")
     )
-    places = membership(contents.join(open_anchors, "anchor", "left_semi"), F.col("place"))
+    open_anchors = written(open_anchors, "window-anchors")
+    places = membership(join_evenly(contents.select("anchor", "place"), open_anchors, "anchor", "contents"), F.col("place"))
+    discard(open_anchors)
     asked = membership(_having(candidates, "place", places), F.col("k1"))
     texts = written(_questions(_having(rows.select("text", *KEY), "k1", asked), passage, anchors, places), "window-texts")
     partly = _partly_repeated(texts, passage, membership(contents.where("n = 1"), F.col("span_a")))

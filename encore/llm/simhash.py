@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from encore.llm.columns import free_name, utf8, written
-from encore.operators.graph import connected_components
+from encore.llm.columns import discard, free_name, utf8, written
+from encore.llm.components import components, smallest_in_component
+from encore.operators.skew import join_evenly
 from encore.session import read_table
 
 #: Shingles hashed at a time, for steady memory.
@@ -130,16 +131,11 @@ def near_duplicates(
     are null. An empty table gives an empty result.
     """
     rows = written(with_fingerprints(docs, shingle, id_column, text), "fingerprints")
-    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    prints = rows.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     pairs = written(links(prints.select("fingerprint"), max_bits), "fingerprint-links")
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    labels = connected_components(ends, pairs).withColumnRenamed("id", "fingerprint")
-    grouped = prints.join(labels, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    of_print = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return rows.join(of_print, "fingerprint").select(
+    named = smallest_in_component(prints, components(pairs), "fingerprint")
+    discard(pairs)
+    return join_evenly(rows, named, "fingerprint", "copies").select(
         F.col("id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",

@@ -17,6 +17,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +27,28 @@ SCALE = 256
 ROWS_AT_ONCE = 2048
 
 
-def _vectors(batch: pa.RecordBatch, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and integer vectors (rows of a matrix) of the usable rows."""
-    ids, rows = [], []
-    for key, vector in zip(batch.column("id").to_pylist(), batch.column("vector")):
-        values = vector.values
-        if key is None or values is None or values.null_count or not len(values):
-            continue
-        x = np.floor(SCALE * values.to_numpy(zero_copy_only=False).astype(np.float64))
-        if np.isfinite(x).all() and (width is None or len(x) == width):
-            ids.append(key)
-            rows.append(x)
-            width = len(x)
-    return np.array(ids, dtype=np.int64), np.array(rows).reshape(len(ids), width or 0)
+#: Whole numbers from here on are not all exact in double precision.
+EXACT = float(1 << 53)
+
+
+def _sizes(batch: pa.RecordBatch) -> np.ndarray:
+    """Length of each vector; zero where id or vector is null."""
+    sizes = pc.if_else(batch.column("id").is_valid(), pc.list_value_length(batch.column("vector")), 0)
+    return sizes.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _vectors(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and integer vectors (rows of a matrix) of the usable rows of one width."""
+    batch = batch.filter(pa.array(_sizes(batch) == width))
+    # Null components become NaN.
+    values = batch.column("vector").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    rows = np.floor(SCALE * values).reshape(batch.num_rows, width)
+    usable = np.isfinite(rows).all(axis=1)
+    return batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)[usable], rows[usable]
+
+
+def _widths(batch: pa.RecordBatch) -> list[int]:
+    return [int(w) for w in np.unique(_sizes(batch)) if w]
 
 
 class _Block:
@@ -135,7 +145,8 @@ def top_k(
     query rows one is searched. Rows whose id or vector is null, or whose
     vector is empty, of another length than the query's or has a null or
     non-finite component, take no part. Fewer than ``k`` candidates all come
-    out; an empty table gives an empty result.
+    out; an empty table gives an empty result. Vectors so long that scores
+    could reach 2**53 raise ``OverflowError``, since they would not be exact.
     """
     shape = [F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")]
     candidates = vectors.select(*shape)
@@ -144,7 +155,9 @@ def top_k(
     path = f"{checkpoint_dir(vectors.sparkSession)}/top-k/{uuid4().hex}"
 
     def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = [float(np.sqrt((_vectors(b)[1] ** 2).sum(axis=1).max(initial=0))) for b in batches]
+        sizes = [
+            float(np.linalg.norm(_vectors(b, width)[1], axis=1).max(initial=0)) for b in batches for width in _widths(b)
+        ]
         yield pa.RecordBatch.from_arrays([pa.array([max(sizes, default=0.0)])], ["size"])
 
     reach = candidates.mapInArrow(longest, "size double").agg(F.max("size")).first()[0] or 0.0
@@ -152,13 +165,13 @@ def top_k(
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).dropDuplicates(["id"])
         of_width: dict[int, list] = {}
         for batch in part.toArrow().to_batches():
-            for i in range(batch.num_rows):
-                ids, rows = _vectors(batch.slice(i, 1))
-                if len(ids):
-                    of_width.setdefault(rows.shape[1], []).append((ids[0], rows[0]))
-        for members in of_width.values():
+            for width in _widths(batch):
+                of_width.setdefault(width, []).extend(zip(*_vectors(batch, width)))
+        for members in filter(None, of_width.values()):
             block = _Block(np.array([i for i, _ in members]), np.array([v for _, v in members]), k)
-            bound = np.ceil(np.sqrt((block.matrix**2).sum(axis=1)) * reach) + 1
+            bound = np.ceil(np.linalg.norm(block.matrix, axis=1) * reach) + 1
+            if not bound.max() < EXACT:
+                raise OverflowError("scores of these vectors are too large to be exact")
             block.low = -bound
             span = float(2 * bound.max() + 1)
             while span > 1:
