@@ -17,13 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.paths import is_snapshot_path
 from encore.functions.time import utc_date, utc_hour, utc_month, utc_week
 from encore.operators.normalize import snapshot_items
+from encore.operators.overlap import block_count, overlapping_sets
 from encore.operators.sequence import sequence_within
 from encore.operators.skew import join_evenly
 from encore.schemas import RAW, raw_with_track
 from encore.session import ensure_checkpoint_dir
-from encore.sources.snapshots import raw_json_scan, valid_snapshots
+from encore.sources.snapshots import parse_notifications, raw_json_scan, valid_snapshots
 
 KEY = ["playlist_id", "seq", "track_id"]
 
@@ -283,83 +285,70 @@ def unchanged_snapshots(notifications: DataFrame) -> DataFrame:
     )
 
 
+def latest_snapshots(notifications: DataFrame, *track_fields: str) -> DataFrame:
+    """``playlist_id, captured_at, items`` of each playlist's latest snapshot.
+
+    Every task keeps its latest snapshot of each playlist before the shuffle, so
+    the history before it is neither moved nor written. Repeated notifications
+    offer the same snapshot again.
+    """
+    docs = parse_notifications(notifications.where(is_snapshot_path("path")), raw_with_track(*track_fields))
+    return (
+        docs.where(F.col("items").isNotNull())
+        .groupBy("playlist_id")
+        .agg(F.max_by("items", "captured_at").alias("items"), F.max("captured_at").alias("captured_at"))
+    )
+
+
 def latest_playlist_contents(notifications: DataFrame) -> DataFrame:
     """Entries of each playlist's latest snapshot, null tracks included."""
-    rows = snapshot_rows(notifications, "track_id", "track_name", "popularity")
-    latest = _latest_paths(rows)
-    return (
-        rows.join(latest, "path", "left_semi")
-        .where(F.col("item_pos").isNotNull())
-        .select("playlist_id", "captured_at", "item_pos", "track_id", "track_name", "popularity")
+    latest = latest_snapshots(notifications, "id", "name", "popularity")
+    return latest.select("playlist_id", "captured_at", F.posexplode("items").alias("item_pos", "item")).select(
+        "playlist_id",
+        "captured_at",
+        F.col("item_pos").cast("int").alias("item_pos"),
+        F.col("item.track.id").alias("track_id"),
+        F.col("item.track.name").alias("track_name"),
+        F.col("item.track.popularity").alias("popularity"),
     )
 
 
-def _latest_paths(rows: DataFrame) -> DataFrame:
-    """The path of each playlist's latest snapshot (two-phase aggregation)."""
-    snaps = rows.select("path", "playlist_id", "captured_at").distinct()
-    return snaps.groupBy("playlist_id").agg(F.max_by("path", "captured_at").alias("path")).select("path")
+def _current_tracks(notifications: DataFrame) -> DataFrame:
+    """Distinct ``playlist_id, track_id`` of the playlists' latest snapshots."""
+    latest = latest_snapshots(notifications, "id")
+    tracks = F.explode(F.array_distinct("items.track.id")).alias("track_id")
+    return latest.select("playlist_id", tracks).where(F.col("track_id").isNotNull())
 
 
 def playlist_overlap(notifications: DataFrame, min_shared: int = 5) -> DataFrame:
     """Pairs of playlists whose current track sets share ``min_shared`` or
     more tracks, with the union size and Jaccard similarity.
 
-    Exact prefix filtering: tracks are ordered from rarest to most common,
-    and two sets sharing at least ``min_shared`` tracks must share one of the
-    first ``size - min_shared + 1`` tracks of each set. Candidate pairs come
-    only from those prefixes, which hold the rare tracks, so a track listed
-    by most playlists does not generate every pair of them; each candidate
-    is then verified by counting its exact intersection.
+    Tracks are numbered, and each playlist's set is compared with all others as
+    one array of numbers (:func:`encore.operators.overlap.overlapping_sets`), so
+    a track listed by most playlists costs no row for every pair of them.
     """
-    rows = snapshot_rows(notifications, "track_id")
-    current = (
-        rows.join(_latest_paths(rows), "path", "left_semi")
-        .where(F.col("track_id").isNotNull())
-        .select("playlist_id", "track_id")
-        .distinct()
-        .checkpoint()
-    )
-    held = F.count(F.lit(1))
-    frequency = current.groupBy("track_id").agg(held.alias("_freq"), held.alias("_rows")).checkpoint()
-    sized = join_evenly(current, frequency, "track_id", "_rows").withColumn(
-        "_size", F.count(F.lit(1)).over(Window.partitionBy("playlist_id"))
-    )
-    ranked = sized.where(F.col("_size") >= min_shared).withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy("playlist_id").orderBy("_freq", "track_id")),
-    )
-    prefix = ranked.where(F.col("_rank") <= F.col("_size") - min_shared + 1).select(
-        "playlist_id", "track_id"
-    )
-    a, b = prefix.alias("a"), prefix.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.track_id") == F.col("b.track_id")) & (F.col("a.playlist_id") < F.col("b.playlist_id")))
-        .select(F.col("a.playlist_id").alias("playlist_a"), F.col("b.playlist_id").alias("playlist_b"))
-        .distinct()
-    )
-    sets = current.select(F.col("playlist_id").alias("playlist_a"), "track_id")
-    other = current.select(F.col("playlist_id").alias("playlist_b"), "track_id")
-    shared = (
-        candidates.join(sets, "playlist_a")
-        .join(other, ["playlist_b", "track_id"])
-        .groupBy("playlist_a", "playlist_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
-    sizes = current.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("n"))
-    size_a = sizes.select(F.col("playlist_id").alias("playlist_a"), F.col("n").alias("n_a"))
-    size_b = sizes.select(F.col("playlist_id").alias("playlist_b"), F.col("n").alias("n_b"))
-    union = F.col("n_a") + F.col("n_b") - F.col("shared")
-    return (
-        shared.join(size_a, "playlist_a")
-        .join(size_b, "playlist_b")
-        .select(
-            "playlist_a",
-            "playlist_b",
-            F.col("shared").cast("bigint"),
-            union.cast("bigint").alias("union_size"),
-            (F.col("shared") / union).cast("double").alias("jaccard"),
-        )
+    ensure_checkpoint_dir(notifications.sparkSession)
+    current = _current_tracks(notifications).checkpoint()
+    held = current.groupBy("track_id").agg(F.count(F.lit(1)).alias("playlists"))
+    # Stored, so that a track keeps its number.
+    tracks = held.withColumn("number", F.monotonically_increasing_id()).withColumn("rows", F.col("playlists")).checkpoint()
+    # A track of one playlist counts for its size only.
+    common = F.when(F.col("playlists") > 1, F.col("number"))
+    sets = (
+        join_evenly(current, tracks, "track_id", "rows")
+        .groupBy(F.col("playlist_id").alias("id"))
+        .agg(F.collect_list(common).alias("members"), F.count(F.lit(1)).alias("size"))
+        .where(F.size("members") >= min_shared)
+    )
+    members = tracks.where(F.col("playlists") > 1).agg(F.sum("playlists")).first()[0] or 0
+    union = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return overlapping_sets(sets, min_shared, block_count(members)).select(
+        F.col("a").alias("playlist_a"),
+        F.col("b").alias("playlist_b"),
+        "shared",
+        union.alias("union_size"),
+        (F.col("shared") / union).alias("jaccard"),
     )
 
 
@@ -373,13 +362,8 @@ def related_tracks(notifications: DataFrame, min_shared: int = 2, k: int = 10) -
     are playlists. Tracks on fewer than ``min_shared`` playlists pair with none
     and go first. Ranking keeps ``k`` rows per track before it shuffles.
     """
-    rows = snapshot_rows(notifications, "track_id")
-    current = (
-        rows.join(_latest_paths(rows), "path", "left_semi")
-        .where(F.col("track_id").isNotNull())
-        .select("playlist_id", "track_id")
-        .distinct()
-    )
+    ensure_checkpoint_dir(notifications.sparkSession)
+    current = _current_tracks(notifications).checkpoint()
     held = current.groupBy("track_id").agg(F.count(F.lit(1)).alias("playlists")).where(F.col("playlists") >= min_shared)
     known = current.join(held, "track_id").checkpoint()
     a = known.select("playlist_id", F.col("track_id").alias("a"), F.col("playlists").alias("of_a"))
