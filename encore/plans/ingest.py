@@ -146,9 +146,11 @@ def archive_files(
     """One archive row per consumed file: ``archived_path``, ``path`` and its body.
 
     ``key`` numbers the batch within ``table``, so a repeated batch adds nothing.
+    Archived documents are seldom read again, so they are packed tightly.
     """
     bodies = notifications.join(consumed.select("path"), "path", "left_semi").groupBy("path").agg(F.first("body").alias("body"))
-    store.append(table, bodies.select(paths.archived_path("path").alias("archived_path"), "path", "body"), key)
+    rows = bodies.select(paths.archived_path("path").alias("archived_path"), "path", "body")
+    store.append(table, rows, key, compression="zstd")
 
 
 def write_feeds(

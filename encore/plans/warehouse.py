@@ -99,14 +99,14 @@ class TableStore:
         return self.spark.read.parquet(versions[-1]) if versions else None
 
     def _write(
-        self, name: str, prefix: str, number: int | None, df: DataFrame, fmt: str = "parquet"
+        self, name: str, prefix: str, number: int | None, df: DataFrame, fmt: str = "parquet", **options: str
     ) -> str:
         number = self._next(name) if number is None else number
         existing = self.committed_numbers(name).get(number)
         if existing is not None:
             return existing
         target = f"{self.root}/{name}/{prefix}={number}.{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").format(fmt).save(target)
+        df.write.mode("errorifexists").format(fmt).options(**options).save(target)
         return target
 
     def publish(self, name: str, df: DataFrame, version: int | None = None) -> str:
@@ -119,10 +119,13 @@ class TableStore:
         found = self.committed(name)
         return self.spark.read.parquet(*found) if found else None
 
-    def append(self, name: str, df: DataFrame, key: int | None = None, fmt: str = "parquet") -> str:
+    def append(
+        self, name: str, df: DataFrame, key: int | None = None, fmt: str = "parquet", **options: str
+    ) -> str:
         """Append ``df`` as a new part; with ``key``, at most one part per key
-        is ever committed, so a replayed append adds nothing."""
-        return self._write(name, "part", key, df, fmt)
+        is ever committed, so a replayed append adds nothing. ``options`` go
+        to the writer."""
+        return self._write(name, "part", key, df, fmt, **options)
 
     def write_value(self, name: str, df: DataFrame) -> str:
         """Publish a small state table (for example a watermark)."""

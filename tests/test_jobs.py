@@ -11,7 +11,7 @@ from compare import diff, rows_of_spark, same_multiset
 from compare import data_dir
 from encore.plans import compaction, ingest
 from encore.plans.star import build_star, dimension_rows
-from encore.plans.warehouse import Warehouse
+from encore.plans.warehouse import TableStore, Warehouse
 from encore.schemas import SONG_COLUMNS
 from encore.session import read_table
 from encore.sources import feeds
@@ -92,8 +92,6 @@ def test_normalize_resumes_an_interrupted_batch(spark, scratch_dir):
     """A batch logged but never finished is completed by the next run with
     its own stamp, not duplicated under a new one."""
     files = read_table(spark, data_dir("sf0.001"), "snapshot_files")
-    from encore.plans.warehouse import TableStore
-
     store = TableStore(spark, scratch_dir)
     opened = ingest.open_batch(spark, store, files, "consumed", "2024-06-01_00-00-00")
     run = ingest.normalize_snapshots(spark, files, scratch_dir, "2024-06-01_05-00-00")
@@ -111,6 +109,14 @@ def test_landing_twice_keeps_one_document_per_path(spark, scratch_dir):
     assert all(original[r["path"]] == r["body"] for r in landed.collect())
 
 
+def test_archived_documents_are_packed_tightly(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    files = read_table(spark, data_dir("sf0.01"), "snapshot_files")
+    ingest.archive_files(store, files, files.select("path").distinct(), 0)
+    plain = store.append("plain", store.parts("archive"))
+    assert store.size(f"{scratch_dir}/archive") < 0.8 * store.size(plain)
+
+
 def test_archive_keeps_later_files_in_the_inbox(spark, scratch_dir):
     files = read_table(spark, data_dir("odd"), "snapshot_files")
     cutoff = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
